@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import reports
-from marquee.sources import tables
+from marquee.operators.lookup import current_lookup
+from marquee.plans import audits, listings, lookups, movies, reports, series
+from marquee.plans import replies as reply_reports
+from marquee.sources import landing, replies, tables
 
 
 def _cut(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +48,262 @@ def movie_count_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Records per genre id in each top-250 cut, labelled with genre names."""
     lookup = reports.current_lookup(tables.genre_lists(spark, folder))
     return reports.movie_count_by_genre(_cut(spark, folder), lookup)
+
+
+# --- Unnesting and ranking ----------------------------------------------------
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.listing_pages(spark, folder)
+
+
+def _lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return current_lookup(tables.genre_lists(spark, folder))
+
+
+def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every loaded page, with snapshot, feed, page and position."""
+    return listings.all_records(_pages(spark, folder))
+
+
+def flatten_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record and element of its genre id list, with both positions."""
+    return listings.record_tags(_pages(spark, folder))
+
+
+def flatten_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of every genre lookup envelope."""
+    return listings.lookup_entries(tables.genre_lists(spark, folder))
+
+
+def topk_popular(spark: SparkSession, folder: str, k: int = 250) -> DataFrame:
+    """The k most popular records of every snapshot, stable on arrival order."""
+    return listings.topk_popular(_pages(spark, folder), k)
+
+
+def top_voted_per_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest-voted records of every snapshot, uncut."""
+    return listings.top_voted_per_snapshot(_pages(spark, folder))
+
+
+# --- Genre reports over the whole history -------------------------------------
+
+def lookup_names_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre names for every record and genre id pair that has a lookup entry."""
+    return listings.lookup_names_inner(_pages(spark, folder), _lookup(spark, folder))
+
+
+def orphan_genre_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre ids used by records but missing from the current lookup."""
+    return listings.orphan_genre_ids(_pages(spark, folder), _lookup(spark, folder))
+
+
+def genre_vote_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean vote per feed and genre name over the whole uncut history."""
+    return listings.genre_vote_means(_pages(spark, folder), _lookup(spark, folder))
+
+
+def genre_record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per feed and genre id, labelled by lookup name, orphans kept."""
+    return listings.genre_record_counts(_pages(spark, folder), _lookup(spark, folder))
+
+
+def genre_vote_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean vote per genre name across all now_playing listings."""
+    return listings.genre_vote_trend(_pages(spark, folder), _lookup(spark, folder))
+
+
+def sort_genres_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre ids ranked by how many now_playing records carry them."""
+    return listings.sort_genres_by_count(_pages(spark, folder))
+
+
+def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies listed most often in now_playing for each genre id."""
+    return listings.top_movies_per_genre(_pages(spark, folder))
+
+
+def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two genres are given together on one record."""
+    return listings.genre_pairs(_pages(spark, folder))
+
+
+def latest_avg_votes_by_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean vote per genre name of the newest now_playing snapshot per market."""
+    return listings.latest_avg_votes_by_genres(_pages(spark, folder), _lookup(spark, folder))
+
+
+# --- Distributions and profiles -----------------------------------------------
+
+def release_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per feed and release month over the whole uncut history."""
+    return listings.release_month_counts(_pages(spark, folder))
+
+
+def vote_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per feed in half-point vote buckets."""
+    return listings.vote_histogram(_pages(spark, folder))
+
+
+def region_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """now_playing records and movies per market and original language."""
+    return listings.region_language_mix(_pages(spark, folder))
+
+
+def snapshot_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages, records, movies, mean vote and top popularity of every snapshot."""
+    return listings.snapshot_summary(_pages(spark, folder))
+
+
+def field_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, empty and malformed record fields per feed."""
+    return listings.field_null_profile(_pages(spark, folder))
+
+
+def parse_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw release-date text mapped strictly to a date and month label."""
+    return listings.parse_release_dates(_pages(spark, folder))
+
+
+def repeated_records_across_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies served at more than one position of the same snapshot."""
+    return listings.repeated_records_across_pages(_pages(spark, folder))
+
+
+# --- Audits -------------------------------------------------------------------
+
+def late_loaded_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages loaded on a later day than the run they belong to."""
+    return audits.late_loaded_pages(_pages(spark, folder))
+
+
+def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How recent and how complete the loaded runs of each dataset and feed are."""
+    return audits.dataset_freshness(_pages(spark, folder))
+
+
+def pagination_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, extra, repeated and inconsistent pages of every snapshot."""
+    return audits.pagination_gaps(_pages(spark, folder))
+
+
+# --- Movies -------------------------------------------------------------------
+
+def movie_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per movie: latest values, first and last sighting."""
+    return movies.movie_current(_pages(spark, folder))
+
+
+def movie_title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versioned history of each movie's displayed title."""
+    return movies.movie_title_history(_pages(spark, folder))
+
+
+def title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies listed under several titles, cosmetic variants told apart."""
+    return movies.title_conflicts(_pages(spark, folder))
+
+
+def release_to_listing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between a movie's release and its first now_playing listing."""
+    return movies.release_to_listing_lag(_pages(spark, folder))
+
+
+# --- Series -------------------------------------------------------------------
+
+def daily_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's list position against the series' previous run."""
+    return series.daily_rank_changes(_pages(spark, folder))
+
+
+def new_entries_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies entering and leaving each feed listing from run to run."""
+    return series.new_entries_per_run(_pages(spark, folder))
+
+
+def now_playing_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of consecutive now_playing listing days per movie and market."""
+    return series.now_playing_streaks(_pages(spark, folder))
+
+
+def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared movies of the popular and top_rated listings of one day and market."""
+    return series.feed_overlap(_pages(spark, folder))
+
+
+def upcoming_to_now_playing(spark: SparkSession, folder: str) -> DataFrame:
+    """Days movies take from the upcoming to the now_playing listing of a market."""
+    return series.upcoming_to_now_playing(_pages(spark, folder))
+
+
+# --- Genre lookup history -----------------------------------------------------
+
+def genre_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of genre names between successive lookup fetches per language."""
+    return lookups.genre_name_changes(tables.genre_lists(spark, folder))
+
+
+def genre_names_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Current names of every genre id in every fetched language."""
+    return lookups.genre_names_by_language(tables.genre_lists(spark, folder))
+
+
+# --- Raw replies --------------------------------------------------------------
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.page_responses(spark, folder)
+
+
+def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw reply classified as accepted or rejected, with the reason."""
+    return replies.classify(_replies(spark, folder))
+
+
+def redact_request_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged request paths with the API credential removed."""
+    return replies.redact_request_paths(_replies(spark, folder))
+
+
+def parse_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every accepted list-feed reply."""
+    return replies.parse_bodies(_replies(spark, folder), replies.BODY_FIELDS)
+
+
+def parse_genre_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup entries of every accepted genres reply."""
+    return replies.parse_genre_replies(_replies(spark, folder))
+
+
+def status_by_feed_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies and requested pages per feed, fetch day and HTTP status."""
+    return reply_reports.status_by_feed_day(_replies(spark, folder))
+
+
+def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Retries of every page request and whether it finally succeeded."""
+    return reply_reports.retry_outcomes(_replies(spark, folder))
+
+
+def page_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages each paginated fetch must read, and whether each was obtained."""
+    return reply_reports.page_plan(_replies(spark, folder))
+
+
+# --- Landing buckets ----------------------------------------------------------
+
+def _objects(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.landing_files(spark, folder)
+
+
+def current_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every object name in the landing buckets."""
+    return landing.current_objects(_objects(spark, folder))
+
+
+def discover_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Live landing objects whose names end in '.json'."""
+    return landing.discover_files(_objects(spark, folder))
+
+
+def table_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw table name of every object name in the landing buckets."""
+    return landing.table_names(_objects(spark, folder))
