@@ -15,8 +15,8 @@ def late_loaded_pages(pages: DataFrame) -> DataFrame:
     load_day = F.to_date(F.col("loaded_at"))
     late = pages.where(load_day > F.col("run_date"))
     return (late.groupBy("snapshot_id", "page", "loaded_at")
-            .agg(F.first("dataset").alias("dataset"), F.first("feed").alias("feed"),
-                 F.first("run_date").alias("run_date"))
+            .agg(F.max("dataset").alias("dataset"), F.max("feed").alias("feed"),
+                 F.max("run_date").alias("run_date"))
             .select("snapshot_id", "page", "loaded_at", "dataset", "feed", "run_date",
                     F.datediff(F.to_date("loaded_at"), F.col("run_date")).alias("days_late")))
 
@@ -51,10 +51,10 @@ def pagination_gaps(pages: DataFrame) -> DataFrame:
     size is bounded by the snapshot's own page count.
     """
     per_page = (pages.groupBy("snapshot_id", "page")
-                .agg(F.first("feed").alias("feed"), F.count(F.lit(1)).alias("rows"),
+                .agg(F.max("feed").alias("feed"), F.count(F.lit(1)).alias("rows"),
                      F.collect_set("total_pages").alias("totals")))
     per_snapshot = per_page.groupBy("snapshot_id").agg(
-        F.first("feed").alias("feed"),
+        F.max("feed").alias("feed"),
         F.max(F.when(F.col("page") == 1, F.element_at("totals", 1))).alias("total_pages"),
         F.count(F.lit(1)).alias("pages_present"),
         F.array_sort(F.collect_list("page")).alias("present"),

@@ -200,8 +200,8 @@ def snapshot_summary(pages: DataFrame) -> DataFrame:
     rows = pages.select("snapshot_id", "dataset", "run_date", "feed", "region",
                         F.posexplode_outer(zipped).alias("pos", "r"))
     return (rows.groupBy("snapshot_id")
-            .agg(F.first("dataset").alias("dataset"), F.first("run_date").alias("run_date"),
-                 F.first("feed").alias("feed"), F.first("region").alias("region"),
+            .agg(F.max("dataset").alias("dataset"), F.max("run_date").alias("run_date"),
+                 F.max("feed").alias("feed"), F.max("region").alias("region"),
                  F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("page_rows"),
                  F.count("pos").alias("records"),
                  F.count_distinct("r.id").alias("movies"),

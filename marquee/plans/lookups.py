@@ -52,6 +52,6 @@ def genre_names_by_language(genre_lists: DataFrame) -> DataFrame:
               .select("language", "l.list_id", "l.genres"))
     entries = flatten_lookup(latest, keep=("language", "list_id"))
     return (entries.groupBy("language", "genre_id")
-            .agg(F.first("list_id").alias("list_id"),
+            .agg(F.max("list_id").alias("list_id"),
                  F.array_sort(F.collect_set("name")).alias("names"))
             .select("language", "genre_id", "list_id", "names"))

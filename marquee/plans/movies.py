@@ -78,7 +78,7 @@ def movie_title_history(pages: DataFrame) -> DataFrame:
                 .withColumn("version", F.col("versions_before") + F.col("opens")
                             + F.col("local_versions")))
     versions = (numbered.groupBy("id", "version")
-                .agg(F.first("title").alias("title"), F.min("loaded_at").alias("valid_from"),
+                .agg(F.max("title").alias("title"), F.min("loaded_at").alias("valid_from"),
                      F.count(F.lit(1)).alias("appearances")))
     per_id = Window.partitionBy("id").orderBy("version")
     return versions.select("id", "title", "valid_from",

@@ -61,7 +61,7 @@ def merge_page_history(history: DataFrame, replies: DataFrame) -> DataFrame:
     old = (history.select("snapshot_id", "page",
                           F.when(F.col("results").isNull(), F.lit(None).cast("int"))
                           .otherwise(F.size("results")).alias("history_count"))
-           .groupBy("snapshot_id", "page").agg(F.first("history_count").alias("history_count")))
+           .groupBy("snapshot_id", "page").agg(F.max("history_count").alias("history_count")))
     merged = old.join(new, ["snapshot_id", "page"], "full")
     from_reply = F.col("response_id").isNotNull()
     return merged.select(

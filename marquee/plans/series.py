@@ -146,7 +146,7 @@ def upcoming_to_now_playing(pages: DataFrame) -> DataFrame:
     joined = join_null_safe(upcoming, playing, [*MARKET, "id"], null_safe=["region"])
     later = joined.where(F.col("run_date") >= F.col("first_upcoming"))
     return (later.groupBy(*MARKET, "id")
-            .agg(F.first("first_upcoming").alias("first_upcoming"),
+            .agg(F.min("first_upcoming").alias("first_upcoming"),
                  F.min("run_date").alias("first_now_playing"))
             .select(*MARKET, "id", "first_upcoming", "first_now_playing",
                     F.datediff("first_now_playing", "first_upcoming").alias("days")))

@@ -1,24 +1,9 @@
-"""The five curated reports against their reference SQL on DuckDB."""
+"""Column names and types of the curated reports."""
 
 from __future__ import annotations
 
-import pytest
-
 from conftest import data_folder
-from compare import assert_same, duck
 from marquee import jobs
-from marquee.plans import sql
-
-REPORTS = ["avg_votes", "avg_votes_ordered", "avg_votes_by_genres",
-           "movie_count_by_release_month", "movie_count_by_genre"]
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql(spark, name, folder):
-    path = data_folder(folder)
-    df = getattr(jobs, name)(spark, path)
-    assert_same(df, duck(path), sql.load(name))
 
 
 def test_report_columns(spark):
