@@ -25,11 +25,20 @@ def normalise_text(text: str | None) -> str | None:
     return " ".join(nfc.split()).casefold()
 
 
-@F.pandas_udf(StringType())
-def _normalise_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(normalise_text, na_action="ignore")
+def _normaliser():
+    """A pandas UDF whose body only uses the standard library, so executors can
+    run it without this package installed (it is shipped by value)."""
+    def normalise_batch(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(text):
+            return " ".join(ud.normalize("NFC", text).split()).casefold()
+
+        return texts.map(one, na_action="ignore")
+
+    return F.pandas_udf(normalise_batch, StringType())
 
 
 def normalised(text) -> Column:
     """Column expression: the normalised form of a title (NULL stays NULL)."""
-    return _normalise_batch(F.col(text) if isinstance(text, str) else text)
+    return _normaliser()(F.col(text) if isinstance(text, str) else text)

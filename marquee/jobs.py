@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.lookup import current_lookup
-from marquee.plans import audits, listings, lookups, movies, reports, series
+from marquee.plans import (audits, daily, estimates, listings, lookups, movies, refresh, reports,
+                           series, sink)
 from marquee.plans import replies as reply_reports
+from marquee.plans.sink import TableStore
+from marquee.session import fresh_folder, work_root
 from marquee.sources import landing, replies, tables
 
 
@@ -307,3 +310,100 @@ def discover_files(spark: SparkSession, folder: str) -> DataFrame:
 def table_names(spark: SparkSession, folder: str) -> DataFrame:
     """Raw table name of every object name in the landing buckets."""
     return landing.table_names(_objects(spark, folder))
+
+
+# --- Estimates and clusters ---------------------------------------------------
+
+def approx_distinct_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct movies per genre id over the whole history."""
+    return estimates.approx_distinct_movies_by_genre(_pages(spark, folder))
+
+
+def approx_frequent_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies appearing most often across all listings, with approximate counts."""
+    return estimates.approx_frequent_movies(_pages(spark, folder))
+
+
+def approx_popularity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of popularity per feed."""
+    return estimates.approx_popularity_quantiles(_pages(spark, folder))
+
+
+def popularity_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of popularity per feed."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return estimates.popularity_percentiles(_pages(spark, folder), partitions)
+
+
+def title_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie ids that probably denote the same film, linked through titles and year."""
+    work_root(spark)
+    return movies.title_clusters(_pages(spark, folder))
+
+
+# --- Jobs that land files and publish tables ----------------------------------
+
+def extract_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the fetched replies, land complete snapshots (now_playing cut to
+    its 250 most popular records) and return the landed records."""
+    job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "extract_feeds"))
+    job._stage("quarantine", job._quarantine)
+    job._stage("assemble", job._assemble)
+    job._stage("land", job._land)
+    return daily.landed_records(job.assembled())
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily job; one row per report and landed now_playing snapshot."""
+    job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "daily_refresh"))
+    return job.run()
+
+
+def rerun_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job stopped before and inside every stage in turn and restarted
+    each time on the same folder; ends with the outcome of one clean run."""
+    root = fresh_folder(spark, "rerun_refresh")
+    replies_df = _replies(spark, folder)
+    for stage in daily.STAGES:
+        for inside in (False, True):
+            try:
+                daily.DailyJob(spark, replies_df, root, stop_before=stage, stop_inside=inside).run()
+            except daily.JobStopped:
+                pass
+    return daily.DailyJob(spark, replies_df, root).run()
+
+
+def refresh_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five curated reports from the loaded pages and lookup; one row
+    per report with the number of rows its new table holds."""
+    return refresh.refresh_curated(spark, tables.listing_pages(spark, folder),
+                                   tables.genre_lists(spark, folder),
+                                   fresh_folder(spark, "refresh_curated"))
+
+
+def merge_page_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the newest accepted page replies into the page history, publish the
+    merged history and return one row per key with where it came from."""
+    history = tables.listing_pages(spark, folder)
+    replies_df = _replies(spark, folder)
+    store = TableStore(spark, fresh_folder(spark, "merge_page_history"))
+    store.publish("listing_pages", reply_reports.merged_history_pages(history, replies_df))
+    return reply_reports.merge_page_history(history, replies_df)
+
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the landing buckets does with each current '.json' object."""
+    return landing.load_plan(_objects(spark, folder))
+
+
+def run_sql_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a Spark SQL query over the loaded tables and publish it as a table."""
+    tables.listing_pages(spark, folder).createOrReplaceTempView("listing_pages")
+    tables.genre_lists(spark, folder).createOrReplaceTempView("genre_lists")
+    store = TableStore(spark, fresh_folder(spark, "run_sql_to_table"))
+    return sink.run_sql_to_table(store, "feed_daily_volume", refresh.FEED_DAILY_VOLUME_SQL)
+
+
+def infer_body_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """One merged nested schema for all parseable reply bodies, per feed and overall."""
+    return replies.infer_body_schema(_replies(spark, folder))

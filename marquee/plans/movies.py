@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import strict_date
 from marquee.functions.text import normalised
+from marquee.operators.graph import connected_components
 from marquee.operators.nested import flatten_records
 
 NOW_PLAYING = "now_playing"
@@ -114,3 +115,30 @@ def release_to_listing_lag(pages: DataFrame) -> DataFrame:
     return (release.join(first_listed, "id")
             .select("id", "release_date", "first_listed",
                     F.datediff("first_listed", "release_date").alias("lag_days")))
+
+
+def title_links(pages: DataFrame) -> DataFrame:
+    """Distinct (id, key) pairs: a key is a release year with a normalised title
+    or a normalised original title.  NULL or empty texts and invalid dates
+    never make a key.  Texts are normalised once per distinct value."""
+    apps = flatten_records(pages, ("id", "title", "original_title", "release_date"), keep=())
+    dated = apps.select("id", F.year(strict_date("release_date")).alias("year"),
+                        "title", "original_title").where(
+        F.col("year").isNotNull() & F.col("id").isNotNull())
+    texts = dated.select("id", "year", F.lit("t").alias("kind"), F.col("title").alias("text")).unionByName(
+        dated.select("id", "year", F.lit("o").alias("kind"), F.col("original_title").alias("text")))
+    texts = texts.where(F.col("text").isNotNull()).distinct()
+    forms = (texts.select("text").distinct()
+             .withColumn("form", normalised("text")))
+    keyed = texts.join(forms, "text").where(F.col("form") != "")
+    return keyed.select("id", F.concat_ws("\u0001", "kind", F.col("year").cast("string"), "form")
+                        .alias("key")).distinct()
+
+
+def title_clusters(pages: DataFrame) -> DataFrame:
+    """Ids linked transitively through shared (year, normalised title) or
+    (year, normalised original title); clusters of two or more ids."""
+    components = connected_components(title_links(pages))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (components.join(sizes.where(F.col("size") >= 2), "component")
+            .select("id", F.col("component").alias("cluster_id"), "size"))

@@ -139,3 +139,12 @@ def redact_path(path) -> Column:
 
 def redact_request_paths(replies: DataFrame) -> DataFrame:
     return replies.select("response_id", redact_path("request_path").alias("request_path"))
+
+
+def infer_body_schema(replies: DataFrame) -> DataFrame:
+    """The merged schema of every body that parses, per feed and over all feeds
+    (the row with a NULL feed), as the loader would infer it before loading."""
+    v = parsed("body")
+    return (replies.select("feed", v.alias("v")).where(F.col("v").isNotNull())
+            .rollup("feed")
+            .agg(F.count(F.lit(1)).alias("bodies"), F.schema_of_variant_agg("v").alias("schema")))
