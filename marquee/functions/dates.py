@@ -37,3 +37,15 @@ def release_month(text) -> Column:
 def valid_release_date(text) -> Column:
     """True when the text is a strict calendar day (NULL-safe: False for NULL)."""
     return F.coalesce(strict_date(text).isNotNull(), F.lit(False))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = _col(ts)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    t = _col(ts)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(t) / F.lit(3600)) * F.lit(3600))

@@ -18,6 +18,9 @@ from marquee.plans import replies as reply_reports
 from marquee.plans.sink import TableStore
 from marquee.session import fresh_folder, work_root
 from marquee.sources import landing, replies, tables
+from marquee.streaming import movies as stream_movies
+from marquee.streaming import replies as stream_replies
+from marquee.streaming.epochs import table_glob
 
 
 def _cut(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,3 +410,35 @@ def run_sql_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def infer_body_schema(spark: SparkSession, folder: str) -> DataFrame:
     """One merged nested schema for all parseable reply bodies, per feed and overall."""
     return replies.infer_body_schema(_replies(spark, folder))
+
+
+# --- Streaming ----------------------------------------------------------------
+
+def _stream_args(spark: SparkSession, folder: str, table: str, purpose: str):
+    root = fresh_folder(spark, purpose)
+    schema = tables.read_table(spark, folder, table).schema
+    return table_glob(folder, table), schema, root + "/out", root + "/checkpoint"
+
+
+def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies per feed, status and UTC hour from a stream of raw replies."""
+    return stream_replies.status_counts(
+        spark, *_stream_args(spark, folder, tables.PAGE_RESPONSES, "stream_status_counts"))
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected replies diverted into a quarantine table as they arrive."""
+    return stream_replies.quarantine(
+        spark, *_stream_args(spark, folder, tables.PAGE_RESPONSES, "stream_quarantine"))
+
+
+def stream_accepted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest accepted reply per snapshot page, kept from a reply stream."""
+    return stream_replies.accepted_pages(
+        spark, *_stream_args(spark, folder, tables.PAGE_RESPONSES, "stream_accepted_pages"))
+
+
+def stream_movie_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-movie table maintained from a stream of loaded pages."""
+    return stream_movies.movie_current(
+        spark, *_stream_args(spark, folder, tables.LISTING_PAGES, "stream_movie_current"))

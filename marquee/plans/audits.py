@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import utc_date
+
 
 def late_loaded_pages(pages: DataFrame) -> DataFrame:
     """Page loads whose UTC load day is later than their run day."""
-    load_day = F.to_date(F.col("loaded_at"))
+    load_day = utc_date("loaded_at")
     late = pages.where(load_day > F.col("run_date"))
     return (late.groupBy("snapshot_id", "page", "loaded_at")
             .agg(F.max("dataset").alias("dataset"), F.max("feed").alias("feed"),
                  F.max("run_date").alias("run_date"))
             .select("snapshot_id", "page", "loaded_at", "dataset", "feed", "run_date",
-                    F.datediff(F.to_date("loaded_at"), F.col("run_date")).alias("days_late")))
+                    F.datediff(utc_date("loaded_at"), F.col("run_date")).alias("days_late")))
 
 
 def dataset_freshness(pages: DataFrame) -> DataFrame:

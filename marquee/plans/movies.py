@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import strict_date
+from marquee.functions.dates import strict_date, utc_date
 from marquee.functions.text import normalised
 from marquee.operators.graph import connected_components
 from marquee.operators.nested import flatten_records
@@ -52,7 +52,7 @@ def movie_current(pages: DataFrame) -> DataFrame:
 
 def movie_title_history(pages: DataFrame) -> DataFrame:
     """One row per run of an unchanged title of every movie, in load order."""
-    apps = appearances(pages, ("title",)).withColumn("day", F.to_date("loaded_at"))
+    apps = appearances(pages, ("title",)).withColumn("day", utc_date("loaded_at"))
     order = ["loaded_at", "snapshot_id", "page", "pos"]
     in_bucket = Window.partitionBy("id", "day").orderBy(*order)
     marked = (apps.withColumn("prev_title", F.lag("title").over(in_bucket))

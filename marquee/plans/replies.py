@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import utc_date
 from marquee.sources.replies import (RECORD_TYPES, accepted_list_replies, body_field, body_records,
                                      typed_record, with_verdict)
 
 
 def status_by_feed_day(replies: DataFrame) -> DataFrame:
     """Replies and distinct requested pages per feed, UTC fetch day and status."""
-    return (replies.groupBy("feed", F.to_date("fetched_at").alias("fetch_date"), "status")
+    return (replies.groupBy("feed", utc_date("fetched_at").alias("fetch_date"), "status")
             .agg(F.count(F.lit(1)).alias("replies"),
                  F.count_distinct(F.struct("snapshot_id", "page")).alias("pages")))
 
