@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.lookup import current_lookup
-from marquee.plans import (audits, daily, estimates, listings, lookups, movies, refresh, reports,
-                           series, sink)
+from marquee.plans import (audits, daily, estimates, listings, lookups, model, movies, refresh,
+                           reports, series, sink)
 from marquee.plans import replies as reply_reports
 from marquee.plans.sink import TableStore
 from marquee.session import fresh_folder, work_root
@@ -442,3 +442,11 @@ def stream_movie_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current-movie table maintained from a stream of loaded pages."""
     return stream_movies.movie_current(
         spark, *_stream_args(spark, folder, tables.LISTING_PAGES, "stream_movie_current"))
+
+
+# --- Model --------------------------------------------------------------------
+
+def predict_vote_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote averages predicted from genres, language, popularity and release timing."""
+    work_root(spark)
+    return model.predict_vote_average(_pages(spark, folder))
