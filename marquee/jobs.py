@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.balance import spread
 from marquee.operators.lookup import current_lookup
 from marquee.plans import (audits, daily, estimates, listings, lookups, model, movies, refresh,
                            reports, series, sink)
@@ -256,7 +257,8 @@ def genre_names_by_language(spark: SparkSession, folder: str) -> DataFrame:
 # --- Raw replies --------------------------------------------------------------
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.page_responses(spark, folder)
+    """Raw replies, spread over the cluster: every body is parsed as JSON."""
+    return spread(tables.page_responses(spark, folder))
 
 
 def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,10 +352,7 @@ def extract_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the fetched replies, land complete snapshots (now_playing cut to
     its 250 most popular records) and return the landed records."""
     job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "extract_feeds"))
-    job._stage("quarantine", job._quarantine)
-    job._stage("assemble", job._assemble)
-    job._stage("land", job._land)
-    return daily.landed_records(job.assembled())
+    return job.land_only()
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,16 +362,16 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily job stopped before and inside every stage in turn and restarted
-    each time on the same folder; ends with the outcome of one clean run."""
+    """The daily job stopped inside every stage in turn (after the stage wrote its
+    data, before it was recorded) and restarted each time on the same folder;
+    ends with the outcome of one clean run."""
     root = fresh_folder(spark, "rerun_refresh")
     replies_df = _replies(spark, folder)
     for stage in daily.STAGES:
-        for inside in (False, True):
-            try:
-                daily.DailyJob(spark, replies_df, root, stop_before=stage, stop_inside=inside).run()
-            except daily.JobStopped:
-                pass
+        try:
+            daily.DailyJob(spark, replies_df, root, stop_before=stage, stop_inside=True).run()
+        except daily.JobStopped:
+            pass
     return daily.DailyJob(spark, replies_df, root).run()
 
 

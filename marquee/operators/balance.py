@@ -1,0 +1,19 @@
+"""Spreading CPU-heavy rows over the cluster when the scan gives too few splits.
+
+A Parquet file is split by row groups, so a small file of large rows (raw
+reply bodies) can arrive as a single partition and leave every parse to one
+task.  ``spread`` round-robins such an input over the default parallelism.
+On large inputs the scan already yields at least that many splits and the
+function returns the DataFrame unchanged, so no shuffle is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

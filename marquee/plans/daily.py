@@ -2,7 +2,9 @@
 
 Stages, each committed before the next starts:
 
-1. ``quarantine``  rejected replies with their reason (no path, no body);
+0. ``validate``    every reply parsed once and judged; stored without its body
+                   text or request path (the credential never leaves);
+1. ``quarantine``  rejected replies with their reason;
 2. ``assemble``    complete snapshots' records in served order, now_playing
                    cut to its 250 most popular; written once as a work table
                    so later stages never parse the replies again;
@@ -24,6 +26,7 @@ redoing a half-finished stage cannot duplicate or lose rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +41,7 @@ from marquee.sources.replies import GENRES_FEED, body_field, body_records, with_
 NOW_PLAYING = "now_playing"
 REPORTS = ("avg_votes", "avg_votes_ordered", "avg_votes_by_genres",
            "movie_count_by_release_month", "movie_count_by_genre")
-STAGES = ("quarantine", "assemble", "land", "load", "reports")
+STAGES = ("validate", "quarantine", "assemble", "land", "load", "reports")
 
 # Explicit schema of a landed listing envelope, used by the reports so that a
 # feed whose votes happen to be all whole numbers still reads them as DOUBLE.
@@ -82,13 +85,19 @@ def complete_pages(pages: DataFrame) -> DataFrame:
     return within.join(complete.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
-def assemble(replies: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
+def judge(replies: DataFrame) -> DataFrame:
+    """Replies with their parsed body (``_v``), reason and verdict; the body
+    text and the request path (which holds the credential) are dropped."""
+    return with_verdict(replies).drop("body", "request_path")
+
+
+def assemble(judged: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
     """Landed records of every complete snapshot with their 1-based rank.
 
     now_playing keeps its k most popular records (absent or null popularity as
     0.0, ties by page then position); other feeds keep all in page order.
     """
-    pages = complete_pages(newest_accepted(with_verdict(replies)))
+    pages = complete_pages(newest_accepted(judged))
     records = pages.select("snapshot_id", "dataset", "feed", "region", "run_date", "page",
                            "total_pages", "total_results", "dates",
                            F.posexplode("records").alias("pos", "record"))
@@ -137,10 +146,10 @@ def listing_envelopes(assembled: DataFrame) -> DataFrame:
             .select("feed", "snapshot_id", "env_page", line.alias("value")))
 
 
-def genre_envelopes(replies: DataFrame) -> DataFrame:
+def genre_envelopes(judged: DataFrame) -> DataFrame:
     """The accepted genres reply of each dataset and run (latest fetched_at,
     ties by greater response_id), as one JSON line each."""
-    good = with_verdict(replies.where(F.col("feed") == GENRES_FEED)).where("accepted")
+    good = judged.where((F.col("feed") == GENRES_FEED) & F.col("accepted"))
     newest = (good.groupBy("dataset", "run_date")
               .agg(F.max_by(F.struct("language", F.try_variant_get(F.col("_v"), "$.genres",
                                                                    "array<variant>").alias("genres")),
@@ -150,12 +159,16 @@ def genre_envelopes(replies: DataFrame) -> DataFrame:
     return newest.select(F.lit(GENRES_FEED).alias("feed"), "dataset", "run_date", value.alias("value"))
 
 
-def reports_per_snapshot(listings: DataFrame, genres: DataFrame) -> dict[str, DataFrame]:
-    """The five reports over landed now_playing envelopes; the lookup of a
+def report_records(listings: DataFrame) -> DataFrame:
+    """Records of the landed now_playing envelopes (already cut), one row each."""
+    return (listings.where(F.col("feed") == NOW_PLAYING)
+            .select("snapshot_id", "dataset", "run_date", F.posexplode("results").alias("pos", "r"))
+            .select("snapshot_id", "dataset", "run_date", "pos", "r.*"))
+
+
+def reports_per_snapshot(records: DataFrame, genres: DataFrame) -> dict[str, DataFrame]:
+    """The five reports over landed now_playing records; the lookup of a
     snapshot is the genres envelope of its dataset and run_date."""
-    records = (listings.where(F.col("feed") == NOW_PLAYING)
-               .select("snapshot_id", "dataset", "run_date", F.posexplode("results").alias("pos", "r"))
-               .select("snapshot_id", "dataset", "run_date", "pos", "r.*"))
     lookup = genres.select("dataset", "run_date", F.inline("genres")).select(
         "dataset", "run_date", F.col("id").alias("genre_id"), "name")
     pairs = records.select("snapshot_id", "dataset", "run_date", "vote_average",
@@ -224,14 +237,23 @@ class DailyJob:
             raise JobStopped(f"stopped inside stage {name}")
         self.store.mark_stage(name, self.run_id)
 
+    def _validate(self) -> None:
+        judge(self.replies).write.mode("overwrite").parquet(self.work + "/validated")
+
+    def validated(self) -> DataFrame:
+        return self.spark.read.parquet(self.work + "/validated")
+
     def _quarantine(self) -> None:
-        rejected = (with_verdict(self.replies).where(~F.col("accepted"))
+        rejected = (self.validated().where(~F.col("accepted"))
                     .select("response_id", "dataset", "run_date", "snapshot_id", "page", "status",
                             "reason"))
         rejected.write.mode("overwrite").parquet(self.work + "/quarantine")
 
+    def quarantined(self) -> DataFrame:
+        return self.spark.read.parquet(self.work + "/quarantine")
+
     def _assemble(self) -> None:
-        assemble(self.replies, self.k).write.mode("overwrite").parquet(self.work + "/assembled")
+        assemble(self.validated(), self.k).write.mode("overwrite").parquet(self.work + "/assembled")
 
     def assembled(self) -> DataFrame:
         return self.spark.read.parquet(self.work + "/assembled")
@@ -241,7 +263,7 @@ class DailyJob:
         (envelopes.select("feed", "snapshot_id", "value").repartition("feed", "snapshot_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("feed", "snapshot_id").text(self.landing + "/listings"))
-        (genre_envelopes(self.replies).select("dataset", "run_date", "value")
+        (genre_envelopes(self.validated()).select("dataset", "run_date", "value")
          .repartition("dataset", "run_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dataset", "run_date").text(self.landing + "/genres"))
@@ -252,22 +274,47 @@ class DailyJob:
     def landed_genres(self) -> DataFrame:
         return self.spark.read.schema(LANDED_GENRES_SCHEMA).json(self.landing + "/genres")
 
+    def _publish_all(self, tables: dict[str, DataFrame], marker_prefix: str | None = None) -> None:
+        """Publish independent tables concurrently (one Spark job each, submitted
+        from driver threads); each is committed on its own."""
+        def publish(name: str) -> None:
+            if marker_prefix and self.store.stage_done(f"{marker_prefix}{name}", self.run_id):
+                return
+            self.store.publish(name, tables[name], self.run_id)
+            if marker_prefix:
+                self.store.mark_stage(f"{marker_prefix}{name}", self.run_id)
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for future in [pool.submit(publish, name) for name in tables]:
+                future.result()
+
     def _load(self) -> None:
+        """Raw tables named after the feeds.  The schema is inferred in one pass
+        over all landed listings; each feed is then read through partition
+        pruning and published."""
+        landed = self.spark.read.json(self.landing + "/listings")
         feeds = [r["feed"] for r in self.assembled().select("feed").distinct().collect()]
-        for feed in sorted(feeds):
-            raw = self.spark.read.json(f"{self.landing}/listings/feed={feed}")
-            self.store.publish(f"{feed}_table", raw, self.run_id)
-        self.store.publish("genres_table", self.spark.read.json(self.landing + "/genres"), self.run_id)
+        raw = {f"{feed}_table": landed.where(F.col("feed") == feed).drop("feed") for feed in sorted(feeds)}
+        raw["genres_table"] = self.spark.read.json(self.landing + "/genres")
+        self._publish_all(raw)
 
     def _reports(self) -> None:
-        reports = reports_per_snapshot(self.landed_listings(), self.landed_genres())
-        for name in REPORTS:
-            if self.store.stage_done(f"report:{name}", self.run_id):
-                continue
-            self.store.publish(name, reports[name], self.run_id)
-            self.store.mark_stage(f"report:{name}", self.run_id)
+        records_path = self.work + "/report_records"
+        report_records(self.landed_listings()).write.mode("overwrite").parquet(records_path)
+        records = self.spark.read.parquet(records_path)
+        reports = reports_per_snapshot(records, self.landed_genres())
+        self._publish_all(reports, marker_prefix="report:")
+
+    def land_only(self) -> DataFrame:
+        """Run the stages up to landing; return the landed records."""
+        self._stage("validate", self._validate)
+        self._stage("quarantine", self._quarantine)
+        self._stage("assemble", self._assemble)
+        self._stage("land", self._land)
+        return landed_records(self.assembled())
 
     def run(self) -> DataFrame:
+        self._stage("validate", self._validate)
         self._stage("quarantine", self._quarantine)
         self._stage("assemble", self._assemble)
         self._stage("land", self._land)

@@ -1,7 +1,7 @@
 """Publishing tables so that readers only ever see complete versions.
 
-A published table is a Parquet folder per version plus one row in an
-append-only manifest (itself a small JSON dataset written by Spark).  A new
+A published table is a Parquet folder per version plus one entry in an
+append-only manifest (small JSON files written by Spark, one folder each).  A new
 version is written to a fresh folder first; only when that write has
 committed is its manifest row appended, and readers take the newest version
 listed there.  A job that fails or is stopped midway therefore leaves the
@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -26,11 +26,16 @@ MANIFEST_SCHEMA = "kind string, name string, run_id string, path string, rows bi
 
 
 class TableStore:
-    """Versioned tables and stage markers under one root folder."""
+    """Versioned tables and stage markers under one root folder.
+
+    The manifest is small (one row per publication or finished stage), so a
+    store reads it once and then keeps its own additions in memory.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[dict] | None = None
 
     # -- manifest ---------------------------------------------------------------
     @property
@@ -39,30 +44,43 @@ class TableStore:
 
     def manifest(self) -> DataFrame:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+            return (self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(self.manifest_path))
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
+    def entries(self) -> list[dict]:
+        if self._entries is None:
+            self._entries = [r.asDict() for r in self.manifest().collect()]
+        return self._entries
+
     def _append(self, kind: str, name: str, run_id: str, path: str | None, rows: int | None) -> None:
-        row = [(kind, name, run_id, path, rows, dt.datetime.now(dt.timezone.utc).isoformat())]
-        (self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.manifest_path))
+        entry = {"kind": kind, "name": name, "run_id": run_id, "path": path, "rows": rows,
+                 "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        # one folder per entry, so concurrent publications never share a
+        # committer's temporary folder
+        (self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.manifest_path}/{uuid.uuid4().hex}"))
+        self.entries().append(entry)
 
     # -- tables -----------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, run_id: str = "") -> tuple[str, int]:
-        """Write ``df`` as a new version of table ``name``; return (path, rows)."""
+        """Write ``df`` as a new version of table ``name``; return (path, rows).
+
+        The row count is observed while writing, so no second pass is made.
+        """
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        observed = Observation(f"publish_{uuid.uuid4().hex}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(observed.get.get("rows", 0))
         self._append("table", name, run_id, path, rows)
         self.spark.read.parquet(path).createOrReplaceTempView(name)
         return path, rows
 
     def current(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
-        entries = (self.manifest().where((F.col("kind") == "table") & (F.col("name") == name))
-                   .orderBy(F.col("committed_at").desc()).select("path").limit(1).collect())
-        return entries[0]["path"] if entries else None
+        tables = [e for e in self.entries() if e["kind"] == "table" and e["name"] == name]
+        return max(tables, key=lambda e: e["committed_at"])["path"] if tables else None
 
     def read(self, name: str) -> DataFrame:
         path = self.current(name)
@@ -71,13 +89,12 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def versions(self, name: str) -> int:
-        return self.manifest().where((F.col("kind") == "table") & (F.col("name") == name)).count()
+        return sum(1 for e in self.entries() if e["kind"] == "table" and e["name"] == name)
 
     # -- stages -----------------------------------------------------------------
     def stage_done(self, stage: str, run_id: str) -> bool:
-        m = self.manifest()
-        return m.where((F.col("kind") == "stage") & (F.col("name") == stage)
-                       & (F.col("run_id") == run_id)).limit(1).count() > 0
+        return any(e["kind"] == "stage" and e["name"] == stage and e["run_id"] == run_id
+                   for e in self.entries())
 
     def mark_stage(self, stage: str, run_id: str) -> None:
         self._append("stage", stage, run_id, None, None)
