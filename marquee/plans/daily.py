@@ -29,11 +29,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import release_month, strict_date
 from marquee.functions.rounding import mean_half_away
+from marquee.operators.ordering import rank_in_listing_order
 from marquee.operators.ranking import DEFAULT_CUT, top_k_per_group, vote_order
 from marquee.plans.sink import TableStore
 from marquee.sources.replies import GENRES_FEED, body_field, body_records, with_verdict
@@ -110,8 +111,7 @@ def assemble(judged: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
     cut = top_k_per_group(typed.where(F.col("feed") == NOW_PLAYING), ["snapshot_id"],
                           [F.coalesce("popularity", F.lit(0.0)).desc(), F.col("page"), F.col("pos")],
                           k)
-    rest = typed.where(F.col("feed") != NOW_PLAYING).withColumn("rank", F.row_number().over(
-        Window.partitionBy("snapshot_id").orderBy("page", "pos")))
+    rest = rank_in_listing_order(typed.where(F.col("feed") != NOW_PLAYING))
     return cut.unionByName(rest).withColumn("record_json", F.to_json("record")).drop("record")
 
 

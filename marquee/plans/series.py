@@ -6,8 +6,9 @@ keys are joined with null-safe equality throughout.
 
 The previous run of a series is found on the small table of distinct
 (series, run_date) pairs; run-to-run comparisons are equi-joins on
-(series, run_date, id).  Windows run over run dates of one series or over the
-dates one id is present, never over all records of a series.
+(series, run_date, id).  Windows run over run dates of one series, over the
+dates one id is present, or over the pages of one snapshot, never over all
+records of a series or snapshot.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_null_safe
 from marquee.operators.nested import flatten_records
+from marquee.operators.ordering import rank_by_first_occurrence
 
 SERIES = ("dataset", "feed", "region")
 MARKET = ("dataset", "region")
@@ -50,9 +52,7 @@ def daily_rank_changes(pages: DataFrame) -> DataFrame:
     chosen = counted_snapshots(pages)
     records = flatten_records(pages.join(chosen.select("snapshot_id"), "snapshot_id", "left_semi"),
                               ("id",), keep=("snapshot_id", "page"))
-    first = records.groupBy("snapshot_id", "id").agg(F.min(F.struct("page", "pos")).alias("first_at"))
-    ranked = first.withColumn("rank", F.row_number().over(
-        Window.partitionBy("snapshot_id").orderBy("first_at")))
+    ranked = rank_by_first_occurrence(records)
     ranks = ranked.join(chosen, "snapshot_id").select(*SERIES, "run_date", "id", "rank")
     current = join_null_safe(ranks, previous_runs(chosen, SERIES), [*SERIES, "run_date"],
                              null_safe=["region"])
