@@ -3,7 +3,7 @@
 WITH ok AS (
   SELECT * FROM page_responses
   WHERE feed <> 'genres' AND status = 200 AND body IS NOT NULL AND NOT regexp_matches(body, '^\s*$')
-    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+    AND json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT' AND CASE WHEN json_valid(body) THEN json_type(body, '$.results') END = 'ARRAY'
 ), newest AS (
   SELECT snapshot_id, page, arg_max(response_id, (fetched_at, response_id)) AS response_id,
          arg_max(json_array_length(body, '$.results'), (fetched_at, response_id)) AS reply_count

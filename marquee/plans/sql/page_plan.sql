@@ -5,7 +5,7 @@ WITH ok AS (
          CAST(json_extract(body, '$.total_pages') AS BIGINT) AS total_pages
   FROM page_responses
   WHERE feed <> 'genres' AND status = 200 AND body IS NOT NULL AND NOT regexp_matches(body, '^\s*$')
-    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+    AND json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT' AND CASE WHEN json_valid(body) THEN json_type(body, '$.results') END = 'ARRAY'
 ), first_pages AS (
   SELECT snapshot_id, arg_max(total_pages, (fetched_at, response_id)) AS t
   FROM ok WHERE page = 1 GROUP BY snapshot_id

@@ -2,7 +2,7 @@
 WITH ok AS (
   SELECT response_id, body FROM page_responses
   WHERE feed <> 'genres' AND status = 200 AND body IS NOT NULL AND NOT regexp_matches(body, '^\s*$')
-    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+    AND json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT' AND CASE WHEN json_valid(body) THEN json_type(body, '$.results') END = 'ARRAY'
 ), elems AS (
   SELECT response_id, unnest(json_extract(body, '$.results[*]')) AS e,
          generate_subscripts(json_extract(body, '$.results[*]'), 1) AS pos

@@ -1,8 +1,8 @@
 -- Per requested (snapshot_id, page): replies, highest attempt, final status, success, first and last fetch.
 WITH judged AS (
   SELECT *, (status = 200 AND body IS NOT NULL AND NOT regexp_matches(body, '^\s*$')
-             AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
-             AND coalesce(json_type(body, CASE WHEN feed = 'genres' THEN '$.genres' ELSE '$.results' END)
+             AND coalesce(json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false)
+             AND coalesce(CASE WHEN json_valid(body) THEN json_type(body, CASE WHEN feed = 'genres' THEN '$.genres' ELSE '$.results' END) END
                           = 'ARRAY', false)) AS ok
   FROM page_responses
 )
