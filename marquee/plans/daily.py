@@ -2,7 +2,7 @@
 
 Stages, each committed before the next starts:
 
-0. ``validate``    every reply parsed once and judged; stored without its body
+0. ``validate``    every reply parsed once and screened; stored without its body
                    text or request path (the credential never leaves);
 1. ``quarantine``  rejected replies with their reason;
 2. ``assemble``    complete snapshots' records in served order, now_playing
@@ -37,7 +37,7 @@ from marquee.functions.rounding import mean_half_away
 from marquee.operators.ordering import rank_in_listing_order
 from marquee.operators.ranking import DEFAULT_CUT, top_k_per_group, vote_order
 from marquee.plans.sink import TableStore
-from marquee.sources.replies import GENRES_FEED, body_field, body_records, with_verdict
+from marquee.sources.replies import GENRES_FEED, body_field, body_records, with_reasons
 
 NOW_PLAYING = "now_playing"
 REPORTS = ("avg_votes", "avg_votes_ordered", "avg_votes_by_genres",
@@ -61,10 +61,10 @@ class JobStopped(RuntimeError):
 
 # --- Stage logic (pure DataFrame functions) -----------------------------------
 
-def newest_accepted(judged: DataFrame) -> DataFrame:
+def newest_accepted(screened: DataFrame) -> DataFrame:
     """Per list-feed (snapshot_id, page): the newest accepted reply with its
     page fields and records (as served, VARIANT)."""
-    good = judged.where(F.col("accepted") & (F.col("feed") != GENRES_FEED))
+    good = screened.where(F.col("accepted") & (F.col("feed") != GENRES_FEED))
     fields = F.struct("response_id", "dataset", "feed", "region", "run_date",
                       body_field("total_pages", "bigint").alias("total_pages"),
                       body_field("total_results", "bigint").alias("total_results"),
@@ -86,19 +86,19 @@ def complete_pages(pages: DataFrame) -> DataFrame:
     return within.join(complete.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
-def judge(replies: DataFrame) -> DataFrame:
-    """Replies with their parsed body (``_v``), reason and verdict; the body
+def screen(replies: DataFrame) -> DataFrame:
+    """Replies with their parsed body (``_v``), reason and acceptance; the body
     text and the request path (which holds the credential) are dropped."""
-    return with_verdict(replies).drop("body", "request_path")
+    return with_reasons(replies).drop("body", "request_path")
 
 
-def assemble(judged: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
+def assemble(screened: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
     """Landed records of every complete snapshot with their 1-based rank.
 
     now_playing keeps its k most popular records (absent or null popularity as
     0.0, ties by page then position); other feeds keep all in page order.
     """
-    pages = complete_pages(newest_accepted(judged))
+    pages = complete_pages(newest_accepted(screened))
     records = pages.select("snapshot_id", "dataset", "feed", "region", "run_date", "page",
                            "total_pages", "total_results", "dates",
                            F.posexplode("records").alias("pos", "record"))
@@ -146,10 +146,10 @@ def listing_envelopes(assembled: DataFrame) -> DataFrame:
             .select("feed", "snapshot_id", "env_page", line.alias("value")))
 
 
-def genre_envelopes(judged: DataFrame) -> DataFrame:
+def genre_envelopes(screened: DataFrame) -> DataFrame:
     """The accepted genres reply of each dataset and run (latest fetched_at,
     ties by greater response_id), as one JSON line each."""
-    good = judged.where((F.col("feed") == GENRES_FEED) & F.col("accepted"))
+    good = screened.where((F.col("feed") == GENRES_FEED) & F.col("accepted"))
     newest = (good.groupBy("dataset", "run_date")
               .agg(F.max_by(F.struct("language", F.try_variant_get(F.col("_v"), "$.genres",
                                                                    "array<variant>").alias("genres")),
@@ -238,7 +238,7 @@ class DailyJob:
         self.store.mark_stage(name, self.run_id)
 
     def _validate(self) -> None:
-        judge(self.replies).write.mode("overwrite").parquet(self.work + "/validated")
+        screen(self.replies).write.mode("overwrite").parquet(self.work + "/validated")
 
     def validated(self) -> DataFrame:
         return self.spark.read.parquet(self.work + "/validated")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import utc_date
 from marquee.sources.replies import (RECORD_TYPES, accepted_list_replies, body_field, body_records,
-                                     typed_record, with_verdict)
+                                     typed_record, with_reasons)
 
 
 def status_by_feed_day(replies: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def status_by_feed_day(replies: DataFrame) -> DataFrame:
 
 def retry_outcomes(replies: DataFrame) -> DataFrame:
     """Per requested (snapshot_id, page): tries, last status and final success."""
-    judged = with_verdict(replies)
-    return (judged.groupBy("snapshot_id", "page")
+    screened = with_reasons(replies)
+    return (screened.groupBy("snapshot_id", "page")
             .agg(F.count(F.lit(1)).alias("replies"),
                  F.max("attempt").alias("max_attempt"),
                  F.max_by("status", F.struct("fetched_at", "response_id")).alias("final_status"),

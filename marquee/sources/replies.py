@@ -44,7 +44,7 @@ def expected_array(feed) -> Column:
     return F.when(f == GENRES_FEED, F.lit(GENRES_FEED)).otherwise(F.lit("results"))
 
 
-def with_verdict(replies: DataFrame) -> DataFrame:
+def with_reasons(replies: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed body), ``reason`` and ``accepted`` to replies."""
     v = parsed("body")
     staged = replies.withColumn("_v", v)
@@ -59,18 +59,18 @@ def with_verdict(replies: DataFrame) -> DataFrame:
 
 def classify(replies: DataFrame) -> DataFrame:
     """One row per reply: response_id, snapshot_id, page, accepted, reason."""
-    return with_verdict(replies).select("response_id", "snapshot_id", "page", "accepted", "reason")
+    return with_reasons(replies).select("response_id", "snapshot_id", "page", "accepted", "reason")
 
 
 def quarantine_rows(replies: DataFrame) -> DataFrame:
     """Rejected replies with their reason; request paths and bodies are left out."""
-    return (with_verdict(replies).where(~F.col("accepted"))
+    return (with_reasons(replies).where(~F.col("accepted"))
             .select("response_id", "snapshot_id", "page", "status", "reason"))
 
 
 def accepted(replies: DataFrame) -> DataFrame:
     """Accepted replies with their parsed body in ``_v``."""
-    return with_verdict(replies).where(F.col("accepted")).drop("reason", "accepted")
+    return with_reasons(replies).where(F.col("accepted")).drop("reason", "accepted")
 
 
 def accepted_list_replies(replies: DataFrame) -> DataFrame:

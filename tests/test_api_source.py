@@ -34,9 +34,9 @@ def test_paginated_and_single_feeds(spark, tmp_path):
     assert [r["page"] for r in rows if r["feed"] == "genres"] == [None]
     assert all(r["status"] == 200 for r in rows)
     assert df.rdd.getNumPartitions() == 1 + 3 + 1 + 1
-    judged = classify(df.withColumn("response_id", F.monotonically_increasing_id())
+    screened = classify(df.withColumn("response_id", F.monotonically_increasing_id())
                       .withColumn("snapshot_id", F.lit(1)))
-    assert judged.where("accepted").count() == len(rows)
+    assert screened.where("accepted").count() == len(rows)
 
 
 def test_missing_page_is_an_error_without_the_key(spark, tmp_path):
