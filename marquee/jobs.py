@@ -384,12 +384,15 @@ def refresh_curated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_page_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the newest accepted page replies into the page history, publish the
-    merged history and return one row per key with where it came from."""
+    """Upsert the newest accepted page replies into a copy of the page history
+    (only the touched run days are rewritten) and return one row per key of
+    the merged history with where it came from."""
     history = tables.listing_pages(spark, folder)
     replies_df = _replies(spark, folder)
-    store = TableStore(spark, fresh_folder(spark, "merge_page_history"))
-    store.publish("listing_pages", reply_reports.merged_history_pages(history, replies_df))
+    root = fresh_folder(spark, "merge_page_history")
+    (history.write.partitionBy(*reply_reports.HISTORY_PARTITIONS)
+     .parquet(root + "/listing_pages"))
+    reply_reports.upsert_history(spark, root + "/listing_pages", replies_df, root + "/staging")
     return reply_reports.merge_page_history(history, replies_df)
 
 

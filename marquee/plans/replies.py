@@ -101,3 +101,29 @@ def merged_history_pages(history: DataFrame, replies: DataFrame) -> DataFrame:
             .dropDuplicates(["snapshot_id", "page"]))
     return kept.unionByName(new)
 
+
+
+HISTORY_PARTITIONS = ("dataset", "run_date")
+
+
+def upsert_history(spark, history_path: str, replies: DataFrame, staging_path: str) -> None:
+    """Upsert the newest accepted replies into a page-history table stored at
+    ``history_path``, partitioned by (dataset, run_date).
+
+    Only the partitions the replies touch are rewritten: their rows are merged
+    (reply rows replace history rows of the same key), written to a fresh
+    staging folder, and then swapped in with dynamic partition overwrite, so
+    untouched run days are never read or rewritten.  Merging the same replies
+    again rewrites the same rows.
+    """
+    new = replies_as_pages(replies)
+    touched = new.select(*HISTORY_PARTITIONS).distinct()
+    current = spark.read.parquet(history_path)
+    affected = current.join(touched, list(HISTORY_PARTITIONS), "left_semi")
+    kept = (affected.join(new.select("snapshot_id", "page"), ["snapshot_id", "page"], "left_anti")
+            .dropDuplicates(["snapshot_id", "page"]))
+    merged = kept.select(*new.columns).unionByName(new)
+    merged.write.mode("errorifexists").partitionBy(*HISTORY_PARTITIONS).parquet(staging_path)
+    (spark.read.parquet(staging_path).select(*new.columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*HISTORY_PARTITIONS).parquet(history_path))

@@ -1,0 +1 @@
+"""Structured Streaming jobs and exactly-once per-batch table outputs."""

@@ -151,3 +151,27 @@ def test_run_sql_to_table(spark):
     pages = tables.listing_pages(spark, data_folder("sf0.001"))
     total = pages.select(F.sum(F.coalesce(F.size("results"), F.lit(0)))).first()[0]
     assert out.agg(F.sum("records")).first()[0] == total
+
+
+def test_upsert_history_rewrites_only_touched_days(spark, tmp_path):
+    from marquee.plans.replies import merged_history_pages, upsert_history
+    path = data_folder("sf0.01")
+    history = tables.listing_pages(spark, path)
+    replies = tables.page_responses(spark, path)
+    table_path = str(tmp_path / "history")
+    history.write.partitionBy("dataset", "run_date").parquet(table_path)
+    before = {p.name: sorted(f.name for f in p.iterdir())
+              for d in (tmp_path / "history").iterdir() if d.is_dir() for p in d.iterdir()}
+    upsert_history(spark, table_path, replies, str(tmp_path / "staging1"))
+    upsert_history(spark, table_path, replies, str(tmp_path / "staging2"))
+    after = spark.read.parquet(table_path)
+    want = merged_history_pages(history, replies)
+    cols = want.columns
+    assert Counter(norm(tuple(r)) for r in after.select(*cols).collect()) == \
+        Counter(norm(tuple(r)) for r in want.collect())
+    touched = {str(r["run_date"]) for r in replies.select("run_date").distinct().collect()}
+    for d in (tmp_path / "history").iterdir():
+        if d.is_dir():
+            for p in d.iterdir():
+                if p.name.split("=", 1)[1] not in touched:
+                    assert sorted(f.name for f in p.iterdir()) == before[p.name]
