@@ -58,6 +58,29 @@ def parsed(body) -> Column:
     return F.try_parse_json(_col(body))
 
 
+# Top-level fields of an API reply, read by the strict JSON reader when the
+# VARIANT parser refuses a body (it rejects objects that repeat a key).
+_REPLY_FIELDS = ("page variant, total_pages variant, total_results variant, dates variant, "
+                 "results variant, genres variant, _corrupt string")
+_STRICT_READER = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parsed_reply(body) -> Column:
+    """The reply body as a VARIANT object, NULL when its first value is not valid.
+
+    Bodies are parsed with ``try_parse_json``; only when that fails (a repeated
+    key) is the strict JSON reader tried, keeping the reply's top-level fields;
+    a body it also finds malformed stays NULL.
+    """
+    b = _col(body)
+    v = F.try_parse_json(b)
+    fallback = F.from_json(b, _REPLY_FIELDS, _STRICT_READER)
+    clean = fallback.isNotNull() & fallback["_corrupt"].isNull()
+    rebuilt = F.to_variant_object(fallback.dropFields("_corrupt"))
+    return F.when(v.isNotNull(), v).when(clean, rebuilt)
+
+
 def single_object(body, variant: Column | None = None) -> Column:
     """True when the body is exactly one complete JSON object (never NULL)."""
     b = _col(body)

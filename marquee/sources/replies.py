@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.json import has_array, is_blank, parsed, single_object
+from marquee.functions.json import has_array, is_blank, parsed, parsed_reply, single_object
 
 GENRES_FEED = "genres"
 
@@ -46,7 +46,7 @@ def expected_array(feed) -> Column:
 
 def with_reasons(replies: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed body), ``reason`` and ``accepted`` to replies."""
-    v = parsed("body")
+    v = parsed_reply("body")
     staged = replies.withColumn("_v", v)
     has_expected = F.when(F.col("feed") == GENRES_FEED, has_array(F.col("_v"), "genres")) \
         .otherwise(has_array(F.col("_v"), "results"))

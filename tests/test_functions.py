@@ -108,3 +108,28 @@ def test_title_normalisation(spark):
     assert got[0] == got[1] == "café noir"
     assert got[2] == got[3] == "strasse"
     assert got[4] is None and got[5] == "" and got[6] == "a b"
+
+
+def test_reply_screening_reasons(spark):
+    from marquee.sources.replies import classify
+    # made-up replies for the test, including deliberately corrupted bodies
+    rows = [
+        (1, "now_playing", 200, '{"page":1,"results":[{"id":1}]}', None),
+        (2, "now_playing", 200, '{"a":1,"a":2,"results":[{"id":1}]}', None),
+        (3, "now_playing", 200, '{"results":[1,2,]}', "bad_json"),
+        (4, "now_playing", 200, "{'results':[1]}", "bad_json"),
+        (5, "now_playing", 200, '{"results":[1]} trailing', "bad_json"),
+        (6, "now_playing", 200, '{"page":2,"total_pages":2}', "no_array"),
+        (7, "now_playing", 200, '{"results":null}', "no_array"),
+        (8, "now_playing", 200, "  \n", "no_body"),
+        (9, "now_playing", 503, '{"status_message":"offline"}', "status"),
+        (10, "genres", 200, '{"genres":[]}', None),
+        (11, "genres", 200, '{"results":[]}', "no_array"),
+        (12, "now_playing", 200, None, "no_body"),
+        (13, "now_playing", 200, '{"results":[1]', "bad_json"),
+        (14, "now_playing", 200, '[{"results":[]}]', "bad_json"),
+    ]
+    df = spark.createDataFrame([(r[0], 1, 1, r[1], r[2], r[3]) for r in rows],
+                               "response_id long, snapshot_id long, page long, feed string, status int, body string")
+    got = {r["response_id"]: (r["reason"], r["accepted"]) for r in classify(df).collect()}
+    assert got == {r[0]: (r[4], r[4] is None) for r in rows}
