@@ -326,6 +326,7 @@ def approx_distinct_movies_by_genre(spark: SparkSession, folder: str) -> DataFra
 
 def approx_frequent_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Movies appearing most often across all listings, with approximate counts."""
+    work_root(spark)
     return estimates.approx_frequent_movies(_pages(spark, folder))
 
 

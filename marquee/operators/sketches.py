@@ -66,18 +66,21 @@ def _misra_gries(k: int):
     return summarise
 
 
-def frequent_items(values: DataFrame, column: str, k: int) -> DataFrame:
-    """(item, approx_count, n) for every item kept by a merged Misra-Gries summary.
-
-    approx_count lies in [count - n / (k + 1), count]; n is the number of rows,
-    NULL values included.  NULL is never reported as an item.
+def frequent_items(values: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """Items kept by a merged Misra-Gries summary, and the number of rows.
+
+    Returns ``(items, n)``: ``items`` holds (item, approx_count) with
+    approx_count in [count - n / (k + 1), count]; ``n`` counts all rows, NULL
+    values included (NULL is never reported as an item).  The summaries are
+    materialised once as a small checkpoint (at most k rows per task), so
+    reading ``n`` and filtering the items do not recompute them.
     """
     summaries = (values.select(F.col(column).cast("bigint").alias("item"))
-                 .mapInArrow(_misra_gries(k), SUMMARY_SCHEMA))
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("counter").alias("counter"))
-    total = merged.where(F.col("is_total")).agg(F.sum("counter").alias("n"))
-    items = merged.where(~F.col("is_total")).select("item", F.col("counter").alias("approx_count"))
-    return items.crossJoin(F.broadcast(total))
+                 .mapInArrow(_misra_gries(k), SUMMARY_SCHEMA)).checkpoint()
+    n = summaries.where(F.col("is_total")).agg(F.sum("counter")).first()[0] or 0
+    items = (summaries.where(~F.col("is_total")).groupBy("item")
+             .agg(F.sum("counter").alias("approx_count")))
+    return items, int(n)
 
 
 def nearest_rank(values: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -30,8 +30,8 @@ def approx_frequent_movies(pages: DataFrame, support: float = 0.001) -> DataFram
     at most ``support * n``; ids below ``support * n`` are never returned."""
     records = flatten_records(pages, ("id",), keep=())
     k = int(round(1 / support))
-    summary = frequent_items(records, "id", k)
-    return (summary.where(F.col("approx_count") >= F.lit(support) * F.col("n"))
+    items, n = frequent_items(records, "id", k)
+    return (items.where(F.col("approx_count") >= F.lit(support * n))
             .select(F.col("item").alias("id"), "approx_count"))
 
 

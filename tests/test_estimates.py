@@ -48,10 +48,11 @@ def test_frequent_items_sketch_bound(spark):
     values = [7] * 3000 + [i % 500 for i in range(6000)] + [None] * 100
     df = spark.createDataFrame([(v,) for v in values], "id long").repartition(8)
     k = 50
-    got = {r["item"]: (r["approx_count"], r["n"]) for r in frequent_items(df, "id", k).collect()}
+    items, total = frequent_items(df, "id", k)
+    got = {r["item"]: (r["approx_count"], total) for r in items.collect()}
     counts = Counter(v for v in values if v is not None)
     n = len(values)
-    assert all(nn == n for _, nn in got.values())
+    assert total == n
     for item, (approx, _) in got.items():
         assert counts[item] - n / (k + 1) <= approx <= counts[item]
     assert 7 in got
