@@ -29,6 +29,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,11 +269,36 @@ class DailyJob:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dataset", "run_date").text(self.landing + "/genres"))
 
-    def landed_listings(self) -> DataFrame:
-        return self.spark.read.schema(LANDED_LISTING_SCHEMA).json(self.landing + "/listings")
+    def run_snapshots(self) -> list[tuple[str, int]]:
+        """(feed, snapshot_id) landed by this run: one entry per snapshot, so
+        the list is metadata of the run, like a file listing."""
+        rows = self.assembled().select("feed", "snapshot_id").distinct().collect()
+        return sorted((r["feed"], int(r["snapshot_id"])) for r in rows)
+
+    def _listing_paths(self, feeds=None) -> list[str]:
+        return [f"{self.landing}/listings/feed={feed}/snapshot_id={snap}"
+                for feed, snap in self.run_snapshots() if feeds is None or feed in feeds]
+
+    def landed_listings(self, feeds=None) -> DataFrame:
+        """This run's landed listing envelopes (other runs' folders are not read)."""
+        paths = self._listing_paths(feeds)
+        reader = self.spark.read.schema(LANDED_LISTING_SCHEMA)
+        if not paths:
+            return self.spark.createDataFrame([], LANDED_LISTING_SCHEMA)
+        return reader.option("basePath", self.landing + "/listings").json(paths)
+
+    def run_days(self) -> DataFrame:
+        """(dataset, run_date) of this run's replies."""
+        return self.validated().select("dataset", "run_date").distinct()
 
     def landed_genres(self) -> DataFrame:
-        return self.spark.read.schema(LANDED_GENRES_SCHEMA).json(self.landing + "/genres")
+        """This run's landed genres envelopes; the partition filter prunes the
+        folders of other runs."""
+        try:
+            genres = self.spark.read.schema(LANDED_GENRES_SCHEMA).json(self.landing + "/genres")
+        except AnalysisException:
+            genres = self.spark.createDataFrame([], LANDED_GENRES_SCHEMA)
+        return genres.join(F.broadcast(self.run_days()), ["dataset", "run_date"], "left_semi")
 
     def _publish_all(self, tables: dict[str, DataFrame], marker_prefix: str | None = None) -> None:
         """Publish independent tables concurrently (one Spark job each, submitted
@@ -289,18 +315,27 @@ class DailyJob:
                 future.result()
 
     def _load(self) -> None:
-        """Raw tables named after the feeds.  The schema is inferred in one pass
-        over all landed listings; each feed is then read through partition
-        pruning and published."""
-        landed = self.spark.read.json(self.landing + "/listings")
-        feeds = [r["feed"] for r in self.assembled().select("feed").distinct().collect()]
-        raw = {f"{feed}_table": landed.where(F.col("feed") == feed).drop("feed") for feed in sorted(feeds)}
-        raw["genres_table"] = self.spark.read.json(self.landing + "/genres")
+        """Raw tables named after the feeds, from this run's landed files.  The
+        schema is inferred in one pass over the run's listing files; each feed
+        is then read through partition pruning and published."""
+        paths = self._listing_paths()
+        raw = {}
+        if paths:
+            landed = self.spark.read.option("basePath", self.landing + "/listings").json(paths)
+            feeds = sorted({feed for feed, _ in self.run_snapshots()})
+            raw = {f"{feed}_table": landed.where(F.col("feed") == feed).drop("feed") for feed in feeds}
+        try:
+            genres = self.spark.read.json(self.landing + "/genres")
+        except AnalysisException:
+            # no genres reply landed yet: the run's lookup is empty
+            genres = self.spark.createDataFrame([], LANDED_GENRES_SCHEMA)
+        raw["genres_table"] = genres.join(F.broadcast(self.run_days()), ["dataset", "run_date"],
+                                          "left_semi")
         self._publish_all(raw)
 
     def _reports(self) -> None:
         records_path = self.work + "/report_records"
-        report_records(self.landed_listings()).write.mode("overwrite").parquet(records_path)
+        report_records(self.landed_listings({NOW_PLAYING})).write.mode("overwrite").parquet(records_path)
         records = self.spark.read.parquet(records_path)
         reports = reports_per_snapshot(records, self.landed_genres())
         self._publish_all(reports, marker_prefix="report:")

@@ -175,3 +175,23 @@ def test_upsert_history_rewrites_only_touched_days(spark, tmp_path):
             for p in d.iterdir():
                 if p.name.split("=", 1)[1] not in touched:
                     assert sorted(f.name for f in p.iterdir()) == before[p.name]
+
+
+def test_runs_sharing_a_root_read_only_their_own_files(spark, tmp_path):
+    replies = tables.page_responses(spark, data_folder("sf0.01"))
+    snaps = sorted(r[0] for r in replies.where(F.col("feed") == "now_playing")
+                   .select("snapshot_id").distinct().collect())
+    middle = snaps[len(snaps) // 2]
+    root = str(tmp_path / "shared")
+    first = daily.DailyJob(spark, replies.where(F.col("snapshot_id") < middle), root, run_id="a")
+    first.run()
+    second = daily.DailyJob(spark, replies.where(F.col("snapshot_id") >= middle), root, run_id="b")
+    second.run()
+    own = {snap for feed, snap in second.run_snapshots() if feed == "now_playing"}
+    loaded = {r["snapshot_id"] for r in second.store.read("now_playing_table").select("snapshot_id")
+              .distinct().collect()}
+    assert loaded == own
+    reported = {r["snapshot_id"] for r in second.store.read("avg_votes").select("snapshot_id")
+                .distinct().collect()}
+    assert reported <= own
+    assert first.landed_listings().count() > 0
