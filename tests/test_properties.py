@@ -55,3 +55,15 @@ def test_discover_json_files(spark, tmp_path):
     found = {r["path"].split(str(tmp_path) + "/")[1]: r["table_name"]
              for r in discover_json_files(spark, str(tmp_path)).collect()}
     assert found == {"x.json": "x_table", "a.b.json": "a_table", "sub/part-0.json": "part-0_table"}
+
+
+def test_components_of_a_long_chain(spark):
+    from marquee.operators.graph import connected_components
+    # made-up links: id i and i+1 share key i, so all 60 ids form one chain,
+    # plus a separate pair and a lone id
+    edges = [(i, f"k{i}") for i in range(60)] + [(i + 1, f"k{i}") for i in range(59)]
+    edges += [(100, "x"), (101, "x"), (200, "y")]
+    df = spark.createDataFrame(edges, "id long, key string")
+    got = {r["id"]: r["component"] for r in connected_components(df).collect()}
+    assert all(got[i] == 0 for i in range(60))
+    assert got[100] == got[101] == 100 and got[200] == 200
