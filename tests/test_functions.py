@@ -41,6 +41,7 @@ def test_utc_buckets_ignore_session_zone(spark):
 
 
 def test_mean_rounds_exact_decimals_half_away_from_zero(spark):
+    # made-up votes for the test, chosen to land on exact halves
     groups = {"a": [8.0, 8.15], "b": [8.075], "c": [None, None], "d": [1.005], "e": [-1.005],
               "f": [0.0, 10.0, 7.123], "g": [2.675]}
     rows = [(k, v) for k, vs in groups.items() for v in vs]
@@ -93,6 +94,7 @@ def test_redact_paths(spark):
 
 
 def test_table_names(spark):
+    # made-up object names for the test
     cases = {"a.b.json": "a_table", ".json": "_table", "exports/part-00000.json": "exports/part-00000_table",
              "README.md": "README_table", "noext": "noext_table", "U.JSON": "U_table"}
     df = spark.createDataFrame([(p,) for p in cases], "p string")
@@ -101,6 +103,7 @@ def test_table_names(spark):
 
 
 def test_title_normalisation(spark):
+    # made-up titles for the test
     texts = ["Café  Noir ", "CAFÉ NOIR", "Straße", "strasse", None, "  ", "a b"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["n"] for r in df.select(normalised("t").alias("n")).collect()]
