@@ -118,12 +118,14 @@ def upsert_history(spark, history_path: str, replies: DataFrame, staging_path: s
     """
     new = replies_as_pages(replies)
     touched = new.select(*HISTORY_PARTITIONS).distinct()
-    current = spark.read.parquet(history_path)
+    # read with the known schema: partition discovery would otherwise guess
+    # the type of dataset and run_date from folder names
+    current = spark.read.schema(new.schema).parquet(history_path)
     affected = current.join(touched, list(HISTORY_PARTITIONS), "left_semi")
     kept = (affected.join(new.select("snapshot_id", "page"), ["snapshot_id", "page"], "left_anti")
             .dropDuplicates(["snapshot_id", "page"]))
     merged = kept.select(*new.columns).unionByName(new)
     merged.write.mode("errorifexists").partitionBy(*HISTORY_PARTITIONS).parquet(staging_path)
-    (spark.read.parquet(staging_path).select(*new.columns)
+    (spark.read.schema(new.schema).parquet(staging_path).select(*new.columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HISTORY_PARTITIONS).parquet(history_path))
