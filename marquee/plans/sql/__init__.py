@@ -7,14 +7,16 @@ the input tables.  The tests run it on DuckDB and compare with the Spark job.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
-_HERE = Path(__file__).resolve().parent
+# importlib.resources also reads the files when the package ships as a zip
+# (spark-submit --py-files).
+_FILES = resources.files(__name__)
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.name[: -len(".sql")] for p in _FILES.iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return _FILES.joinpath(f"{name}.sql").read_text(encoding="utf-8")
