@@ -88,27 +88,29 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_c
     reach = least_dice / (2 - least_dice)
     smallest = min(len(p) for _, p in known) * reach
     largest = max(len(p) for _, p in known) / reach
-    vocabulary = F.array(*(F.lit(p) for p in sorted({p for _, pairs in known for p in pairs})))
 
-    text = F.col("text")
+    def dice(pairs: Column, template: list[str]) -> Column:
+        common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, template))))
+        fits = F.size(pairs).between(len(template) * reach, len(template) / reach)
+        return F.when(fits, 2 * common / (F.size(pairs) + len(template))).otherwise(0.0)
+
+    def most_similar(pairs: Column) -> Column:
+        return F.array_max(F.array(*(
+            F.struct(dice(pairs, template).alias("dice"), F.lit(-i).alias("order"),
+                     F.lit(name).alias("licence")) for i, (name, template) in enumerate(known))))
+
+    # Each step works on the elements of an array, so that it is evaluated once
+    # per passage; as separate columns, the steps would be repeated in every use.
+    text = F.col(text_col)
     passages = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n\s*\n"),
                                          F.array(text)))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .select("id", F.explode(passages).alias("passage"))
-            .select("id", normalised_words(F.col("passage")).alias("words"))
-            .where((F.size("words") - 1).between(smallest, largest))
-            .select("id", bigrams(F.col("words")).alias("pairs"))
-            .where(F.arrays_overlap("pairs", vocabulary)))
-
-    def dice(pairs: list[str]) -> Column:
-        size = F.size("pairs")
-        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        fits = size.between(len(pairs) * reach, len(pairs) / reach)
-        return F.when(fits, 2 * common / (size + len(pairs))).otherwise(0.0)
-
-    scores = F.array(*(F.struct(dice(pairs).alias("dice"), F.lit(-i).alias("order"),
-                                F.lit(name).alias("licence")) for i, (name, pairs) in enumerate(known)))
-    best = rows.select("id", F.array_max(scores).alias("best")).where(F.col("best.dice") >= least_dice)
+    words = F.filter(F.transform(passages, normalised_words),
+                     lambda w: (F.size(w) - 1).between(smallest, largest))
+    scored = F.filter(F.transform(F.transform(words, bigrams), most_similar),
+                      lambda best: best["dice"] >= least_dice)
+    # the outer form, as the plain one has Spark evaluate the array again to test its size
+    best = docs.select(F.col(id_col).alias("id"), F.explode_outer(scored).alias("best")).where(
+        "best is not null")
     return (best.groupBy("id", F.col("best.licence").alias("licence"))
             .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages"))
             .select(F.col("id").alias(id_col), "licence", "dice", "passages"))
