@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = 1 << 62
-CACHED_WORDS = 800_000
+CACHED_WORDS = 150_000
 
 
 def byte_symbols() -> list[str]:

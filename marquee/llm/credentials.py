@@ -238,6 +238,14 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
     return examples
 
 
+def find_secrets(text: str, formats: Formats) -> list[tuple[str, int, int, int]]:
+    """All spans of one text, by start and then kind."""
+    spans = pattern_spans(text)
+    spans += [(LEARNED, m.start(), m.end(), m.start())
+              for m in _free_tokens(text, spans) if formats.accepts(m[0])]
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
 def secret_spans(text: Column, formats: Formats) -> Column:
     """Spans of all secrets of each text, by start and then kind (null text: none).
 
@@ -247,15 +255,8 @@ def secret_spans(text: Column, formats: Formats) -> Column:
 
     @F.arrow_udf(f"array<{SPAN_DDL}>")
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for item in texts:
-            text = item.as_py() or ""
-            spans = pattern_spans(text)
-            spans += [(LEARNED, m.start(), m.end(), m.start())
-                      for m in _free_tokens(text, spans) if formats.accepts(m[0])]
-            spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-            found.append([dict(zip(("kind", "start", "end", "value_start"), s)) for s in spans])
-        return pa.array(found, SPANS)
+        return pa.array([[dict(zip(("kind", "start", "end", "value_start"), s))
+                          for s in find_secrets(t.as_py() or "", formats)] for t in texts], SPANS)
 
     return find(text)
 
@@ -266,22 +267,19 @@ def listed_spans(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """Each text with the values of its spans replaced by ``mark``."""
+def redacted(text: Column, formats: Formats, mark: str = "[secret]") -> Column:
+    """Each text with its secrets replaced by ``mark``; names in front of them stay."""
+
+    def blank(value: str) -> str:
+        pieces, at = [], 0
+        for _, _, end, start in sorted(find_secrets(value, formats), key=lambda s: s[3]):
+            if start >= at:
+                pieces += [value[at:start], mark]
+            at = max(at, end)
+        return "".join(pieces) + value[at:]
 
     @F.arrow_udf("string")
-    def redact(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for item, row in zip(texts, found):
-            value = item.as_py()
-            if value and len(row):
-                pieces, at = [], 0
-                for span in sorted(row.as_py(), key=lambda s: s["value_start"]):
-                    if span["value_start"] >= at:
-                        pieces += [value[at:span["value_start"]], mark]
-                    at = max(at, span["end"])
-                value = "".join(pieces) + value[at:]
-            out.append(value)
-        return pa.array(out, pa.string())
-
-    return redact(text, spans)
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array([t.as_py() and blank(t.as_py()) for t in texts], pa.string())
+
+    return redact(text)

@@ -44,7 +44,7 @@ def test_bare_credentials_are_found_and_blanked(spark):
     formats = infer_formats(labelled_values(docs))
     marked = docs.select("doc_id", "text", secret_spans(F.col("text"), formats).alias("s"))
     rows = by_id(marked.select("doc_id", listed_spans(F.col("s")).alias("spans"),
-                               redacted(F.col("text"), F.col("s")).alias("clean")))
+                               redacted(F.col("text"), formats).alias("clean")))
     assert rows[60].spans == f"format:2:{2 + len(bare)}" and rows[60].clean == "é [secret] end"
     assert rows[61].spans == rows[62].spans == rows[63].spans == ""
     assert rows[63].clean is None and rows[64].clean == "secret: [secret]"
