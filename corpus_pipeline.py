@@ -40,8 +40,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str)
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace the secrets in every text; ``n_chars`` follows the new text."""
     formats = credentials.infer_formats(credentials.labelled_values(docs))
-    text = credentials.redacted(F.col("text"), credentials.secret_spans(F.col("text"), formats))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+    clean = docs.withColumn("text", credentials.redacted(F.col("text"), formats))
+    return clean.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
