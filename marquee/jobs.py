@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.balance import spread
 from marquee.operators.lookup import current_lookup
 from marquee.plans import (audits, daily, estimates, listings, lookups, model, movies, refresh,
                            reports, series, sink)
@@ -28,33 +27,47 @@ def _cut(spark: SparkSession, folder: str) -> DataFrame:
     return reports.now_playing_cut(tables.listing_pages(spark, folder))
 
 
+def _curated_store(spark: SparkSession) -> TableStore:
+    """The lasting store of published tables, in the shared work folder."""
+    return TableStore(spark, work_root(spark) + "/curated", "marquee_curated")
+
+
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the table ``name`` with ``rows`` and return the written version."""
+    version, _ = _curated_store(spark).publish(name, rows)
+    return spark.table(version)
+
+
 # --- The five curated reports -------------------------------------------------
 
 def avg_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Title and vote of every record in each now_playing snapshot's top-250 cut."""
-    return reports.avg_votes(_cut(spark, folder))
+    return _published(spark, "avg_votes", reports.avg_votes(_cut(spark, folder)))
 
 
 def avg_votes_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-rated records of each now_playing snapshot's top-250 cut."""
-    return reports.avg_votes_ordered(_cut(spark, folder))
+    return _published(spark, "avg_votes_ordered", reports.avg_votes_ordered(_cut(spark, folder)))
 
 
 def avg_votes_by_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Mean vote per genre name over each now_playing snapshot's top-250 cut."""
     lookup = reports.current_lookup(tables.genre_lists(spark, folder))
-    return reports.avg_votes_by_genres(_cut(spark, folder), lookup)
+    return _published(spark, "avg_votes_by_genres",
+                      reports.avg_votes_by_genres(_cut(spark, folder), lookup))
 
 
 def movie_count_by_release_month(spark: SparkSession, folder: str) -> DataFrame:
     """Records per release month in each now_playing snapshot's top-250 cut."""
-    return reports.movie_count_by_release_month(_cut(spark, folder))
+    return _published(spark, "movie_count_by_release_month",
+                      reports.movie_count_by_release_month(_cut(spark, folder)))
 
 
 def movie_count_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Records per genre id in each top-250 cut, labelled with genre names."""
     lookup = reports.current_lookup(tables.genre_lists(spark, folder))
-    return reports.movie_count_by_genre(_cut(spark, folder), lookup)
+    return _published(spark, "movie_count_by_genre",
+                      reports.movie_count_by_genre(_cut(spark, folder), lookup))
 
 
 # --- Unnesting and ranking ----------------------------------------------------
@@ -257,12 +270,13 @@ def genre_names_by_language(spark: SparkSession, folder: str) -> DataFrame:
 # --- Raw replies --------------------------------------------------------------
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw replies, spread over the cluster: every body is parsed as JSON."""
-    return spread(tables.page_responses(spark, folder))
+    return tables.page_responses(spark, folder)
 
 
 def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw reply classified as accepted or rejected, with the reason."""
+    """Every raw reply classified as accepted or rejected, with the reason; the
+    rejected ones are written to the table ``reply_quarantine``."""
+    _curated_store(spark).publish("reply_quarantine", replies.quarantine_rows(_replies(spark, folder)))
     return replies.classify(_replies(spark, folder))
 
 
@@ -352,54 +366,62 @@ def title_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def extract_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the fetched replies, land complete snapshots (now_playing cut to
     its 250 most popular records) and return the landed records."""
-    job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "extract_feeds"))
+    job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "extract_feeds"), "extract")
     return job.land_only()
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily job; one row per report and landed now_playing snapshot."""
-    job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "daily_refresh"))
+    job = daily.DailyJob(spark, _replies(spark, folder), fresh_folder(spark, "daily_refresh"), "daily")
     return job.run()
 
 
 def rerun_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job stopped inside every stage in turn (after the stage wrote its
-    data, before it was recorded) and restarted each time on the same folder;
-    ends with the outcome of one clean run."""
+    data, before it was recorded), and between two reports, and restarted each
+    time on the same folder; ends with the outcome of one clean run."""
     root = fresh_folder(spark, "rerun_refresh")
     replies_df = _replies(spark, folder)
-    for stage in daily.STAGES:
+    for stage in (*daily.STAGES[:-1], "report-avg_votes_ordered", daily.STAGES[-1]):
         try:
-            daily.DailyJob(spark, replies_df, root, stop_before=stage, stop_inside=True).run()
+            daily.DailyJob(spark, replies_df, root, "daily", stop_before=stage, stop_inside=True).run()
         except daily.JobStopped:
             pass
-    return daily.DailyJob(spark, replies_df, root).run()
+    return daily.DailyJob(spark, replies_df, root, "daily").run()
 
 
 def refresh_curated(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the five curated reports from the loaded pages and lookup; one row
     per report with the number of rows its new table holds."""
     return refresh.refresh_curated(spark, tables.listing_pages(spark, folder),
-                                   tables.genre_lists(spark, folder),
+                                   tables.genre_lists(spark, folder), _curated_store(spark),
                                    fresh_folder(spark, "refresh_curated"))
 
 
 def merge_page_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the newest accepted page replies into a copy of the page history
-    (only the touched run days are rewritten) and return one row per key of
-    the merged history with where it came from."""
+    """Store the page history with one row per page, upsert the newest accepted
+    replies (only the touched run days are rewritten) and return one row per
+    key of the stored history with where it came from."""
     history = tables.listing_pages(spark, folder)
     replies_df = _replies(spark, folder)
     root = fresh_folder(spark, "merge_page_history")
-    (history.write.partitionBy(*reply_reports.HISTORY_PARTITIONS)
+    (history.dropDuplicates(["snapshot_id", "page"]).write.partitionBy(*reply_reports.HISTORY_PARTITIONS)
      .parquet(root + "/listing_pages"))
     reply_reports.upsert_history(spark, root + "/listing_pages", replies_df, root + "/staging")
-    return reply_reports.merge_page_history(history, replies_df)
+    stored = spark.read.schema(history.schema).parquet(root + "/listing_pages")
+    return reply_reports.merged_page_sources(stored, replies_df)
+
 
+def load_raw_tables(spark: SparkSession, folder: str,
+                    bucket_roots: dict[str, str] | None = None) -> DataFrame:
+    """What loading the landing buckets does with each current '.json' object.
 
-def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """What loading the landing buckets does with each current '.json' object."""
-    return landing.load_plan(_objects(spark, folder))
+    Where ``bucket_roots`` says in which folder each bucket's objects lie, they
+    are loaded as raw tables of the names given."""
+    plan = landing.load_plan(_objects(spark, folder))
+    if bucket_roots:
+        landing.load_objects(_curated_store(spark), plan, bucket_roots)
+    return plan
 
 
 def run_sql_to_table(spark: SparkSession, folder: str) -> DataFrame:

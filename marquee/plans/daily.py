@@ -9,17 +9,16 @@ Stages, each committed before the next starts:
                    cut to its 250 most popular; written once as a work table
                    so later stages never parse the replies again;
 3. ``land``        one JSON Lines envelope per landed page (per snapshot for
-                   the now_playing cut), nulls kept, records exactly as
-                   served, plus the accepted genres reply of every run;
-                   written with dynamic partition overwrite per snapshot, so
-                   a snapshot is replaced only when its new files commit;
+                   the now_playing cut, and for a snapshot without records),
+                   nulls kept, records exactly as served, plus the accepted
+                   genres replies; every run lands in a folder of its own;
 4. ``load``        every landed feed folder loaded as a raw table, schema
                    inferred from the files;
 5. ``reports``     the five curated reports per landed now_playing snapshot,
                    each published as a new table version.
 
-A stage that finished is recorded in the table store's manifest, so a job
-restarted after a stop skips it and redoes only what had not committed.
+A stage that finished is marked in the table store under the run's name, so a
+job restarted after a stop skips it and redoes only what had not committed.
 Every stage rewrites its outputs deterministically from its inputs, so
 redoing a half-finished stage cannot duplicate or lose rows.
 """
@@ -29,7 +28,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +91,19 @@ def screen(replies: DataFrame) -> DataFrame:
     return with_reasons(replies).drop("body", "request_path")
 
 
-def assemble(screened: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
-    """Landed records of every complete snapshot with their 1-based rank.
+def complete_snapshots(pages: DataFrame) -> DataFrame:
+    """One row per complete snapshot, with or without records, from its page 1."""
+    return pages.where(F.col("page") == 1).select(
+        "snapshot_id", "dataset", "feed", "region", "run_date", "total_pages", "total_results",
+        "dates")
+
+
+def assemble(pages: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
+    """Landed records of complete snapshots' pages with their 1-based rank.
 
     now_playing keeps its k most popular records (absent or null popularity as
     0.0, ties by page then position); other feeds keep all in page order.
     """
-    pages = complete_pages(newest_accepted(screened))
     records = pages.select("snapshot_id", "dataset", "feed", "region", "run_date", "page",
                            "total_pages", "total_results", "dates",
                            F.posexplode("records").alias("pos", "record"))
@@ -123,9 +127,10 @@ def landed_records(assembled: DataFrame) -> DataFrame:
                             "vote_average", "release_date")
 
 
-def listing_envelopes(assembled: DataFrame) -> DataFrame:
+def listing_envelopes(assembled: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One JSON Lines envelope per landed page; the now_playing cut is nested
-    into one envelope per snapshot (at most k records), in rank order."""
+    into one envelope per snapshot (at most k records), in rank order.  A
+    snapshot without records gets one envelope with empty results."""
     grouped_page = F.when(F.col("feed") == NOW_PLAYING, F.lit(1)).otherwise(F.col("page"))
     keyed = assembled.withColumn("env_page", grouped_page)
     envelopes = (keyed.groupBy("feed", "snapshot_id", "env_page")
@@ -135,6 +140,10 @@ def listing_envelopes(assembled: DataFrame) -> DataFrame:
                       F.min_by("total_results", "page").alias("total_results"),
                       F.min_by("dates", "page").alias("dates"),
                       F.array_sort(F.collect_list(F.struct("rank", "record_json"))).alias("rs")))
+    empty = snapshots.join(assembled.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+    envelopes = envelopes.unionByName(empty.select(
+        "*", F.lit(1).cast("bigint").alias("env_page"),
+        F.array().cast("array<struct<rank:int,record_json:string>>").alias("rs")))
     results = F.concat(F.lit("["), F.array_join(F.transform("rs", lambda r: r["record_json"]), ","),
                        F.lit("]"))
     head = F.to_json(F.struct(
@@ -201,8 +210,13 @@ def reports_per_snapshot(records: DataFrame, genres: DataFrame) -> dict[str, Dat
 class DailyJob:
     """One daily refresh over a DataFrame of raw replies, writing under ``root``.
 
-    ``stop_before`` names a stage at which the run is interrupted (for drills
-    and tests of restarts); it raises ``JobStopped`` before that stage starts,
+    ``run_id`` names the run: runs under one root keep apart what they land, and
+    each replaces the raw tables and reports of the one before.  Repeating a
+    finished run returns its rows again.
+
+    ``stop_before`` names a stage, or one table of it such as
+    ``report-avg_votes``, at which the run is interrupted (for drills and tests
+    of restarts); it raises ``JobStopped`` before that stage starts,
     or, with ``stop_inside``, after the stage wrote its data but before it was
     recorded as finished.
     """
@@ -210,7 +224,7 @@ class DailyJob:
     spark: SparkSession
     replies: DataFrame
     root: str
-    run_id: str = "daily"
+    run_id: str
     k: int = DEFAULT_CUT
     stop_before: str | None = None
     stop_inside: bool = False
@@ -218,97 +232,77 @@ class DailyJob:
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
-        self.store = TableStore(self.spark, self.root + "/tables")
-
-    @property
-    def landing(self) -> str:
-        return self.root + "/landing"
+        self.store = TableStore(self.spark, self.root)
 
     @property
     def work(self) -> str:
         return f"{self.root}/work/{self.run_id}"
 
+    def landing(self, kind: str) -> str:
+        """Folder of this run's landed ``listings`` or ``genres``."""
+        return f"{self.root}/landing/{kind}/run={self.run_id}"
+
     def _stage(self, name: str, action) -> None:
         if self.store.stage_done(name, self.run_id):
             return
         if self.stop_before == name and not self.stop_inside:
-            raise JobStopped(f"stopped before stage {name}")
+            raise JobStopped(f"stopped before {name}")
         action()
         if self.stop_before == name and self.stop_inside:
-            raise JobStopped(f"stopped inside stage {name}")
+            raise JobStopped(f"stopped inside {name}")
         self.store.mark_stage(name, self.run_id)
 
+    def _write(self, df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(f"{self.work}/{name}")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/{name}")
+
     def _validate(self) -> None:
-        screen(self.replies).write.mode("overwrite").parquet(self.work + "/validated")
+        self._write(screen(self.replies), "validated")
 
     def validated(self) -> DataFrame:
-        return self.spark.read.parquet(self.work + "/validated")
+        return self._read("validated")
 
     def _quarantine(self) -> None:
-        rejected = (self.validated().where(~F.col("accepted"))
-                    .select("response_id", "dataset", "run_date", "snapshot_id", "page", "status",
-                            "reason"))
-        rejected.write.mode("overwrite").parquet(self.work + "/quarantine")
+        self._write(self.validated().where(~F.col("accepted")).select(
+            "response_id", "dataset", "run_date", "snapshot_id", "page", "status", "reason"),
+            "quarantine")
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.work + "/quarantine")
+        return self._read("quarantine")
 
     def _assemble(self) -> None:
-        assemble(self.validated(), self.k).write.mode("overwrite").parquet(self.work + "/assembled")
+        pages = complete_pages(newest_accepted(self.validated()))
+        self._write(complete_snapshots(pages), "snapshots")
+        self._write(assemble(pages, self.k), "assembled")
+
+    def snapshots(self) -> DataFrame:
+        """The run's complete snapshots, those without records included."""
+        return self._read("snapshots")
 
     def assembled(self) -> DataFrame:
-        return self.spark.read.parquet(self.work + "/assembled")
+        return self._read("assembled")
 
     def _land(self) -> None:
-        envelopes = listing_envelopes(self.assembled())
-        (envelopes.select("feed", "snapshot_id", "value").repartition("feed", "snapshot_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed", "snapshot_id").text(self.landing + "/listings"))
-        (genre_envelopes(self.validated()).select("dataset", "run_date", "value")
-         .repartition("dataset", "run_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dataset", "run_date").text(self.landing + "/genres"))
-
-    def run_snapshots(self) -> list[tuple[str, int]]:
-        """(feed, snapshot_id) landed by this run: one entry per snapshot, so
-        the list is metadata of the run, like a file listing."""
-        rows = self.assembled().select("feed", "snapshot_id").distinct().collect()
-        return sorted((r["feed"], int(r["snapshot_id"])) for r in rows)
-
-    def _listing_paths(self, feeds=None) -> list[str]:
-        return [f"{self.landing}/listings/feed={feed}/snapshot_id={snap}"
-                for feed, snap in self.run_snapshots() if feeds is None or feed in feeds]
-
-    def landed_listings(self, feeds=None) -> DataFrame:
-        """This run's landed listing envelopes (other runs' folders are not read)."""
-        paths = self._listing_paths(feeds)
-        reader = self.spark.read.schema(LANDED_LISTING_SCHEMA)
-        if not paths:
-            return self.spark.createDataFrame([], LANDED_LISTING_SCHEMA)
-        return reader.option("basePath", self.landing + "/listings").json(paths)
-
-    def run_days(self) -> DataFrame:
-        """(dataset, run_date) of this run's replies."""
-        return self.validated().select("dataset", "run_date").distinct()
+        (listing_envelopes(self.assembled(), self.snapshots()).select("feed", "value")
+         .write.mode("overwrite").partitionBy("feed").text(self.landing("listings")))
+        (genre_envelopes(self.validated()).select("value")
+         .write.mode("overwrite").text(self.landing("genres")))
+
+    def landed_listings(self) -> DataFrame:
+        """This run's landed listing envelopes."""
+        return self.spark.read.schema(LANDED_LISTING_SCHEMA).json(self.landing("listings"))
 
     def landed_genres(self) -> DataFrame:
-        """This run's landed genres envelopes; the partition filter prunes the
-        folders of other runs."""
-        try:
-            genres = self.spark.read.schema(LANDED_GENRES_SCHEMA).json(self.landing + "/genres")
-        except AnalysisException:
-            genres = self.spark.createDataFrame([], LANDED_GENRES_SCHEMA)
-        return genres.join(F.broadcast(self.run_days()), ["dataset", "run_date"], "left_semi")
-
-    def _publish_all(self, tables: dict[str, DataFrame], marker_prefix: str | None = None) -> None:
+        """This run's landed genres envelopes."""
+        return self.spark.read.schema(LANDED_GENRES_SCHEMA).json(self.landing("genres"))
+
+    def _publish_all(self, tables: dict[str, DataFrame], kind: str) -> None:
         """Publish independent tables concurrently (one Spark job each, submitted
-        from driver threads); each is committed on its own."""
+        from driver threads); each is committed and marked on its own."""
         def publish(name: str) -> None:
-            if marker_prefix and self.store.stage_done(f"{marker_prefix}{name}", self.run_id):
-                return
-            self.store.publish(name, tables[name], self.run_id)
-            if marker_prefix:
-                self.store.mark_stage(f"{marker_prefix}{name}", self.run_id)
+            self._stage(f"{kind}-{name}", lambda: self.store.publish(name, tables[name]))
 
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             for future in [pool.submit(publish, name) for name in tables]:
@@ -316,29 +310,22 @@ class DailyJob:
 
     def _load(self) -> None:
         """Raw tables named after the feeds, from this run's landed files.  The
-        schema is inferred in one pass over the run's listing files; each feed
-        is then read through partition pruning and published."""
-        paths = self._listing_paths()
+        schema is inferred in one pass over the run's listing files."""
+        feeds = [r["feed"] for r in self.snapshots().select("feed").distinct().collect()]
         raw = {}
-        if paths:
-            landed = self.spark.read.option("basePath", self.landing + "/listings").json(paths)
-            feeds = sorted({feed for feed, _ in self.run_snapshots()})
+        if feeds:
+            landed = self.spark.read.json(self.landing("listings"))
             raw = {f"{feed}_table": landed.where(F.col("feed") == feed).drop("feed") for feed in feeds}
-        try:
-            genres = self.spark.read.json(self.landing + "/genres")
-        except AnalysisException:
-            # no genres reply landed yet: the run's lookup is empty
-            genres = self.spark.createDataFrame([], LANDED_GENRES_SCHEMA)
-        raw["genres_table"] = genres.join(F.broadcast(self.run_days()), ["dataset", "run_date"],
-                                          "left_semi")
-        self._publish_all(raw)
+        genres = self.landed_genres()
+        raw["genres_table"] = (genres if genres.isEmpty()
+                               else self.spark.read.json(self.landing("genres")))
+        self._publish_all(raw, "load")
 
     def _reports(self) -> None:
-        records_path = self.work + "/report_records"
-        report_records(self.landed_listings({NOW_PLAYING})).write.mode("overwrite").parquet(records_path)
-        records = self.spark.read.parquet(records_path)
-        reports = reports_per_snapshot(records, self.landed_genres())
-        self._publish_all(reports, marker_prefix="report:")
+        self._write(report_records(self.landed_listings()), "report_records")
+        self._publish_all(reports_per_snapshot(self._read("report_records"), self.landed_genres()),
+                          "report")
+        self._write(self._report_sizes(), "summary")
 
     def land_only(self) -> DataFrame:
         """Run the stages up to landing; return the landed records."""
@@ -349,18 +336,15 @@ class DailyJob:
         return landed_records(self.assembled())
 
     def run(self) -> DataFrame:
-        self._stage("validate", self._validate)
-        self._stage("quarantine", self._quarantine)
-        self._stage("assemble", self._assemble)
-        self._stage("land", self._land)
+        """Run what is left of the job; one row per report and now_playing snapshot."""
+        self.land_only()
         self._stage("load", self._load)
         self._stage("reports", self._reports)
-        return self.summary()
+        return self._read("summary")
 
-    def summary(self) -> DataFrame:
-        """One row per report and landed now_playing snapshot with its row count."""
-        snapshots = (self.assembled().where(F.col("feed") == NOW_PLAYING)
-                     .select("snapshot_id").distinct())
+    def _report_sizes(self) -> DataFrame:
+        """Rows that each report holds for each complete now_playing snapshot."""
+        snapshots = self.snapshots().where(F.col("feed") == NOW_PLAYING).select("snapshot_id")
         rows = None
         for name in REPORTS:
             counts = (self.store.read(name).groupBy("snapshot_id")
@@ -370,4 +354,3 @@ class DailyJob:
                             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
             rows = part if rows is None else rows.unionByName(part)
         return rows
-

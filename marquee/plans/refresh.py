@@ -23,11 +23,12 @@ GROUP BY feed, run_date
 """
 
 
-def refresh_curated(spark: SparkSession, pages: DataFrame, genre_lists: DataFrame, root: str,
-                    k: int = reports.DEFAULT_CUT) -> DataFrame:
-    """Publish the five reports under ``root``; one row per report with its rows."""
-    store = TableStore(spark, root)
-    cut_path = f"{store.root}/work/cut"
+def refresh_curated(spark: SparkSession, pages: DataFrame, genre_lists: DataFrame,
+                    store: TableStore, work: str, k: int = reports.DEFAULT_CUT) -> DataFrame:
+    """Publish the five reports in ``store``; one row per report with its rows.
+
+    The shared cut is written to ``work``, a folder of this run."""
+    cut_path = f"{work}/cut"
     reports.now_playing_cut(pages, k).write.mode("overwrite").parquet(cut_path)
     cut = spark.read.parquet(cut_path)
     published = []

@@ -54,23 +54,15 @@ def newest_accepted_pages(replies: DataFrame, columns=("response_id",)) -> DataF
             .select("snapshot_id", "page", "n.*"))
 
 
-def merge_page_history(history: DataFrame, replies: DataFrame) -> DataFrame:
-    """Merged page history keys: each newest accepted reply replaces or adds
-    its (snapshot_id, page); other history rows stay.  Summary columns only."""
-    count = F.size(body_records(F.col("_v"))).alias("reply_count")
-    new = newest_accepted_pages(replies, ("response_id", count))
-    old = (history.select("snapshot_id", "page",
-                          F.when(F.col("results").isNull(), F.lit(None).cast("int"))
-                          .otherwise(F.size("results")).alias("history_count"))
-           .groupBy("snapshot_id", "page").agg(F.max("history_count").alias("history_count")))
-    merged = old.join(new, ["snapshot_id", "page"], "full")
-    from_reply = F.col("response_id").isNotNull()
-    return merged.select(
+def merged_page_sources(stored: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per page of a merged history: whether a reply or the older history
+    gave it, the reply's id, and the number of records it holds."""
+    newest = newest_accepted_pages(replies)
+    return stored.join(newest, ["snapshot_id", "page"], "left").select(
         "snapshot_id", "page",
-        F.when(from_reply, F.lit("reply")).otherwise(F.lit("history")).alias("source"),
+        F.when(F.col("response_id").isNotNull(), F.lit("reply")).otherwise(F.lit("history")).alias("source"),
         "response_id",
-        F.when(from_reply, F.col("reply_count")).otherwise(F.col("history_count"))
-        .cast("int").alias("record_count"))
+        F.when(F.col("results").isNotNull(), F.size("results")).cast("int").alias("record_count"))
 
 
 def replies_as_pages(replies: DataFrame) -> DataFrame:

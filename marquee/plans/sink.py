@@ -1,103 +1,67 @@
 """Publishing tables so that readers only ever see complete versions.
 
-A published table is a Parquet folder per version plus one entry in an
-append-only manifest (small JSON files written by Spark, one folder each).  A new
-version is written to a fresh folder first; only when that write has
-committed is its manifest row appended, and readers take the newest version
-listed there.  A job that fails or is stopped midway therefore leaves the
-previous version readable, and re-publishing identical input yields an
-identical table.  The manifest also records finished stages of multi-stage
-jobs, which lets a restarted job skip work that already committed.
-
-This works on any storage Spark can write to; no table format or metastore
-is required.  Old versions are kept (they are the table's history).
+A published table is a catalog view with the public name over a versioned
+Parquet table.  A new version is written as a table of its own first; only when
+that write has committed is the view pointed at it.  A job that fails or is
+stopped midway therefore leaves the previous version readable, and every tool
+that reads the catalog finds the tables under their names.
+
+Finished stages of multi-stage jobs are marked by small committed folders, which
+lets a restarted job skip work that already committed.  Old versions are kept.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-MANIFEST_SCHEMA = "kind string, name string, run_id string, path string, rows bigint, committed_at string"
 
 
 class TableStore:
-    """Versioned tables and stage markers under one root folder.
+    """The tables of one database, stored under ``root``, and its stage markers.
 
-    The manifest is small (one row per publication or finished stage), so a
-    store reads it once and then keeps its own additions in memory.
+    Stores opened on the same root share a database, which is named after the
+    root unless ``database`` names it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list[dict] | None = None
-
-    # -- manifest ---------------------------------------------------------------
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
-
-    def manifest(self) -> DataFrame:
-        try:
-            return (self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(self.manifest_path))
-        except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-
-    def entries(self) -> list[dict]:
-        if self._entries is None:
-            self._entries = [r.asDict() for r in self.manifest().collect()]
-        return self._entries
-
-    def _append(self, kind: str, name: str, run_id: str, path: str | None, rows: int | None) -> None:
-        entry = {"kind": kind, "name": name, "run_id": run_id, "path": path, "rows": rows,
-                 "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        # one folder per entry, so concurrent publications never share a
-        # committer's temporary folder
-        (self.spark.createDataFrame([entry], MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.manifest_path}/{uuid.uuid4().hex}"))
-        self.entries().append(entry)
-
-    # -- tables -----------------------------------------------------------------
-    def publish(self, name: str, df: DataFrame, run_id: str = "") -> tuple[str, int]:
-        """Write ``df`` as a new version of table ``name``; return (path, rows).
+        self.database = database or "marquee_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        location = f"{self.root}/tables".replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+
+    def publish(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` as a new version of table ``name``; return (version's name, rows).
 
         The row count is observed while writing, so no second pass is made.
         """
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        version = f"`{self.database}`.`{name}__{uuid.uuid4().hex}`"
         observed = Observation(f"publish_{uuid.uuid4().hex}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(observed.get.get("rows", 0))
-        self._append("table", name, run_id, path, rows)
-        self.spark.read.parquet(path).createOrReplaceTempView(name)
-        return path, rows
-
-    def current(self, name: str) -> str | None:
-        """Path of the newest committed version of ``name``, or None."""
-        tables = [e for e in self.entries() if e["kind"] == "table" and e["name"] == name]
-        return max(tables, key=lambda e: e["committed_at"])["path"] if tables else None
+        (df.observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.format("parquet").saveAsTable(version))
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM {version}")
+        return version, int(observed.get.get("rows", 0))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current(name)
-        if path is None:
-            raise KeyError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
+        """The newest complete version of a table."""
+        table = f"`{self.database}`.`{name}`"
+        if not self.spark.catalog.tableExists(table):
+            raise KeyError(f"table {name!r} has not been published in {self.database}")
+        return self.spark.table(table)
 
-    def versions(self, name: str) -> int:
-        return sum(1 for e in self.entries() if e["kind"] == "table" and e["name"] == name)
+    def _marker(self, stage: str, run_id: str) -> str:
+        return f"{self.root}/stages/{run_id}/{stage}"
 
-    # -- stages -----------------------------------------------------------------
     def stage_done(self, stage: str, run_id: str) -> bool:
-        return any(e["kind"] == "stage" and e["name"] == stage and e["run_id"] == run_id
-                   for e in self.entries())
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._marker(stage, run_id) + "/_SUCCESS")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def mark_stage(self, stage: str, run_id: str) -> None:
-        self._append("stage", stage, run_id, None, None)
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self._marker(stage, run_id))
 
 
 def run_sql_to_table(store: TableStore, name: str, query: str, args: dict | None = None) -> DataFrame:

@@ -115,13 +115,6 @@ def parse_genre_replies(replies: DataFrame) -> DataFrame:
                           F.try_variant_get("e", "$.name", "string").alias("name"))
 
 
-def latest_per_page(good: DataFrame) -> DataFrame:
-    """Of several accepted replies for one (snapshot_id, page), the one with the
-    latest fetched_at, ties by greater response_id.  Map-side partial max_by."""
-    return (good.groupBy("snapshot_id", "page")
-            .agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")))
-
-
 def redact_path(path) -> Column:
     """Remove every ``api_key`` query parameter (name, '=' and value) with one
     adjoining '&'; drop '?' when no parameter remains."""

@@ -12,14 +12,6 @@ from marquee.session import build_session
 PROJECT_TABLES = ("listing_pages", "page_responses", "genre_lists", "landing_files")
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from brute import records
-from conftest import data_folder
+from folders import data_folder
 from marquee import jobs
 
 

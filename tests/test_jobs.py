@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import re
 from collections import Counter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from brute import extract_feeds as brute_extract
 from brute import table
 from compare import norm
-from conftest import data_folder
+from folders import data_folder
 from marquee import jobs
 from marquee.plans import daily, reports
 from marquee.plans.sink import TableStore
@@ -36,7 +37,7 @@ def _summary(df):
 def daily_run(spark, tmp_path_factory):
     path = data_folder("sf0.001")
     root = str(tmp_path_factory.mktemp("daily"))
-    job = daily.DailyJob(spark, tables.page_responses(spark, path), root)
+    job = daily.DailyJob(spark, tables.page_responses(spark, path), root, "day")
     return job, _summary(job.run())
 
 
@@ -74,14 +75,14 @@ def test_rerun_after_stops_matches_one_run(spark, daily_run, tmp_path):
     for stage in daily.STAGES:
         for inside in (False, True):
             with pytest.raises(daily.JobStopped):
-                daily.DailyJob(spark, replies, root, stop_before=stage, stop_inside=inside).run()
+                daily.DailyJob(spark, replies, root, "day", stop_before=stage, stop_inside=inside).run()
             # a stop before or inside a stage leaves it unrecorded, so the restart redoes it
-            assert not daily.DailyJob(spark, replies, root).store.stage_done(stage, "daily")
-    final = daily.DailyJob(spark, replies, root).run()
+            assert not daily.DailyJob(spark, replies, root, "day").store.stage_done(stage, "day")
+    final = daily.DailyJob(spark, replies, root, "day").run()
     assert _summary(final) == summary
-    clean = daily.DailyJob(spark, replies, str(tmp_path / "clean"))
+    clean = daily.DailyJob(spark, replies, str(tmp_path / "clean"), "day")
     clean.run()
-    rerun = daily.DailyJob(spark, replies, root)
+    rerun = daily.DailyJob(spark, replies, root, "day")
     assert Counter(norm(tuple(r)) for r in rerun.landed_listings().collect()) == \
         Counter(norm(tuple(r)) for r in clean.landed_listings().collect())
     for name in daily.REPORTS:
@@ -92,10 +93,10 @@ def test_rerun_after_stops_matches_one_run(spark, daily_run, tmp_path):
 def test_refresh_curated_publishes_reports(spark, tmp_path):
     path = data_folder("sf0.001")
     from marquee.plans import refresh
+    store = TableStore(spark, str(tmp_path))
     out = refresh.refresh_curated(spark, tables.listing_pages(spark, path), tables.genre_lists(spark, path),
-                                  str(tmp_path))
+                                  store, str(tmp_path))
     counts = {r["report"]: r["row_count"] for r in out.collect()}
-    store = TableStore(spark, str(tmp_path))
     assert counts["avg_votes"] == jobs.avg_votes(spark, path).count()
     for name, n in counts.items():
         assert store.read(name).count() == n
@@ -187,7 +188,7 @@ def test_runs_sharing_a_root_read_only_their_own_files(spark, tmp_path):
     first.run()
     second = daily.DailyJob(spark, replies.where(F.col("snapshot_id") >= middle), root, run_id="b")
     second.run()
-    own = {snap for feed, snap in second.run_snapshots() if feed == "now_playing"}
+    own = {r["snapshot_id"] for r in second.snapshots().where("feed = 'now_playing'").collect()}
     loaded = {r["snapshot_id"] for r in second.store.read("now_playing_table").select("snapshot_id")
               .distinct().collect()}
     assert loaded == own
@@ -195,3 +196,44 @@ def test_runs_sharing_a_root_read_only_their_own_files(spark, tmp_path):
                 .distinct().collect()}
     assert reported <= own
     assert first.landed_listings().count() > 0
+
+
+def made_up_replies(spark, day: int, snapshots: dict[int, int]):
+    """Accepted replies of one run day: each now_playing snapshot with so many records."""
+    rows = []
+    for snapshot, records in snapshots.items():
+        body = {"page": 1, "total_pages": min(records, 1), "total_results": records,
+                "results": [{"id": i, "title": f"T{i}", "popularity": 1.0, "vote_average": 5.5,
+                             "release_date": "2026-09-01", "genre_ids": [1]} for i in range(records)]}
+        rows.append((snapshot, "d", "now_playing", None, "en-US", snapshot, day, 1, 1, 200, "/x", json.dumps(body)))
+    schema = ("response_id bigint, dataset string, feed string, region string, language string, "
+              "snapshot_id bigint, day int, page bigint, attempt int, status int, request_path string, body string")
+    date = F.make_date(F.lit(2026), F.lit(12), "day")
+    return spark.createDataFrame(rows, schema).select(
+        "*", date.alias("run_date"), date.cast("timestamp").alias("fetched_at")).drop("day")
+
+
+def test_consecutive_days_and_empty_snapshots(spark, tmp_path):
+    """Runs under one root return their own rows; a complete snapshot without records counts."""
+    first = daily.DailyJob(spark, made_up_replies(spark, 1, {1: 3, 2: 0}), str(tmp_path), "day-1")
+    second = daily.DailyJob(spark, made_up_replies(spark, 2, {3: 7}), str(tmp_path), "day-2")
+    rows = _summary(first.run())
+    assert {(s, n) for report, s, n in rows if report == "avg_votes"} == {(1, 3), (2, 0)}
+    assert len([r for r in rows if r[1] == 2]) == len(daily.REPORTS)
+    assert {r["snapshot_id"]: len(r["results"]) for r in first.landed_listings().collect()} == {1: 3, 2: 0}
+    assert {(s, n) for report, s, n in _summary(second.run()) if report == "avg_votes"} == {(3, 7)}
+    assert _summary(first.run()) == rows
+    assert second.store.read("avg_votes").count() == 7
+
+
+def test_merged_history_has_one_row_per_page(spark):
+    merged = jobs.merge_page_history(spark, data_folder("sf0.1"))
+    assert merged.count() == merged.select("snapshot_id", "page").distinct().count()
+
+
+def test_reports_and_quarantine_are_tables(spark):
+    path = data_folder("sf0.001")
+    rows = jobs.avg_votes(spark, path).count()
+    assert spark.table("marquee_curated.avg_votes").count() == rows > 0
+    rejected = jobs.validate_responses(spark, path).where("not accepted").count()
+    assert spark.table("marquee_curated.reply_quarantine").count() == rejected > 0

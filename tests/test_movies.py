@@ -6,7 +6,7 @@ import pytest
 
 from brute import genre_name_changes, title_clusters, title_conflicts
 from compare import norm, spark_rows
-from conftest import data_folder
+from folders import data_folder
 from marquee import jobs
 
 

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from folders import data_folder
 from marquee import jobs
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from compare import assert_same, duck
 from marquee import jobs
 from marquee.plans import sql

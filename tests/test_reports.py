@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_folder
+from folders import data_folder
 from marquee import jobs
 
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import norm
-from conftest import data_folder
+from folders import data_folder
 from marquee import jobs
 from marquee.functions.dates import utc_hour
 from marquee.sources import replies as reply_source
