@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import utc_date
+from marquee.operators.joins import join_null_safe
 from marquee.sources.replies import (RECORD_TYPES, accepted_list_replies, body_field, body_records,
                                      typed_record, with_reasons)
 
@@ -58,7 +59,7 @@ def merged_page_sources(stored: DataFrame, replies: DataFrame) -> DataFrame:
     """One row per page of a merged history: whether a reply or the older history
     gave it, the reply's id, and the number of records it holds."""
     newest = newest_accepted_pages(replies)
-    return stored.join(newest, ["snapshot_id", "page"], "left").select(
+    return join_null_safe(stored, newest, ["snapshot_id", "page"], "left").select(
         "snapshot_id", "page",
         F.when(F.col("response_id").isNotNull(), F.lit("reply")).otherwise(F.lit("history")).alias("source"),
         "response_id",
@@ -88,8 +89,8 @@ def replies_as_pages(replies: DataFrame) -> DataFrame:
 def merged_history_pages(history: DataFrame, replies: DataFrame) -> DataFrame:
     """The merged history in the listing_pages layout, one row per key."""
     new = replies_as_pages(replies)
-    kept = (history.select(*new.columns)
-            .join(new.select("snapshot_id", "page"), ["snapshot_id", "page"], "left_anti")
+    kept = (join_null_safe(history.select(*new.columns), new.select("snapshot_id", "page"),
+                           ["snapshot_id", "page"], "left_anti")
             .dropDuplicates(["snapshot_id", "page"]))
     return kept.unionByName(new)
 
@@ -114,7 +115,8 @@ def upsert_history(spark, history_path: str, replies: DataFrame, staging_path: s
     # the type of dataset and run_date from folder names
     current = spark.read.schema(new.schema).parquet(history_path)
     affected = current.join(touched, list(HISTORY_PARTITIONS), "left_semi")
-    kept = (affected.join(new.select("snapshot_id", "page"), ["snapshot_id", "page"], "left_anti")
+    kept = (join_null_safe(affected, new.select("snapshot_id", "page"), ["snapshot_id", "page"],
+                           "left_anti")
             .dropDuplicates(["snapshot_id", "page"]))
     merged = kept.select(*new.columns).unionByName(new)
     merged.write.mode("errorifexists").partitionBy(*HISTORY_PARTITIONS).parquet(staging_path)

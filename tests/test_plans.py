@@ -3,27 +3,30 @@ no Python in the report paths."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from folders import data_folder
 from marquee import jobs
+from marquee.plans import reports
+from marquee.sources import tables
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def read_schemas(text: str) -> list[str]:
-    return re.findall(r"ReadSchema: (struct<.*?)(?:, |$|\n)", text)
+def report_plan(spark, name: str) -> str:
+    """The plan that computes a report, before its result is written."""
+    folder = data_folder("sf0.001")
+    cut = reports.now_playing_cut(tables.listing_pages(spark, folder))
+    return plan(reports.curated_reports(cut, tables.genre_lists(spark, folder))[name])
 
 
 @pytest.mark.parametrize("name", ["avg_votes", "avg_votes_ordered", "avg_votes_by_genres",
                                   "movie_count_by_release_month", "movie_count_by_genre"])
 def test_report_plans(spark, name):
-    text = plan(getattr(jobs, name)(spark, data_folder("sf0.001")))
+    text = report_plan(spark, name)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "WindowGroupLimit" in text
@@ -32,7 +35,7 @@ def test_report_plans(spark, name):
 
 
 def test_lookup_is_broadcast(spark):
-    text = plan(jobs.avg_votes_by_genres(spark, data_folder("sf0.001")))
+    text = report_plan(spark, "avg_votes_by_genres")
     assert "BroadcastHashJoin" in text
 
 
