@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = 1 << 62
-CACHED_WORDS = 150_000
+FAN_OUT = 32  # children of a tree node
+CACHED_WORDS = 400_000
 
 
 def byte_symbols() -> list[str]:
@@ -42,55 +43,50 @@ def merge_word(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]
 
     ``merges`` maps a pair of ids to (rank, merged id).  Leaf i of the tree holds
     rank and place of the pair that starts at symbol i; every inner node holds
-    the least of its children.
+    the least of its ``FAN_OUT`` children.  Most words fit into one node.
     """
     n = len(symbols)
     if n < 2:
         return symbols
     ids = list(symbols)
-    size = 1 << (n - 2).bit_length()
-    shift = size.bit_length()
-    tree = [NO_MERGE] * (2 * size)
+    shift = n.bit_length()
+    leaves = []
     for i in range(n - 1):
         merge = merges.get((ids[i], ids[i + 1]))
-        if merge:
-            tree[size + i] = merge[0] << shift | i
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
+        leaves.append(merge[0] << shift | i if merge else NO_MERGE)
+    levels = [leaves]
+    while len(levels[-1]) > FAN_OUT:
+        below = levels[-1]
+        levels.append([min(below[i:i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)])
+    top = levels[-1]
     after = list(range(1, n + 1))
     before = list(range(-1, n - 1))
     place = (1 << shift) - 1
 
-    def update(i: int, value: int) -> None:
-        node = size + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            if other < value:
-                value = other
-            if tree[node] == value:
-                return
-            tree[node] = value
-
-    while (root := tree[1]) < NO_MERGE:
+    while (root := min(top)) < NO_MERGE:
         i = root & place
         gone = after[i]
-        ids[i] = merges[ids[i], ids[gone]][1]
+        merged = ids[i] = merges[ids[i], ids[gone]][1]
         ids[gone] = -1
         after[i] = following = after[gone]
+        changed = [i]
         if gone < n - 1:
-            update(gone, NO_MERGE)
+            leaves[gone] = NO_MERGE
+            changed.append(gone)
+        leaves[i] = NO_MERGE
         if following < n:
             before[following] = i
-            merge = merges.get((ids[i], ids[following]))
-            update(i, merge[0] << shift | i if merge else NO_MERGE)
-        else:
-            update(i, NO_MERGE)
+            if merge := merges.get((merged, ids[following])):
+                leaves[i] = merge[0] << shift | i
         if (previous := before[i]) >= 0:
-            merge = merges.get((ids[previous], ids[i]))
-            update(previous, merge[0] << shift | previous if merge else NO_MERGE)
+            merge = merges.get((ids[previous], merged))
+            leaves[previous] = merge[0] << shift | previous if merge else NO_MERGE
+            changed.append(previous)
+        if len(levels) > 1:
+            for node in changed:
+                for below, level in zip(levels, levels[1:]):
+                    node //= FAN_OUT
+                    level[node] = min(below[node * FAN_OUT:(node + 1) * FAN_OUT])
     return [t for t in ids if t >= 0]
 
 
