@@ -4,27 +4,78 @@ Each word is encoded by repeatedly merging its lowest-ranked adjacent pair, the
 leftmost of equals.  The pairs stand in a segment tree whose root names the next
 merge, so a merge costs a few logarithmic updates and even a word of a million
 characters is encoded in n log n steps.
+
+Texts are encoded many at a time: their distinct words are found first, and the
+trees of all short words are merged in step, as columns of one matrix.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How byte-level vocabularies split a text into words before merging.
-WORD_PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = 1 << 62
 FAN_OUT = 32  # children of a tree node
-CACHED_WORDS = 400_000
+CHARS_AT_ONCE = 4 << 20  # text encoded together, unless one text has more
+WORDS_AT_ONCE = 1 << 15  # short words merged together
+
+LETTER, NUMBER, SPACE, OTHER = range(4)
+# Endings that make a word of their own together with the apostrophe before them.
+SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[ord(run[0][0]):ord(run[0][-1]) + 1] = kind
+    kinds[0xD800:0xE000] = OTHER
+    return kinds
+
+
+def word_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where the words begin that byte-level vocabularies split texts into.
+
+    ``points`` holds the code points of some texts in a row, ``first`` marks where
+    each text begins.  A word is a run of letters, of numbers or of other signs,
+    with one space before it; further white space stands by itself.
+    """
+    if not len(points):
+        return first
+    kind = character_kinds()[points]
+    last = np.append(first[1:], True)
+    start = first.copy()
+    start[1:] |= kind[1:] != kind[:-1]
+    before_word = (kind == SPACE) & ~last
+    before_word[:-1] &= kind[1:] != SPACE
+    start |= before_word
+    start[1:][(before_word & (points == ord(" ")))[:-1]] = False
+
+    quote = np.flatnonzero((points == ord("'")) & start & ~last)
+    ahead = np.append(points, [0, 0])
+    one, two = ahead[quote + 1], ahead[quote + 2]
+    short = np.isin(one, [ord(c) for c in SHORT_ENDINGS])
+    long = np.zeros_like(short)
+    for a, b in LONG_ENDINGS:
+        long |= (one == ord(a)) & (two == ord(b)) & ~last[quote + 1]
+    start[quote[short | long] + 1] = False
+    ends = np.concatenate([quote[short] + 2, quote[long] + 3])
+    start[ends[ends < len(start)]] = True
+    return start
 
 
 def byte_symbols() -> list[str]:
@@ -99,58 +150,159 @@ class BytePairTokenizer:
         vocabulary = content["model"]["vocab"]
         symbols = byte_symbols()
         byte_of = {c: b for b, c in enumerate(symbols)}
-        self.byte_ids = [vocabulary[c] for c in symbols]
+        self.byte_ids = np.array([vocabulary[c] for c in symbols])
         pairs = (m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"])
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b])
                        for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-        self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocabulary.items()
-                         if t not in self.special}
-        self.bytes_of.update({i: t.encode() for t, i in self.special.items()})
+        self.no_id = max([*vocabulary.values(), *self.special.values()]) + 1
+        tokens = [b""] * self.no_id
+        for token, i in vocabulary.items():
+            if token not in self.special:
+                tokens[i] = bytes(byte_of[c] for c in token)
+        for token, i in self.special.items():
+            tokens[i] = token.encode()
+        self.bytes_of = pa.array(tokens, pa.large_binary())
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = longest_first and regex.compile(
-            "(" + "|".join(map(regex.escape, longest_first)) + ")")
-        self.words = _WordCache(self)
-
-    def encode_word(self, word: str) -> bytes:
-        ids = merge_word([self.byte_ids[b] for b in word.encode("utf-8", "surrogatepass")],
-                         self.merges)
-        return np.array(ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text, as little-endian unsigned 32-bit integers.
+            "|".join(map(regex.escape, longest_first)))
+
+        keys = np.array([a * (self.no_id + 1) + b for a, b in self.merges], np.int64)
+        order = np.argsort(keys)
+        self.pair_keys = np.append(keys[order], NO_MERGE)
+        found = np.array(list(self.merges.values()), np.int64).reshape(-1, 2)
+        self.pair_ranks = np.append(found[order, 0], 0)
+        self.merged_at_rank = np.zeros(int(found[:, 0].max(initial=0)) + 1, np.int64)
+        self.merged_at_rank[found[:, 0]] = found[:, 1]
+
+    def _leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Tree leaves, rank and place, of pairs of neighbouring ids."""
+        keys = left * (self.no_id + 1) + right
+        at = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at] * 2 * FAN_OUT + place,
+                        NO_MERGE)
+
+    def merge_short_words(self, symbols: np.ndarray) -> np.ndarray:
+        """``merge_word`` for many words of at most ``FAN_OUT`` symbols at once.
+
+        Each column is a word, filled up with ``no_id``; so are the places that
+        merges leave empty.  A word's pairs fit into one tree node.
+        """
+        size, words = symbols.shape
+        edge = np.full((1, words), self.no_id)
+        ids = np.concatenate([edge, symbols, edge])
+        rows = np.arange(size + 2)[:, None]
+        after = np.repeat(rows + 1, words, axis=1)
+        before = np.repeat(rows - 1, words, axis=1)
+        leaves = np.full(ids.shape, NO_MERGE)
+        leaves[:-1] = self._leaves(ids[:-1], ids[1:], rows[:-1])
+        while True:
+            root = leaves.min(axis=0)
+            word = np.flatnonzero(root < NO_MERGE)
+            if not len(word):
+                return ids[1:-1]
+            rank, i = np.divmod(root[word], 2 * FAN_OUT)
+            gone = after[i, word]
+            following, previous = after[gone, word], before[i, word]
+            merged = self.merged_at_rank[rank]
+            ids[i, word] = merged
+            ids[gone, word] = self.no_id
+            after[i, word] = following
+            before[following, word] = i
+            leaves[gone, word] = NO_MERGE
+            leaves[i, word] = self._leaves(merged, ids[following, word], i)
+            leaves[previous, word] = self._leaves(ids[previous, word], merged, previous)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each word, given as UTF-8."""
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset:][:len(words) + 1]
+        raw = np.frombuffer(words.buffers()[2], np.uint8)
+        sizes = np.diff(bounds)
+        order = np.argsort(sizes, kind="stable")
+        n_short = int(np.searchsorted(sizes[order], FAN_OUT, "right"))
+        ids, counts = [], []
+        for block in np.split(order[:n_short], range(WORDS_AT_ONCE, n_short, WORDS_AT_ONCE)):
+            place = np.arange(sizes[block].max(initial=1))[:, None]
+            inside = place < sizes[block]
+            symbols = np.full(inside.shape, self.no_id)
+            symbols[inside] = self.byte_ids[raw[(bounds[block] + place)[inside]]]
+            merged = self.merge_short_words(symbols).T
+            ids.append(merged[merged != self.no_id])
+            counts.append((merged != self.no_id).sum(axis=1))
+        for i in order[n_short:].tolist():
+            long = merge_word(self.byte_ids[raw[bounds[i]:bounds[i + 1]]].tolist(), self.merges)
+            ids.append(np.array(long))
+            counts.append([len(long)])
+        ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+        return lists.take(pa.array(np.argsort(order)))
+
+    def _encode_together(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = "".join(texts)
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        begins = np.array([0, *accumulate(map(len, texts))])
+        first = np.zeros(len(points) + 1, bool)
+        first[begins] = True
+        special = []  # start, end and id of every special token
+        if self.special_pattern and any(token in joined for token in self.special):
+            special = [(begin + m.start(), begin + m.end(), self.special[m[0]])
+                       for begin, text in zip(begins.tolist(), texts)
+                       for m in self.special_pattern.finditer(text)]
+            for start, end, _ in special:
+                first[[start, end]] = True
+        start = word_starts(points, first[:-1])
+        for a, b, _ in special:
+            start[a + 1:b] = False
+        word_at = np.flatnonzero(start)
+        width = 1 + (points >= 0x80).astype(np.int8) + (points >= 0x800) + (points >= 0x10000)
+        byte_at = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])
+        bounds = byte_at[np.append(word_at, len(points))].astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(word_at), [
+            None, pa.py_buffer(bounds), pa.py_buffer(joined.encode())]).dictionary_encode()
+        lists = self._encode_words(words.dictionary)
+        index = words.indices.to_numpy()
+        if special:
+            # a special token is one more entry behind the ordinary words
+            numbers = sorted(self.special.values())
+            extra = pa.array([[i] for i in numbers], lists.type)
+            index = index.copy()
+            index[np.searchsorted(word_at, [a for a, _, _ in special])] = [
+                len(lists) + numbers.index(i) for _, _, i in special]
+            lists = pa.concat_arrays([lists, extra])
+        ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()[index], dtype=np.int64))
+        return (np.diff(ends[np.searchsorted(word_at, begins)]),
+                lists.take(pa.array(index)).flatten().to_numpy())
+
+    def encode_all(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each text, and the token ids of all texts in a row.
 
         Strings of special tokens become those tokens; none are added.
         """
-        if not self.special_pattern:
-            return self._encode_plain(text)
-        parts = self.special_pattern.split(text)
-        return b"".join(self.special[p].to_bytes(4, "little") if i % 2 else self._encode_plain(p)
-                        for i, p in enumerate(parts))
-
-    def _encode_plain(self, text: str) -> bytes:
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        return b"".join(map(self.words.__getitem__, WORD_PATTERN.findall(text)))
-
-    def decode(self, ids: bytes) -> str:
-        """Text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
-        tokens = np.frombuffer(ids, "<u4").tolist()
-        return b"".join(map(self.bytes_of.__getitem__, tokens)).decode("utf-8", "replace")
-
-
-class _WordCache(dict):
-    """Packed ids of words met before; most words of a corpus are repeats."""
-
-    def __init__(self, tokenizer: BytePairTokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode_word(word)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        together, chars = [], 0
+
+        def flush() -> None:
+            if together:
+                for found, part in zip((counts, ids), self._encode_together(together)):
+                    found.append(part)
+
+        for text in texts:
+            together.append(text)
+            chars += len(text)
+            if chars >= CHARS_AT_ONCE:
+                flush()
+                together, chars = [], 0
+        flush()
+        return np.concatenate(counts), np.concatenate(ids)
+
+    def decode_all(self, lists: pa.Array) -> list[str]:
+        """Text of each list of token ids; bytes that are no UTF-8 become U+FFFD."""
+        found = self.bytes_of.take(lists.flatten())
+        bounds = np.frombuffer(found.buffers()[1], np.int64)[:len(found) + 1]
+        raw = memoryview(found.buffers()[2] or b"")
+        ends = np.append(0, np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(), dtype=np.int64))
+        at = bounds[ends].tolist() if len(found) else [0] * len(ends)
+        return [str(raw[a:b], "utf-8", "replace") for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -183,10 +335,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(name)
-        packed = [tokenizer.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends),
-                                        pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        counts, ids = tokenizer.encode_all(t.as_py() or "" for t in texts)
+        ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
     encoded = docs.select(F.col(id_col), encode(F.col(text_col)).alias("ids"))
     return encoded.select(id_col, "ids", F.size("ids").cast("bigint").alias("n_tokens"))
@@ -198,8 +349,7 @@ def decode_ids(df: DataFrame, tokenizer_path: str, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(name)
-        return pa.array([tokenizer.decode(ids) for ids in _packed(lists)], pa.string())
+        return pa.array(_tokenizer(name).decode_all(lists), pa.string())
 
     return decode(ids)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,13 +26,28 @@ def both():
         return BytePairTokenizer(file.read()), Tokenizer.from_file(PATH)
 
 
-@settings(max_examples=300, deadline=None)
-@given(text=st.text() | st.text(alphabet="aeinrst '\n é<|>9") | st.just("x<|endoftext|>y"))
-def test_same_ids_as_the_library(both, text):
+TEXTS = (st.text() | st.text(alphabet="adelmrstv '\n\t\x85\u2028é<|>9") | st.text(alphabet="aenrst", min_size=30)
+         | st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", " ", "\n", "'s", "x"]))
+         .map("".join))
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(TEXTS, max_size=6))
+def test_same_ids_as_the_library(both, texts):
+    own, library = both
+    counts, ids = own.encode_all(texts)
+    lists = [part.tolist() for part in np.split(ids, np.cumsum(counts))][:-1]
+    assert lists == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert own.decode_all(pa.array(lists, pa.list_(pa.int32()))) == texts
+
+
+def test_every_character_is_split_as_the_library_does(both):
     own, library = both
-    ids = own.encode(text)
-    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
-    assert own.decode(ids) == text
+    texts = [f"a{chr(c)}1 {chr(c)}" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    counts, ids = own.encode_all(texts)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
 
 
 def test_merges_the_leftmost_of_equal_pairs():
