@@ -254,9 +254,12 @@ class BytePairTokenizer:
         for a, b, _ in special:
             start[a + 1:b] = False
         word_at = np.flatnonzero(start)
-        width = 1 + (points >= 0x80).astype(np.int8) + (points >= 0x800) + (points >= 0x10000)
-        byte_at = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])
-        bounds = byte_at[np.append(word_at, len(points))].astype(np.int32)
+        size = np.ones(len(points), np.uint8)  # bytes of each character
+        for longer in (0x80, 0x800, 0x10000):
+            size += points >= longer
+        ends = np.cumsum(size, dtype=np.int32)
+        bounds = np.append(ends[word_at] - size[word_at], ends[-1:] if len(ends) else 0).astype(np.int32)
+        del points, first, start, size, ends  # the larger part of the memory in use
         words = pa.Array.from_buffers(pa.binary(), len(word_at), [
             None, pa.py_buffer(bounds), pa.py_buffer(joined.encode())]).dictionary_encode()
         lists = self._encode_words(words.dictionary)
