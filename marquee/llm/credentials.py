@@ -15,9 +15,11 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.staging import staged
+
 ASSIGN, ACCESS, HEX, LEARNED = "assign", "access", "hex", "format"
 KINDS = (ASSIGN, ACCESS, HEX, LEARNED)  # the order of spans with the same start
 ORDINARY = "ordinary"  # label of tokens that no pattern matched
@@ -36,6 +38,7 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 HEX_MARKS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
 EXAMPLES_PER_KIND = 2000
+HASH_RANGE = 1 << 40
 LEAST_EXAMPLES = 20
 MERGE_CONFIDENCE = 0.05
 MISSED_EXAMPLES = 0.02  # share of a format's examples that its threshold leaves out
@@ -205,7 +208,7 @@ def _free_tokens(text: str, spans: list[tuple[str, int, int, int]]):
     for match in TOKEN.finditer(text):
         while i < len(taken) and taken[i][1] <= match.start():
             i += 1
-        if not any(start < match.end() and end > match.start() for start, end in taken[i:i + 8]):
+        if i == len(taken) or taken[i][0] >= match.end():
             yield match
 
 
@@ -213,8 +216,9 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
                     per_kind: int = EXAMPLES_PER_KIND) -> dict[str, list[str]]:
     """Distinct values by the kind of pattern that found them, and ordinary tokens.
 
-    At most ``per_kind`` of each kind, chosen by a hash, whatever the corpus's
-    size; each text offers its first ordinary token of at least 16 characters.
+    About ``per_kind`` of each kind at most, chosen by a hash, whatever the
+    corpus's size; each text offers its first ordinary token of at least 16
+    characters.
     """
 
     @F.arrow_udf("array<struct<kind:string,value:string>>")
@@ -228,9 +232,10 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
                          + ([{"kind": ORDINARY, "value": token[0][:256]}] if token else []))
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    rows = (docs.select(F.inline(values(F.col(text_col)))).distinct()
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_kind)
+    found = staged(docs.select(F.inline(values(F.col(text_col)))).distinct(), "credential-examples")
+    share = found.groupBy("kind").agg((per_kind / F.count("*")).alias("share"))  # a row per kind
+    place = F.pmod(F.xxhash64("value"), F.lit(HASH_RANGE)) / HASH_RANGE
+    rows = (found.join(F.broadcast(share), "kind").where(place < F.col("share"))
             .select("kind", "value").collect())
     examples: dict[str, list[str]] = {}
     for kind, value in rows:
