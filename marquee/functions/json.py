@@ -1,27 +1,12 @@
-"""JSON checks on raw reply bodies, all evaluated inside the JVM.
-
-A reply body is usable only when it is exactly one complete JSON object.
-Spark's JSON readers stop after the first value and ignore what follows, so
-"one object" is checked in two parts:
-
-1. ``try_parse_json`` must accept the first value and that value must be an
-   object;
-2. nothing but white space may follow it.  String literals are removed with a
-   possessive (non-backtracking) pattern, leaving the brackets of the
-   structure; the bracket depth may reach zero only at the very last bracket,
-   and the last non-blank character must be that closing brace.
-"""
+"""JSON checks on raw reply bodies, all evaluated inside the JVM."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON string literal, written with possessive quantifiers so long strings
-# (overviews of thousands of words) are scanned without regex backtracking.
-JSON_STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-NON_BRACKET_PATTERN = r"[^\[\]{}]"
-
+# Session setting under which an object that repeats a key is parsed, with the last value kept.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _col(c) -> Column:
@@ -34,62 +19,22 @@ def is_blank(body) -> Column:
     return b.isNull() | ~b.rlike(r"\S")
 
 
-def bracket_skeleton(body) -> Column:
-    """The body's brackets outside string literals, in order."""
-    stripped = F.regexp_replace(_col(body), JSON_STRING_PATTERN, "")
-    return F.regexp_replace(stripped, NON_BRACKET_PATTERN, "")
-
-
-def _one_top_level_value(skeleton: Column) -> Column:
-    """The bracket depth stays above zero until the final bracket."""
-    start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("d"), F.lit(True).alias("ok"))
-
-    def step(acc, c):
-        depth = acc["d"] + F.when(c.isin("{", "["), F.lit(1)).otherwise(F.lit(-1))
-        ok = acc["ok"] & ((acc["i"] == 0) | (acc["d"] > 0))
-        return F.struct((acc["i"] + 1).alias("i"), depth.alias("d"), ok.alias("ok"))
-
-    return F.aggregate(F.split(skeleton, ""), start, step,
-                       lambda acc: acc["ok"] & (acc["d"] == 0))
+def whole_object(body) -> Column:
+    """The body as a VARIANT, NULL unless it is exactly one complete JSON object.
 
-
-def parsed(body) -> Column:
-    """The first JSON value of the body as a VARIANT, NULL when it is invalid."""
-    return F.try_parse_json(_col(body))
-
-
-# Top-level fields of an API reply, read by the strict JSON reader when the
-# VARIANT parser refuses a body (it rejects objects that repeat a key).
-_REPLY_FIELDS = ("page variant, total_pages variant, total_results variant, dates variant, "
-                 "results variant, genres variant, _corrupt string")
-_STRICT_READER = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def parsed_reply(body) -> Column:
-    """The reply body as a VARIANT object, NULL when its first value is not valid.
-
-    Bodies are parsed with ``try_parse_json``; only when that fails (a repeated
-    key) is the strict JSON reader tried, keeping the reply's top-level fields;
-    a body it also finds malformed stays NULL.
+    Spark's parsers stop after the first JSON value and ignore what follows.
+    The body is therefore parsed as the first of two list items, the second
+    being its own hash: text behind the object moves or hides the hash.
     """
     b = _col(body)
-    v = F.try_parse_json(b)
-    fallback = F.from_json(b, _REPLY_FIELDS, _STRICT_READER)
-    clean = fallback.isNotNull() & fallback["_corrupt"].isNull()
-    rebuilt = F.to_variant_object(fallback.dropFields("_corrupt"))
-    return F.when(v.isNotNull(), v).when(clean, rebuilt)
+    mark = F.xxhash64(b)
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), mark.cast("string"), F.lit("]")))
 
+    def first(v: Column) -> Column:
+        whole = b.rlike(r"^\s*\{") & (F.try_variant_get(v, "$[1]", "bigint") == mark)
+        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
 
-def single_object(body, variant: Column | None = None) -> Column:
-    """True when the body is exactly one complete JSON object (never NULL)."""
-    b = _col(body)
-    v = parsed(b) if variant is None else variant
-    starts_object = b.rlike(r"^\s*\{")
-    ends_object = b.rlike(r"\}\s*$")
-    check = (v.isNotNull() & starts_object & ends_object
-             & _one_top_level_value(bracket_skeleton(b)))
-    return F.coalesce(check, F.lit(False))
+    return F.transform(F.array(pair), first)[0]  # parses the body once
 
 
 def has_array(variant: Column, field: str) -> Column:

@@ -48,7 +48,7 @@ def approx_popularity_quantiles(pages: DataFrame, accuracy: int = 10000) -> Data
 def popularity_percentiles(pages: DataFrame, partitions: int) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of popularity per feed."""
     records = flatten_records(pages, ("popularity",), keep=("feed",))
-    feeds = records.select("feed").distinct()
+    feeds = pages.where(F.size("results.popularity") > 0).select("feed").distinct()
     ranks = nearest_rank(records, ["feed"], "popularity", PERCENTILES, partitions)
     return (feeds.join(ranks, "feed", "left")
             .select("feed", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),

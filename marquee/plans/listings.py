@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import release_month, strict_date
 from marquee.functions.rounding import mean_half_away
+from marquee.operators.joins import join_null_safe
 from marquee.operators.lookup import label_inner, label_left
 from marquee.operators.nested import RECORD_FIELDS, flatten_lookup, flatten_records, flatten_tags
 from marquee.operators.ranking import DEFAULT_CUT, popularity_cut, top_k_per_group, vote_order
@@ -192,21 +193,19 @@ def region_language_mix(pages: DataFrame) -> DataFrame:
 def snapshot_summary(pages: DataFrame) -> DataFrame:
     """Pages, records, distinct movies, mean vote and top popularity per snapshot.
 
-    ``explode_outer`` keeps one row for a page without records, so page rows
-    and records are counted in the same single aggregation.
+    What describes the snapshot comes from its page rows, so that no text
+    travels with the records.
     """
-    zipped = F.arrays_zip(*[F.col(f"results.{f}").alias(f)
-                            for f in ("id", "vote_average", "popularity")])
-    rows = pages.select("snapshot_id", "dataset", "run_date", "feed", "region",
-                        F.posexplode_outer(zipped).alias("pos", "r"))
-    return (rows.groupBy("snapshot_id")
-            .agg(F.max("dataset").alias("dataset"), F.max("run_date").alias("run_date"),
-                 F.max("feed").alias("feed"), F.max("region").alias("region"),
-                 F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("page_rows"),
-                 F.count("pos").alias("records"),
-                 F.count_distinct("r.id").alias("movies"),
-                 F.avg("r.vote_average").alias("mean_vote"),
-                 F.max("r.popularity").alias("max_popularity")))
+    described = (pages.groupBy("snapshot_id")
+                 .agg(*[F.max(c).alias(c) for c in ("dataset", "run_date", "feed", "region")],
+                      F.count("*").alias("page_rows")))
+    records = flatten_records(pages, ("id", "vote_average", "popularity"), keep=("snapshot_id",))
+    measured = (records.groupBy("snapshot_id")
+                .agg(F.count("*").alias("records"), F.count_distinct("id").alias("movies"),
+                     F.avg("vote_average").alias("mean_vote"),
+                     F.max("popularity").alias("max_popularity")))
+    return (join_null_safe(described, measured, ["snapshot_id"], "left")
+            .fillna(0, ["records", "movies"]))
 
 
 def field_null_profile(pages: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ A few blockbuster ids appear in most snapshots, so any per-movie step must
 tolerate one id holding a large share of all rows:
 
 - ``movie_current`` and ``release_to_listing_lag`` are plain aggregations
-  (``max_by``/``min``/``max``/counts) whose partial step runs map-side;
+  (``max_by``/``min``/``max``/counts) whose partial step runs map-side; the
+  snapshots of a movie are counted apart, so that its texts are not shuffled
+  once per snapshot;
 - ``movie_title_history`` needs the appearances of an id in load order.  It
-  splits every id's timeline into one bucket per load day, finds title
-  changes inside each (id, day) bucket, then stitches the buckets with a
-  window over days; no task ever sorts all appearances of one id.
+  splits every id's timeline into one bucket per load hour, finds title
+  changes inside each (id, hour) bucket, then stitches the buckets with a
+  window over hours; no task ever sorts all appearances of one id.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import strict_date, utc_date
+from marquee.functions.dates import strict_date, utc_hour
 from marquee.functions.text import normalised
 from marquee.operators.graph import connected_components
+from marquee.operators.joins import join_null_safe
 from marquee.operators.nested import flatten_records
 
 NOW_PLAYING = "now_playing"
@@ -42,19 +45,20 @@ def movie_current(pages: DataFrame) -> DataFrame:
     """One row per movie id with the values of its latest appearance."""
     apps = appearances(pages, CURRENT_FIELDS)
     latest = F.max_by(F.struct(*CURRENT_FIELDS), latest_order())
-    return (apps.groupBy("id")
-            .agg(latest.alias("v"), F.min("run_date").alias("first_seen"),
-                 F.max("run_date").alias("last_seen"),
-                 F.count_distinct("snapshot_id").alias("snapshots"))
+    current = apps.groupBy("id").agg(latest.alias("v"), F.min("run_date").alias("first_seen"),
+                                     F.max("run_date").alias("last_seen"))
+    listed = flatten_records(pages, ("id",), keep=("snapshot_id",)).select("id", "snapshot_id").distinct()
+    snapshots = listed.groupBy("id").agg(F.count("snapshot_id").alias("snapshots"))
+    return (join_null_safe(current, snapshots, ["id"])
             .select("id", *[F.col(f"v.{f}").alias(f) for f in CURRENT_FIELDS],
                     "first_seen", "last_seen", "snapshots"))
 
 
 def movie_title_history(pages: DataFrame) -> DataFrame:
     """One row per run of an unchanged title of every movie, in load order."""
-    apps = appearances(pages, ("title",)).withColumn("day", utc_date("loaded_at"))
+    apps = appearances(pages, ("title",)).withColumn("hour", utc_hour("loaded_at"))
     order = ["loaded_at", "snapshot_id", "page", "pos"]
-    in_bucket = Window.partitionBy("id", "day").orderBy(*order)
+    in_bucket = Window.partitionBy("id", "hour").orderBy(*order)
     marked = (apps.withColumn("prev_title", F.lag("title").over(in_bucket))
               .withColumn("row", F.row_number().over(in_bucket))
               .withColumn("local_change",
@@ -62,20 +66,20 @@ def movie_title_history(pages: DataFrame) -> DataFrame:
                           .cast("int"))
               .withColumn("local_versions", F.sum("local_change").over(
                   in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    buckets = (marked.groupBy("id", "day")
+    buckets = (marked.groupBy("id", "hour")
                .agg(F.min_by("title", F.struct(*order)).alias("first_title"),
                     F.max_by("title", F.struct(*order)).alias("last_title"),
                     F.sum("local_change").alias("changes")))
-    by_day = Window.partitionBy("id").orderBy("day")
+    by_hour = Window.partitionBy("id").orderBy("hour")
     stitched = (buckets
-                .withColumn("prev_last", F.lag("last_title").over(by_day))
-                .withColumn("is_first", F.row_number().over(by_day) == 1)
+                .withColumn("prev_last", F.lag("last_title").over(by_hour))
+                .withColumn("is_first", F.row_number().over(by_hour) == 1)
                 .withColumn("opens", (F.col("is_first")
                                       | ~F.col("first_title").eqNullSafe(F.col("prev_last"))).cast("int"))
                 .withColumn("versions_before", F.coalesce(F.sum(F.col("opens") + F.col("changes")).over(
-                    by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                .select("id", "day", "opens", "versions_before"))
-    numbered = (marked.join(stitched, ["id", "day"])
+                    by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .select("id", "hour", "opens", "versions_before"))
+    numbered = (marked.join(stitched, ["id", "hour"])
                 .withColumn("version", F.col("versions_before") + F.col("opens")
                             + F.col("local_versions")))
     versions = (numbered.groupBy("id", "version")

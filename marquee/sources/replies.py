@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.json import has_array, is_blank, parsed, parsed_reply, single_object
+from marquee.functions.json import REPEATED_KEYS, has_array, is_blank, whole_object
 
 GENRES_FEED = "genres"
 
@@ -38,21 +38,18 @@ BODY_FIELDS = (
 )
 
 
-def expected_array(feed) -> Column:
-    """Name of the array a good body of this feed holds."""
-    f = F.col(feed) if isinstance(feed, str) else feed
-    return F.when(f == GENRES_FEED, F.lit(GENRES_FEED)).otherwise(F.lit("results"))
-
-
 def with_reasons(replies: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body), ``reason`` and ``accepted`` to replies."""
-    v = parsed_reply("body")
-    staged = replies.withColumn("_v", v)
+    """Add ``_v`` (the parsed body), ``reason`` and ``accepted`` to replies.
+
+    Lets the session parse bodies that repeat a key.
+    """
+    replies.sparkSession.conf.set(REPEATED_KEYS, "true")
+    staged = replies.withColumn("_v", whole_object("body"))
     has_expected = F.when(F.col("feed") == GENRES_FEED, has_array(F.col("_v"), "genres")) \
         .otherwise(has_array(F.col("_v"), "results"))
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when(is_blank("body"), F.lit("no_body"))
-              .when(~single_object("body", F.col("_v")), F.lit("bad_json"))
+              .when(F.col("_v").isNull(), F.lit("bad_json"))
               .when(~has_expected, F.lit("no_array")))
     return staged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
@@ -135,9 +132,7 @@ def redact_request_paths(replies: DataFrame) -> DataFrame:
 
 
 def infer_body_schema(replies: DataFrame) -> DataFrame:
-    """The merged schema of every body that parses, per feed and over all feeds
+    """The merged schema of all accepted bodies, per feed and over all feeds
     (the row with a NULL feed), as the loader would infer it before loading."""
-    v = parsed("body")
-    return (replies.select("feed", v.alias("v")).where(F.col("v").isNotNull())
-            .rollup("feed")
-            .agg(F.count(F.lit(1)).alias("bodies"), F.schema_of_variant_agg("v").alias("schema")))
+    return (accepted(replies).rollup("feed")
+            .agg(F.count(F.lit(1)).alias("bodies"), F.schema_of_variant_agg("_v").alias("schema")))

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import month_label, strict_date, utc_date, utc_hour
-from marquee.functions.json import single_object
+from marquee.functions.json import REPEATED_KEYS, whole_object
 from marquee.functions.rounding import mean_half_away
 from marquee.functions.text import normalise_text, normalised
 from marquee.sources.landing import table_name
-from marquee.sources.replies import redact_path
+from marquee.sources.replies import infer_body_schema, redact_path
 
 
 def test_strict_dates(spark):
@@ -50,7 +50,7 @@ def test_mean_rounds_exact_decimals_half_away_from_zero(spark):
     assert got == {"a": 8.08, "b": 8.08, "c": None, "d": 1.01, "e": -1.01, "f": 5.71, "g": 2.68}
 
 
-def test_single_object(spark):
+def test_whole_object(spark):
     # made-up reply bodies for the test, including deliberately corrupted ones
     bodies = {
         '{"results":[1,2]}': True,
@@ -62,18 +62,38 @@ def test_single_object(spark):
         '[{"results":[]}]': False,
         '{"results":[]': False,
         '{"a":1}] [ {}': False,
+        '{"a":1}, {"b":2}': False,
+        '{"a":1}, 2] [': False,
+        '{"a":1, "a":{"b":1, "b":2}}': True,
         '"text"': False,
         '': False,
         '   ': False,
         '{"t":"' + "word " * 20000 + '"}': True,
     }
+    spark.conf.set(REPEATED_KEYS, "true")
     df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
-    got = {r["body"]: r["ok"] for r in df.select("body", single_object("body").alias("ok")).collect()}
+    parsed = df.select("body", whole_object("body").isNotNull().alias("ok"))
+    got = {r["body"]: r["ok"] for r in parsed.collect()}
     for body, expected in bodies.items():
         assert got[body] is expected, body[:40]
     assert got[None] is False
 
 
+def test_body_schema_of_accepted_replies(spark):
+    # made-up replies for the test: an error, a repeated key and trailing text
+    replies = spark.createDataFrame(
+        [("popular", 200, '{"results":[{"id":1}]}'),
+         ("popular", 200, '{"page":1,"page":2,"results":[{"id":2,"title":"x"}]}'),
+         ("popular", 500, '{"status_message":"down"}'),
+         ("popular", 200, '{"results":[],"extra":1} end'),
+         ("genres", 200, '{"genres":[]}')], "feed string, status int, body string")
+    got = {r["feed"]: (r["bodies"], r["schema"]) for r in infer_body_schema(replies).collect()}
+    assert got["popular"] == (
+        2, "OBJECT<page: BIGINT, results: ARRAY<OBJECT<id: BIGINT, title: STRING>>>")
+    assert got["genres"] == (1, "OBJECT<genres: ARRAY<VOID>>")
+    assert got[None][0] == 3
+
+
 def test_redact_paths(spark):
     # made-up credentials for the test
     cases = {
