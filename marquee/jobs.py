@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.lookup import current_lookup
 from marquee.plans import (audits, daily, estimates, listings, lookups, model, movies, refresh,
-                           reports, series, sink)
+                           reports, runs, series, sink)
 from marquee.plans import replies as reply_reports
 from marquee.plans.sink import TableStore
 from marquee.session import fresh_folder, work_root
@@ -376,6 +376,21 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return job.run()
 
 
+def daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The five reports as they stand after each of a dataset's consecutive runs,
+    written to the table ``run_reports``."""
+    reports_df = runs.reports_after_runs(tables.run_replies(spark, folder),
+                                         fresh_folder(spark, "daily_runs"))
+    store = _curated_store(spark)
+    store.publish("run_reports", reports_df)
+    return store.read("run_reports")
+
+
+def schema_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Record fields that appear, vanish or change type from one run to the next."""
+    return runs.schema_changes_per_run(tables.run_replies(spark, folder))
+
+
 def rerun_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job stopped inside every stage in turn (after the stage wrote its
     data, before it was recorded), and between two reports, and restarted each

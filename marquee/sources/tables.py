@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LISTING_PAGES = "listing_pages"
 PAGE_RESPONSES = "page_responses"
+RUN_REPLIES = "run_replies"
 GENRE_LISTS = "genre_lists"
 LANDING_FILES = "landing_files"
 
@@ -33,6 +34,11 @@ def page_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PAGE_RESPONSES)
 
 
+def run_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per raw HTTP reply of consecutive daily runs."""
+    return read_table(spark, folder, RUN_REPLIES)
+
+
 def genre_lists(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fetched genre lookup envelope."""
     return read_table(spark, folder, GENRE_LISTS)
