@@ -28,13 +28,18 @@ contain it.  Options:
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from marquee.session import fresh_folder
+
 SCHEMA = "feed string, page bigint, status int, body string, request_path string"
 DEFAULT_FEEDS = "now_playing,popular,top_rated,upcoming,genres"
 
@@ -143,3 +148,22 @@ def read_feeds(spark, url_template: str, feeds: str = DEFAULT_FEEDS, api_key: st
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
+
+
+def fetch_run(spark: SparkSession, url_template: str, dataset: str, run_date: dt.date,
+              region: str | None = None, language: str | None = None, **options) -> DataFrame:
+    """Fetch the feeds of one daily run, in the columns that the daily job reads.
+
+    The replies are written to the work folder once, since every action on
+    ``read_feeds`` asks the API again.  ``options`` are those of ``read_feeds``.
+    """
+    replies = (read_feeds(spark, url_template, **options)
+               .withColumns({"dataset": F.lit(dataset), "run_date": F.lit(run_date),
+                             "region": F.lit(region).cast("string"),
+                             "language": F.lit(language).cast("string"),
+                             "fetched_at": F.current_timestamp()})
+               .withColumn("snapshot_id", F.xxhash64("dataset", "run_date", "region", "feed"))
+               .withColumn("response_id", F.xxhash64("snapshot_id", "page")))
+    path = fresh_folder(spark, "fetched-replies")
+    replies.write.parquet(path)
+    return spark.read.schema(replies.schema).parquet(path)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
-from marquee.sources.api import compose, read_feeds
+from marquee.plans.daily import DailyJob
+from marquee.sources.api import compose, fetch_run, read_feeds
 from marquee.sources.replies import classify
 
 
@@ -39,6 +41,18 @@ def test_paginated_and_single_feeds(spark, tmp_path):
     assert screened.where("accepted").count() == len(rows)
 
 
+def test_fetched_run_reaches_the_reports(spark, tmp_path):
+    write_feed(tmp_path, "now_playing", 2, 2)
+    (tmp_path / "genres").mkdir()
+    (tmp_path / "genres" / ".json").write_text('{"genres":[{"id":1,"name":"Action"}]}')
+    replies = fetch_run(spark, f"file://{tmp_path}/{{feed}}/{{page}}.json", "made-up",
+                        dt.date(2026, 12, 1), feeds="now_playing,genres")
+    rows = DailyJob(spark, replies, str(tmp_path / "job"), "first").run().collect()
+    assert {r["report"]: r["row_count"] for r in rows} == {
+        "avg_votes": 6, "avg_votes_ordered": 5, "avg_votes_by_genres": 0,
+        "movie_count_by_release_month": 1, "movie_count_by_genre": 0}
+
+
 def test_missing_page_is_an_error_without_the_key(spark, tmp_path):
     write_feed(tmp_path, "now_playing", 2, 3)
     df = read_feeds(spark, f"file://{tmp_path}/{{feed}}/{{page}}.json", "now_playing",
