@@ -1,18 +1,29 @@
 """Licence texts and notices, found by likeness to templates.
 
-Passages of a text (its lines, its paragraphs and the whole) are compared with
-licence templates by the Dice coefficient of their word bigrams.  As the
-coefficient bounds how far two sizes can lie apart, most passages and templates
-are ruled out by their number of words alone.  Everything is a column
-expression: texts are read once and never shuffled.
+Passages of a text are compared with licence templates by the Dice coefficient
+of their word bigrams.  Passages are its lines, its paragraphs, the whole, and
+runs of as many words as a template has, across line and paragraph breaks, that
+begin where the text shares a bigram with the template.
+
+A likeness of at least d needs a share of d / (2 - d) of a template's bigrams, so
+a text without any of its rarest remaining ones cannot match; most texts are ruled
+out by that.  Everything is a column expression, and texts are read once.
 """
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
+BREAK = "\u00b6"  # stands for a line break among the words
+
+# Words that make a bigram common in any text.
+FUNCTION_WORDS = frozenset(
+    "a an and any are as at be by for from if in is it not of on or that the this to under with you".split())
 
 # Notices and short licences as their publishers word them.
 TEMPLATES = {
@@ -59,17 +70,91 @@ def normalised_words(passage: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
+    """Pairs of neighbouring words, in order."""
     pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
 
+def _commonness(pair: str) -> tuple[int, int, str]:
+    """Sorts bigrams that are rare in ordinary texts first."""
+    return sum(w in FUNCTION_WORDS for w in pair.split()), -len(pair), pair
 
-def _templates(docs: DataFrame, templates: dict[str, str]) -> list[tuple[str, list[str]]]:
-    """The bigrams of each template, worked out by the same expression as those of texts."""
+
+def _templates(docs: DataFrame, templates: dict[str, str], least_dice: float) -> list[dict]:
+    """The bigrams of each template, worked out by the same expression as those of texts.
+
+    ``least`` is the number of bigrams that a match shares at least; every match
+    therefore holds one of the ``rare`` ones.
+    """
     rows = docs.sparkSession.createDataFrame(list(templates.items()), "name string, text string")
-    return [(r["name"], r["pairs"]) for r in
-            rows.select("name", bigrams(normalised_words(F.col("text"))).alias("pairs")).orderBy("name").collect()]
+    known = []
+    for name, found in rows.select("name", bigrams(normalised_words(F.col("text")))).orderBy("name").collect():
+        pairs = sorted(set(found), key=_commonness)
+        if pairs:
+            least = math.ceil(len(pairs) * least_dice / (2 - least_dice) - 1e-9)
+            known.append({"name": name, "place": -len(known), "length": len(found), "least": least,
+                          "pairs": pairs, "rare": pairs[:len(pairs) - least + 1]})
+    return known
+
+
+def _own_passages(text: Column) -> Column:
+    """(first, last) word numbers of the lines, the paragraphs and the whole; last is exclusive."""
+    marked = F.regexp_replace(F.lower(text), r"\r?\n", f" {BREAK} ")
+    items = F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}{BREAK}]+"), lambda w: w != "")
+
+    def between(ends: Column) -> Column:
+        return F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), ends,
+                          lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+    def passages(words: Column) -> Column:
+        breaks = F.transform(F.filter(F.transform(words, lambda w, i: F.when(w == BREAK, i)),
+                                      lambda i: i.isNotNull()), lambda i, n: i - n)
+        return _let(breaks, lambda at: _let(F.size(words) - F.size(at), lambda n: F.array_distinct(F.concat(
+            between(F.concat(at, F.array(n))),
+            between(F.concat(F.filter(at, lambda b, i: (i > 0) & (F.get(at, i - 1) == b)), F.array(n))),
+            F.array(F.struct(F.lit(0).alias("first"), n.alias("last")))))))
+
+    return _let(items, passages)
+
+
+def _matches(pairs: Column, own: Column, template: Column, least_dice: float) -> Column:
+    """Passages of a text that are like one template."""
+    size, length, least = F.size(template["pairs"]), template["length"], template["least"]
+
+    def runs(at: Column) -> Column:
+        """Runs of the template's length with enough shared bigrams, repeats included."""
+        starts = F.filter(at, lambda i, n: F.coalesce(F.get(at, n + least - 1) < i + length, F.lit(False)))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("first"), F.least(i + length, F.size(pairs)).alias("last")))
+
+    def scored(passage: Column) -> Column:
+        found = F.array_distinct(F.slice(pairs, passage["first"] + 1, passage["last"] - passage["first"]))
+        return _let(found, lambda p: _let(F.size(F.array_intersect(p, template["pairs"])), lambda common: F.struct(
+            common.alias("common"), (2 * common / (F.size(p) + size)).alias("dice"),
+            template["place"].alias("place"), (-passage["first"]).alias("before"),
+            passage["last"].alias("last"), template["name"].alias("licence"))))
+
+    shared = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(template["pairs"], p), i)),
+                      lambda i: i.isNotNull())
+    lines = F.filter(F.transform(own, lambda w: F.struct(w["first"].alias("first"), (w["last"] - 1).alias("last"))),
+                     lambda w: w["last"] - w["first"] >= least)
+    return F.filter(F.transform(_let(shared, lambda at: F.concat(runs(at), F.filter(lines, lambda w: F.exists(
+        at, lambda i: (i >= w["first"]) & (i < w["last"]))))), scored), lambda m: m["dice"] >= least_dice)
+
+
+def _apart(matches: Column) -> Column:
+    """Of overlapping matches, the one that shares most with its template."""
+    none = F.expr("cast(array() as array<struct<common: int, dice: double, place: int, before: int, "
+                  "last: int, licence: string>>)")
+    return F.aggregate(F.sort_array(matches, asc=False), none, lambda kept, m: F.when(
+        F.exists(kept, lambda k: (-k["before"] < m["last"]) & (-m["before"] < k["last"])), kept)
+        .otherwise(F.concat(kept, F.array(m))))
 
 
 def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col: str = "doc_id",
@@ -77,40 +162,36 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_c
     """(id, licence, dice, passages): the licences found in each text.
 
     One row per text and licence with the best coefficient and the number of
-    matching passages.  Each passage counts for its most similar template, the
-    first by name among equals.  Null, empty and one-word texts match nothing.
+    matching passages.  Where matches overlap, as a notice within a licence text
+    does, the one with most bigrams in common counts, then the most similar, then
+    the first by name.  Null, empty and one-word texts match nothing.
     """
-    known = [(name, pairs) for name, pairs in _templates(docs, templates) if pairs]
+    known = _templates(docs, templates, least_dice)
     if not known:
         return docs.select(F.col(id_col), F.lit("").alias("licence"), F.lit(0.0).alias("dice"),
                            F.lit(0).cast("bigint").alias("passages")).where(F.lit(False))
-    # 2 * common / (a + b) >= d requires a / b to lie between d / (2 - d) and its inverse
-    reach = least_dice / (2 - least_dice)
-    smallest = min(len(p) for _, p in known) * reach
-    largest = max(len(p) for _, p in known) / reach
-
-    def dice(pairs: Column, template: list[str]) -> Column:
-        common = F.size(F.array_intersect(pairs, F.array(*map(F.lit, template))))
-        fits = F.size(pairs).between(len(template) * reach, len(template) / reach)
-        return F.when(fits, 2 * common / (F.size(pairs) + len(template))).otherwise(0.0)
-
-    def most_similar(pairs: Column) -> Column:
-        return F.array_max(F.array(*(
-            F.struct(dice(pairs, template).alias("dice"), F.lit(-i).alias("order"),
-                     F.lit(name).alias("licence")) for i, (name, template) in enumerate(known))))
+    # a constant, which Spark works out once
+    table = F.from_json(F.lit(json.dumps(known)), "array<struct<name: string, place: int, length: int, "
+                        "least: int, pairs: array<string>, rare: array<string>>>")
+    rare = sorted({pair for t in known for pair in t["rare"]})
 
     # Each step works on the elements of an array, so that it is evaluated once
-    # per passage; as separate columns, the steps would be repeated in every use.
-    text = F.col(text_col)
-    passages = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n\s*\n"),
-                                         F.array(text)))
-    words = F.filter(F.transform(passages, normalised_words),
-                     lambda w: (F.size(w) - 1).between(smallest, largest))
-    scored = F.filter(F.transform(F.transform(words, bigrams), most_similar),
-                      lambda best: best["dice"] >= least_dice)
-    # the outer form, as the plain one has Spark evaluate the array again to test its size
-    best = docs.select(F.col(id_col).alias("id"), F.explode_outer(scored).alias("best")).where(
-        "best is not null")
+    # per text; as separate columns, the steps would be repeated in every use.
+    # Explosions are outer ones, as plain ones test the size of the array first.
+    pairs = F.transform(F.transform(F.array(F.col(text_col)), normalised_words), bigrams)
+    hits = F.transform(pairs, lambda p: F.struct(
+        p.alias("pairs"), F.filter(p, lambda pair: pair.isin(rare)).alias("rare")))
+    likely = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.explode_outer(
+        F.filter(hits, lambda h: F.size(h["rare"]) > 0)).alias("hit")).where("hit is not null")
+
+    def possible(template: Column) -> Column:
+        return F.arrays_overlap(template["rare"], F.col("hit.rare")) & (
+            F.size(F.array_intersect(F.col("hit.pairs"), template["pairs"])) >= template["least"])
+
+    found = F.transform(F.filter(F.array(F.filter(table, possible)), lambda ts: F.size(ts) > 0),
+                        lambda ts: _let(_own_passages(F.col("text")), lambda own: _apart(F.flatten(F.transform(
+                            ts, lambda t: _matches(F.col("hit.pairs"), own, t, least_dice))))))
+    best = likely.select("id", F.explode_outer(F.flatten(found)).alias("best")).where("best is not null")
     return (best.groupBy("id", F.col("best.licence").alias("licence"))
             .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages"))
             .select(F.col("id").alias(id_col), "licence", "dice", "passages"))

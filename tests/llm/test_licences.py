@@ -53,3 +53,16 @@ def test_texts_of_several_lines_and_odd_rows(spark):
         (0, "MIT"), (1, "MIT"), (6, "CC-BY-4.0-notice"), (6, "MIT-notice")}
     assert licence_matches(odd_documents(spark, texts).limit(0)).count() == 0
     assert licence_matches(odd_documents(spark, texts), {}).count() == 0
+
+
+def test_licences_within_longer_texts(spark):
+    rng = random.Random(4)
+    mit = TEMPLATES["MIT"]
+    paragraphs = re.sub(r"(The above copyright|THE\s+SOFTWARE IS PROVIDED)", r"\n\n\1", mit)
+    assert len(paragraphs.split("\n\n")) == 3
+    texts = [f"{prose(rng, 400)}\n\n{paragraphs}\n\n{prose(rng, 400)}",
+             f"{prose(rng, 40)} {paragraphs} {paragraphs} {prose(rng, 40)}",
+             "Read the docs first. Released under the MIT License. Contact us for help."]
+    rows = {(r.doc_id, r.licence, r.dice, r.passages) for r in
+            licence_matches(odd_documents(spark, texts[1:] + texts[:1])).collect()}
+    assert rows == {(0, "MIT", 1.0, 4), (1, "MIT-notice", 1.0, 1), (2, "MIT", 1.0, 1)}
