@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.licence_texts import TEXTS, notices
+
 LEAST_DICE = 0.8
 BREAK = "\u00b6"  # stands for a line break among the words
 
@@ -25,8 +27,8 @@ BREAK = "\u00b6"  # stands for a line break among the words
 FUNCTION_WORDS = frozenset(
     "a an and any are as at be by for from if in is it not of on or that the this to under with you".split())
 
-# Notices and short licences as their publishers word them.
-TEMPLATES = {
+# Several templates per licence: its text or passages of it, file headers and notices.
+TEMPLATES = TEXTS | notices() | {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
