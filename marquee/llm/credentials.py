@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -32,7 +33,10 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_DIGITS = re.compile(r"[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_TOKEN = 16
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")  # the characters of assigned values
+PART = re.compile(r"[^.]+")
+NAMED = re.compile(r"[^=]+=(?=[^=])")  # not the signs that pad a value's end
 
 # Marks hexadecimal digits in a UTF-8 text, to pass over texts without a long run.
 HEX_MARKS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
@@ -201,15 +205,38 @@ def infer_formats(examples: dict[str, list[str]]) -> Formats:
     return Formats(list(automata.values()), ordinary)
 
 
+def _readings(token: str) -> list[tuple[int, int]]:
+    """(start, end) of what may be a credential in a token, the longest first.
+
+    That is the token without the full stops around it, its parts between full
+    stops, and of each of these what follows a name and its equals sign.
+    """
+    whole = (len(token) - len(token.lstrip(".")), len(token.rstrip(".")))
+    found = {whole, *(m.span() for m in PART.finditer(token))}
+    for start, end in list(found):
+        if name := NAMED.match(token, start, end):
+            found.add((name.end(), end))
+    return sorted((f for f in found if f[1] - f[0] >= LEAST_TOKEN), key=lambda f: (f[0] - f[1], f[0]))
+
+
 def _free_tokens(text: str, spans: list[tuple[str, int, int, int]]):
-    """Tokens that overlap no span."""
-    taken = sorted((s[1], s[2]) for s in spans)
-    i = 0
+    """Per token, the (start, end) of its readings that overlap no span."""
+    starts, ends = [], []  # of the spans, joined where they overlap
+    for start, end in sorted((s[1], s[2]) for s in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for match in TOKEN.finditer(text):
-        while i < len(taken) and taken[i][1] <= match.start():
-            i += 1
-        if i == len(taken) or taken[i][0] >= match.end():
-            yield match
+        free = []
+        for start, end in _readings(match[0]):
+            start, end = start + match.start(), end + match.start()
+            i = bisect_right(ends, start)
+            if i == len(ends) or starts[i] >= end:
+                free.append((start, end))
+        if free:
+            yield free
 
 
 def labelled_values(docs: DataFrame, text_col: str = "text",
@@ -228,8 +255,8 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
             text = item.as_py() or ""
             spans = pattern_spans(text)
             token = next(_free_tokens(text, spans), None)
-            found.append([{"kind": k, "value": text[v:end][:256]} for k, _, end, v in spans]
-                         + ([{"kind": ORDINARY, "value": token[0][:256]}] if token else []))
+            found.append([{"kind": k, "value": text[v:end].rstrip(".")} for k, _, end, v in spans]
+                         + ([{"kind": ORDINARY, "value": text[slice(*token[0])]}] if token else []))
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     found = staged(docs.select(F.inline(values(F.col(text_col)))).distinct(), "credential-examples")
@@ -246,8 +273,16 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
 def find_secrets(text: str, formats: Formats) -> list[tuple[str, int, int, int]]:
     """All spans of one text, by start and then kind."""
     spans = pattern_spans(text)
-    spans += [(LEARNED, m.start(), m.end(), m.start())
-              for m in _free_tokens(text, spans) if formats.accepts(m[0])]
+    learned = []
+    for readings in _free_tokens(text, spans):
+        taken = []  # what was accepted of this token, by start
+        for start, end in readings:
+            i = bisect_right(taken, (start, end))
+            if ((i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or taken[i][0] >= end)
+                    and formats.accepts(text[start:end])):
+                taken.insert(i, (start, end))
+        learned += taken
+    spans += [(LEARNED, start, end, start) for start, end in learned]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

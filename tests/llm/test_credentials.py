@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rows import by_id, odd_documents, prose
 
-from marquee.llm.credentials import (infer_automaton, infer_formats, labelled_values, listed_spans,
-                                     pattern_spans, redacted, secret_spans)
+from marquee.llm.credentials import (find_secrets, infer_automaton, infer_formats, labelled_values,
+                                     listed_spans, pattern_spans, redacted, secret_spans)
 
 
 def key(rng):
@@ -51,6 +51,22 @@ def test_bare_credentials_are_found_and_blanked(spark):
     assert all("zk-" not in rows[i].clean and "token = [secret]" in rows[i].clean for i in range(60))
 
 
+def test_dotted_and_named_credentials(spark):
+    rng = random.Random(8)
+    part = lambda k: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=k))
+    dotted = lambda: f"hd{part(18)}.{part(30)}.{part(20)}"
+    texts = [f"{prose(rng, 9)} token = {dotted()} {prose(rng, 5)}" for _ in range(60)]
+    bare, named = dotted(), dotted()
+    texts += [f"see {bare}. Next", f"client_key={named} end"]
+    formats = infer_formats(labelled_values(odd_documents(spark, texts)))
+    assert [s[:3] for s in find_secrets(texts[60], formats)] == [("format", 4, 4 + len(bare))]
+    assert [s[:3] for s in find_secrets(texts[61], formats)] == [("format", 11, 11 + len(named))]
+    keys = infer_formats({"assign": [key(rng) for _ in range(60)]})
+    known = next(k for k in iter(lambda: key(rng), None) if keys.accepts(k))
+    for text in (f"client_key={known}", f"www.{known}.", f"a.b={known}", f"AKIA{'B' * 16}.{known}"):
+        assert [text[s[1]:s[2]] for s in find_secrets(text, keys) if s[0] == "format"] == [known]
+
+
 def test_empty_corpus_has_no_formats(spark):
     docs = odd_documents(spark, ["x"]).limit(0)
     formats = infer_formats(labelled_values(docs))
