@@ -16,7 +16,7 @@ from bisect import bisect_right
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.staging import staged
@@ -42,6 +42,7 @@ NAMED = re.compile(r"[^=]+=(?=[^=])")  # not the signs that pad a value's end
 HEX_MARKS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
 EXAMPLES_PER_KIND = 2000
+EXAMPLE_CHARACTERS = 1 << 19  # of the examples of a kind whose lengths have the same power of two
 HASH_RANGE = 1 << 40
 LEAST_EXAMPLES = 20
 MERGE_CONFIDENCE = 0.05
@@ -78,12 +79,11 @@ class Automaton:
     stop: list[float]  # logarithms, as are the chances of the arcs
     arcs: list[dict[str, tuple[int, float]]]
     shortest: int
-    longest: int
     threshold: float = -math.inf
 
     def score(self, value: str) -> float:
         """Mean log-likelihood per character; minus infinity for an impossible value."""
-        if not self.shortest <= len(value) <= self.longest:
+        if len(value) < self.shortest:
             return -math.inf
         state, total = 0, 0.0
         for character in value:
@@ -171,12 +171,11 @@ def infer_automaton(values: list[str], confidence: float = MERGE_CONFIDENCE) ->
             arc[0] = twin
             states.fold(twin, state)
     log = lambda part, whole: math.log(part / whole) if part else -math.inf
-    lengths = [len(v) for v in values]
     return Automaton(
         [log(states.ends[s], states.seen[s]) for s in settled],
         [{c: (settled[child], log(times, states.seen[s]))
           for c, (child, times) in states.arcs[s].items()} for s in settled],
-        min(lengths), max(lengths))
+        min(map(len, values)))
 
 
 @dataclass
@@ -244,7 +243,7 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
     """Distinct values by the kind of pattern that found them, and ordinary tokens.
 
     About ``per_kind`` of each kind at most, chosen by a hash, whatever the
-    corpus's size; each text offers its first ordinary token of at least 16
+    corpus's size, and fewer of very long values, which stay whole; each text offers its first ordinary token of at least 16
     characters.
     """
 
@@ -260,10 +259,14 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     found = staged(docs.select(F.inline(values(F.col(text_col)))).distinct(), "credential-examples")
-    share = found.groupBy("kind").agg((per_kind / F.count("*")).alias("share"))  # a row per kind
+    size = F.floor(F.log2(F.length("value") + 1)).alias("size")
+    share = found.groupBy("kind", size).agg(
+        F.count("*").alias("n"), F.sum(F.length("value")).alias("characters")).select(
+        "kind", "size", F.least(per_kind / F.sum("n").over(Window.partitionBy("kind")),
+                                EXAMPLE_CHARACTERS / F.col("characters")).alias("share"))  # few rows
     place = F.pmod(F.xxhash64("value"), F.lit(HASH_RANGE)) / HASH_RANGE
-    rows = (found.join(F.broadcast(share), "kind").where(place < F.col("share"))
-            .select("kind", "value").collect())
+    rows = (found.withColumn("size", size).join(F.broadcast(share), ["kind", "size"])
+            .where(place < F.col("share")).select("kind", "value").collect())
     examples: dict[str, list[str]] = {}
     for kind, value in rows:
         examples.setdefault(kind, []).append(value)

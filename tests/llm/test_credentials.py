@@ -67,6 +67,18 @@ def test_dotted_and_named_credentials(spark):
         assert [text[s[1]:s[2]] for s in find_secrets(text, keys) if s[0] == "format"] == [known]
 
 
+def test_long_credentials_are_learned_whole(spark):
+    rng = random.Random(5)
+    long_key = lambda k: "zk-" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=k)) + "-end"
+    texts = [f"{prose(rng, 9)} token = {long_key(rng.randint(300, 500))} {prose(rng, 5)}" for _ in range(80)]
+    examples = labelled_values(odd_documents(spark, texts))
+    assert len(examples["assign"]) == 80 and all(v.endswith("-end") for v in examples["assign"])
+    formats = infer_formats(examples)
+    for length in (400, 600):  # the second is longer than any example
+        found = [find_secrets(long_key(length), formats) for _ in range(20)]
+        assert sum(s == [("format", 0, length + 7, 0)] for s in found) >= 15
+
+
 def test_empty_corpus_has_no_formats(spark):
     docs = odd_documents(spark, ["x"]).limit(0)
     formats = infer_formats(labelled_values(docs))
