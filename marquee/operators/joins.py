@@ -41,3 +41,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     rest_left = [left[c] for c in left.columns if c not in keys]
     rest_right = [F.col(c) for c in renamed.columns if not c.startswith("__r_")]
     return joined.select(*keep, *rest_left, *rest_right)
+
+
+def join_counted(rows: DataFrame, keys: DataFrame, key: str, count: str,
+                 most_common: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with the one row that ``keys`` has for each ``key``.
+
+    ``count`` is a column of ``keys`` with the number of ``rows`` of that key.  Keys
+    that hold more than one in ``most_common`` of all rows are fewer than that
+    number, so they are broadcast, and their rows stay where they are.  Only the
+    others are shuffled, and none of those can fill a task.
+    """
+    total = keys.agg(F.sum(count)).first()[0] or 0
+    common = F.col(count) * most_common > total
+    hot = F.broadcast(keys.where(common))
+    rest = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(rest.join(keys.where(~common), key))
