@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (bpe, credentials, decontamination, licences, near_duplicates, neighbours,
-                         quality, toxicity)
+from marquee.llm import (bpe, credentials, decontamination, embedding_duplicates, licences,
+                         near_duplicates, neighbours, quality, toxicity)
 from marquee.sources.tables import read_table
 
 TOXIC_CHANCE = 0.2
@@ -106,3 +106,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of each embedding; the first of a group is kept."""
+    linked = embedding_duplicates.linked_vectors(read_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
