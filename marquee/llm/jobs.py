@@ -6,21 +6,22 @@ and reduces the operator's output to a compact report.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (bpe, credentials, decontamination, embedding_duplicates, licences,
-                         near_duplicates, neighbours, quality, toxicity)
+                         near_duplicates, neighbours, quality, token_alignment, toxicity)
 from marquee.sources.tables import read_table
 
 TOXIC_CHANCE = 0.2
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -112,3 +113,12 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of each embedding; the first of a group is kept."""
     linked = embedding_duplicates.linked_vectors(read_table(spark, folder, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def token_alignment_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in each document, and how usual its pairs are."""
+    found, _ = token_alignment.aligned_documents(
+        read_table(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"),
+        summary=lambda groups: hashlib.sha256(groups).hexdigest())
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+                        "count_sum", F.col("groups").alias("groups_sha256"))
