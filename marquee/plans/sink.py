@@ -1,10 +1,13 @@
 """Publishing tables so that readers only ever see complete versions.
 
 A published table is a catalog view with the public name over a versioned
-Parquet table.  A new version is written as a table of its own first; only when
-that write has committed is the view pointed at it.  A job that fails or is
-stopped midway therefore leaves the previous version readable, and every tool
-that reads the catalog finds the tables under their names.
+table.  A new version is written as a table of its own first; only when that write
+has committed is the view pointed at it.  A job that fails or is stopped midway
+therefore leaves the previous version readable, and every tool that reads the
+catalog finds the tables under their names.
+
+What each name stands for is also kept in a small file beside the tables.  A session
+whose catalog does not outlive it finds them again when it opens the store.
 
 Finished stages of multi-stage jobs are marked by small committed folders, which
 lets a restarted job skip work that already committed.  Old versions are kept.
@@ -13,10 +16,14 @@ lets a restarted job skip work that already committed.  Old versions are kept.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marquee.sources.files import Storage
 
 
 class TableStore:
@@ -31,18 +38,44 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database or "marquee_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         location = f"{self.root}/tables".replace("\\", "\\\\").replace("'", "\\'")
+        self.storage = Storage(spark)
+        known = spark.catalog.databaseExists(self.database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        if not known:
+            self._find_tables()
+
+    def _find_tables(self) -> None:
+        """Bring the tables of earlier sessions into this session's catalog."""
+        if self.storage.files(f"{self.root}/names/*.json"):
+            for row in self.spark.read.schema("name string, version string, location string, format string, "
+                                              "fields string").json(f"{self.root}/names").collect():
+                self._show(**row.asDict())
+
+    def _show(self, name: str, version: str, location: str, format: str, fields: str) -> str:
+        """Make the view ``name`` stand for a version, which lies in ``location``."""
+        table = f"`{self.database}`.`{version}`"
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, path=location, source=format,
+                                           schema=StructType.fromJson(json.loads(fields)))
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM {table}")
+        return table
+
+    def show_folder(self, name: str, folder: str, schema: StructType, format: str = "json") -> str:
+        """Publish a folder of complete data files as table ``name``; return the version's name."""
+        entry = {"name": name, "version": f"{name}__{uuid.uuid4().hex}", "location": folder,
+                 "format": format, "fields": schema.json()}
+        self.storage.write(f"{self.root}/names/{name}.json", json.dumps(entry))
+        return self._show(**entry)
 
     def publish(self, name: str, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` as a new version of table ``name``; return (version's name, rows).
 
         The row count is observed while writing, so no second pass is made.
         """
-        version = f"`{self.database}`.`{name}__{uuid.uuid4().hex}`"
+        folder = f"{self.root}/tables/{name}__{uuid.uuid4().hex}"
         observed = Observation(f"publish_{uuid.uuid4().hex}")
-        (df.observe(observed, F.count(F.lit(1)).alias("rows"))
-         .write.format("parquet").saveAsTable(version))
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM {version}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        version = self.show_folder(name, folder, df.schema, "parquet")
         return version, int(observed.get.get("rows", 0))
 
     def read(self, name: str) -> DataFrame:
@@ -56,9 +89,7 @@ class TableStore:
         return f"{self.root}/stages/{run_id}/{stage}"
 
     def stage_done(self, stage: str, run_id: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._marker(stage, run_id) + "/_SUCCESS")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return self.storage.exists(self._marker(stage, run_id) + "/_SUCCESS")
 
     def mark_stage(self, stage: str, run_id: str) -> None:
         self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self._marker(stage, run_id))
