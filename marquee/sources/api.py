@@ -24,30 +24,49 @@ contain it.  Options:
 ``api_key``        the credential, sent as the ``api_key`` query parameter;
 ``timeout``        seconds per request (default 30);
 ``pages_per_task`` pages fetched by one task (default 8).
+
+``read_listings`` reads any number of paginated listings, given as a table.  Its tasks
+first fetch page 1 of all of them, then every further page that those announce.  A
+page that cannot be had becomes a row without status and body, and stops no other.
+
+Recorded replies can stand in for the API (``recorded_reply``): files that hold a
+status line and, behind an empty line, the body.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from marquee.session import fresh_folder
+from marquee.sources.files import stored
+from marquee.sources.replies import body_field, body_records, with_reasons
 
 SCHEMA = "feed string, page bigint, status int, body string, request_path string"
 DEFAULT_FEEDS = "now_playing,popular,top_rated,upcoming,genres"
 
 
+REPLY = "status int, body string, request_path string"
+RECORDED = ".http"  # ending of the files that hold recorded replies
+BUSY = {429, 500, 502, 503, 504}  # statuses after which asking again may help
+
+
 def compose(url_template: str, feed: str, page: int | None,
-            api_key: str | None) -> tuple[str, str]:
+            api_key: str | None, **fields) -> tuple[str, str]:
     """The URL to request and the path shown in rows (never with the key)."""
-    url = url_template.format(feed=feed, page="" if page is None else page)
+    url = url_template.format(feed=feed, page="" if page is None else page, **fields)
     parts = urllib.parse.urlsplit(url)
     shown = parts.path + (f"?{parts.query}" if parts.query else "")
     if api_key and parts.scheme in ("http", "https"):
@@ -73,6 +92,79 @@ def _request(url_template: str, feed: str, page: int | None, api_key: str | None
         raise RuntimeError(f"request for {feed} page {page} failed: {reason}") from None
 
 
+def recorded_reply(status: Column, body: Column) -> Column:
+    """The text of a file that stands for a reply; a NULL body is left out."""
+    head = F.concat(F.lit("HTTP/1.1 "), status.cast("string"))
+    return F.when(body.isNull(), head).otherwise(F.concat(head, F.lit("\n\n"), body))
+
+
+def _ask(url: str, timeout: float, attempts: int) -> tuple[int | None, str | None]:
+    """Status and body of one page; no status where nothing answers."""
+    for attempt in range(1, attempts + 1):
+        status, body = None, None
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as reply:
+                status, body = getattr(reply, "status", None) or 200, reply.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as error:
+            status, body = error.code, error.read().decode("utf-8", "replace") if error.fp else None
+        except OSError:
+            pass
+        if url.endswith(RECORDED):
+            if body is None:
+                return None, None
+            head, parted, text = body.removesuffix("\n").partition("\n\n")
+            return int(head.split()[1]), text if parted else None
+        if status is not None and status not in BUSY:
+            break
+        if attempt < attempts:
+            time.sleep(2 ** (attempt - 1))
+    return status, body
+
+
+def fetch(requests: DataFrame, url_template: str, api_key: str | None = None, connections: int = 16,
+          timeout: float = 30, attempts: int = 3) -> DataFrame:
+    """Ask for one page per row of ``requests``; adds status, body and request_path.
+
+    ``url_template`` may name any column of ``requests``, ``feed`` and ``page`` among
+    them.  At most ``connections`` requests run at once.  The result is written once, so
+    that reading it again does not ask again.
+    """
+    schema = StructType([*requests.schema, *StructType.fromDDL(REPLY)])
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                one = batch.slice(row, 1)
+                url, shown = compose(url_template, api_key=api_key, **one.to_pylist()[0])
+                status, body = _ask(url, timeout, attempts)
+                yield pa.RecordBatch.from_arrays(
+                    [*one.columns, pa.array([status], pa.int32()), pa.array([body], pa.string()),
+                     pa.array([shown], pa.string())], [*batch.schema.names, "status", "body", "request_path"])
+
+    return stored(requests.repartition(connections).mapInArrow(ask, schema), "fetched-replies")
+
+
+def read_listings(listings: DataFrame, url_template: str, **options) -> DataFrame:
+    """Whole paginated listings: one row per page asked for, with what was answered.
+
+    ``listings`` has one row per listing, with ``feed`` and the columns that
+    ``url_template`` names.  Page 1 is read first; if its reply is accepted, so is every
+    further page that it announces.  ``options`` are those of ``fetch``.
+    """
+    first = fetch(listings.withColumn("page", F.lit(1).cast("bigint")), url_template, **options)
+    announced = with_reasons(first).where("accepted").withColumn("last", body_field("total_pages", "bigint"))
+    further = (announced.where("last > 1").withColumn("page", F.explode(F.sequence(F.lit(2).cast("bigint"), "last")))
+               .select(*listings.columns, "page"))
+    return first.unionByName(fetch(further, url_template, **options))
+
+
+def page_contents(replies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, page, status and body of each reply, and how many records it holds
+    (NULL unless the reply is accepted)."""
+    records = F.when(F.col("accepted"), F.size(body_records(F.col("_v"))))
+    return with_reasons(replies).select(*keys, "page", "status", "body", records.cast("int").alias("record_count"))
+
+
 class FeedPages(InputPartition):
     """Pages ``first..last`` of one feed; ``known`` carries an already fetched reply."""
 
