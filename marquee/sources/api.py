@@ -52,7 +52,7 @@ from pyspark.sql.types import StructType
 
 from marquee.session import fresh_folder
 from marquee.sources.files import stored
-from marquee.sources.replies import body_field, body_records, with_reasons
+from marquee.sources.replies import GENRES_FEED, body_field, body_records, with_reasons
 
 SCHEMA = "feed string, page bigint, status int, body string, request_path string"
 DEFAULT_FEEDS = "now_playing,popular,top_rated,upcoming,genres"
@@ -149,9 +149,11 @@ def read_listings(listings: DataFrame, url_template: str, **options) -> DataFram
 
     ``listings`` has one row per listing, with ``feed`` and the columns that
     ``url_template`` names.  Page 1 is read first; if its reply is accepted, so is every
-    further page that it announces.  ``options`` are those of ``fetch``.
+    further page that it announces.  The genre lookup has no pages and is asked for
+    without a number.  ``options`` are those of ``fetch``.
     """
-    first = fetch(listings.withColumn("page", F.lit(1).cast("bigint")), url_template, **options)
+    page = F.when(F.col("feed") != GENRES_FEED, F.lit(1).cast("bigint"))
+    first = fetch(listings.withColumn("page", page), url_template, **options)
     announced = with_reasons(first).where("accepted").withColumn("last", body_field("total_pages", "bigint"))
     further = (announced.where("last > 1").withColumn("page", F.explode(F.sequence(F.lit(2).cast("bigint"), "last")))
                .select(*listings.columns, "page"))

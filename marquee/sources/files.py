@@ -48,6 +48,10 @@ class Storage:
         path = self.hadoop.Path(pattern)
         return [str(s.getPath()) for s in path.getFileSystem(self.conf).globStatus(path) or []]
 
+    def make_folder(self, path: str) -> None:
+        path = self.hadoop.Path(path)
+        path.getFileSystem(self.conf).mkdirs(path)
+
     def write(self, path: str, text: str) -> None:
         """Write a small text file, over the one that may be there, in one step."""
         draft = self.hadoop.Path(f"{path}.{uuid.uuid4().hex}.draft")
