@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.lookup import current_lookup
-from marquee.plans import (audits, daily, estimates, listings, lookups, model, movies, refresh,
+from marquee.plans import (audits, backfill, daily, estimates, listings, lookups, model, movies, refresh,
                            reports, runs, series, sink)
 from marquee.plans import replies as reply_reports
 from marquee.plans.sink import TableStore
@@ -413,6 +413,15 @@ def refresh_curated(spark: SparkSession, folder: str) -> DataFrame:
                                    fresh_folder(spark, "refresh_curated"))
 
 
+def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The five reports of past now_playing listings whose pages late replies fill or replace,
+    brought up to date in the stored reports of the whole history."""
+    history = backfill.ListingReports(spark, fresh_folder(spark, "listing-reports"))
+    lookup = tables.genre_lists(spark, folder)
+    history.create(tables.listing_pages(spark, folder), lookup)
+    return history.merge(_replies(spark, folder), lookup)
+
+
 def merge_page_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the page history with one row per page, upsert the newest accepted
     replies (only the touched run days are rewritten) and return one row per

@@ -6,31 +6,27 @@ later sessions find again.  A run brings the replies of one day.  A feed without
 complete listing that day, or a day without a lookup, leaves the earlier file and table
 as they are, and the reports are made from what then stands.
 
-All datasets with a run that day are worked on together, so a day takes the same
-number of jobs however many there are.  Repeating a dataset's last run changes nothing.
+Replies are checked and assembled for all runs at once.  Then every dataset takes its
+next run, all datasets together, so the number of jobs depends on how many runs a
+dataset has to catch up with, and not on how many datasets there are.  Repeating a
+dataset's last run changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.plans import daily
+from marquee.plans.reports import report_rows
 from marquee.plans.sink import TableStore
 from marquee.sources.files import stored, write_files
 from marquee.sources.landing import load_lines, table_name
 
-# Columns of each report that name a row and give its value.
-REPORT_COLUMNS = {
-    "avg_votes": ("title", "vote_average"), "avg_votes_ordered": ("movie_title", "vote_average"),
-    "avg_votes_by_genres": ("genre_name", "average_vote"),
-    "movie_count_by_release_month": ("release_month", "movie_count"),
-    "movie_count_by_genre": ("name", "movie_count"),
-}
+RUN = ["dataset", "run_date"]
 
 
 class LastingDatasets:
@@ -54,34 +50,47 @@ class LastingDatasets:
             self.stores[namespace] = TableStore(self.spark, f"{self.root}/datasets/{namespace}", namespace)
         return self.stores[namespace]
 
-    def run_day(self, replies: DataFrame, day: dt.date) -> None:
-        """Bring the datasets in ``replies`` up to date with their run of ``day``."""
+    def run(self, replies: DataFrame) -> None:
+        """Bring datasets up to date with the runs (dataset and run_date) in ``replies``."""
         screened = stored(daily.screen(replies), "screened-replies")
-        ran = [r["namespace"] for r in
-               screened.select(self.namespace(F.col("dataset")).alias("namespace")).distinct().collect()]
-        (screened.where(~F.col("accepted")).select("dataset", "snapshot_id", "feed", "page", "status", "reason")
-         .write.mode("overwrite").parquet(f"{self.root}/quarantine/run_date={day}"))
-        self._land(screened)
-        landed = [f"{self.root}/landing/{name}" for name in ran]
-        self._publish(*self._standing(landed, day), ran, day)
+        self._write_runs(screened.where(~F.col("accepted")).select(
+            *RUN, "snapshot_id", "feed", "page", "status", "reason"), "quarantine")
+        lines = stored(self._lines(screened), "landing-lines")
+        order = Window.partitionBy("dataset").orderBy("run_date")
+        runs = stored(screened.select(*RUN).distinct().withColumn("turn", F.row_number().over(order))
+                      .withColumn("namespace", self.namespace(F.col("dataset"))), "runs")
+        turns = runs.groupBy("turn").agg(F.collect_list("namespace").alias("namespaces"))
+        for turn, namespaces in sorted(map(tuple, turns.collect())):
+            now = runs.where(F.col("turn") == turn).select(*RUN)
+            self._land(lines.join(now, RUN, "left_semi"))
+            self._publish(now, namespaces)
+
+    def _write_runs(self, rows: DataFrame, name: str) -> None:
+        """Keep rows of some runs, in place of what was kept of these runs before."""
+        (rows.withColumns({"of_dataset": self.namespace(F.col("dataset")), "of_date": F.col("run_date")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("of_dataset", "of_date").parquet(f"{self.root}/{name}"))
 
     def quarantined(self) -> DataFrame:
         """Rejected replies of all runs, with the reason."""
-        return self.spark.read.parquet(f"{self.root}/quarantine")
+        return self.spark.read.parquet(f"{self.root}/quarantine").drop("of_dataset", "of_date")
 
-    def _land(self, screened: DataFrame) -> None:
-        """Land the day's newest complete listing of each feed, and the lookup, as one file
-        each, and load these files into raw tables."""
+    def _lines(self, screened: DataFrame) -> DataFrame:
+        """Each run's newest complete listing of every feed, and its lookup, as lines of files."""
         pages = daily.complete_pages(daily.newest_accepted(screened))
-        newest = pages.groupBy("dataset", "feed").agg(F.max("snapshot_id").alias("snapshot_id"))
+        newest = pages.groupBy(*RUN, "feed").agg(F.max("snapshot_id").alias("snapshot_id"))
         pages = stored(pages.join(newest.select("snapshot_id"), "snapshot_id", "left_semi"), "complete-pages")
         snapshots = daily.complete_snapshots(pages)
         listings = (daily.listing_envelopes(stored(daily.assemble(pages), "assembled"), snapshots)
-                    .join(snapshots.select("snapshot_id", "dataset"), "snapshot_id"))
-        lines = listings.select("dataset", "feed", "env_page", "value").unionByName(
-            daily.genre_envelopes(screened).select("dataset", "feed", F.lit(1).cast("bigint").alias("env_page"), "value"))
+                    .join(snapshots.select("snapshot_id", *RUN), "snapshot_id"))
+        lines = listings.select(*RUN, "feed", "env_page", "value").unionByName(daily.genre_envelopes(screened).select(
+            *RUN, "feed", F.lit(1).cast("bigint").alias("env_page"), "value"))
         file = F.concat(self.namespace(F.col("dataset")), F.lit("/"), F.col("feed"), F.lit(".json"))
-        names = write_files(lines.withColumn("file", file), f"{self.root}/landing", ["env_page"])
+        return lines.withColumn("file", file)
+
+    def _land(self, lines: DataFrame) -> None:
+        """Replace the files that ``lines`` belong to, and load them into raw tables."""
+        names = write_files(lines, f"{self.root}/landing", ["env_page"])
         if names:
             path = F.split("_metadata.file_path", "/")
             text = self.spark.read.text([f"{self.root}/landing/{name}" for name in names])
@@ -89,34 +98,27 @@ class LastingDatasets:
                 F.concat(F.element_at(path, -2), F.lit("."), table_name("_metadata.file_name")).alias("table_name"),
                 "value"), f"{self.root}/loads/{uuid.uuid4().hex}")
 
-    def _standing(self, landed: list[str], day: dt.date) -> tuple[DataFrame, DataFrame]:
-        """Records of the standing now_playing listings, and the standing lookups, as of ``day``."""
-        files = [self._files_in(folder) for folder in landed]
-        today = {"run_date": F.lit(day)}
-
-        def read(name: str, schema: str) -> DataFrame:
-            paths = [path for found in files for path in found if path.endswith(f"/{name}.json")]
-            return (self.spark.read.schema(schema).json(paths) if paths
-                    else self.spark.createDataFrame([], schema)).withColumns(today)
-
-        records = daily.report_records(read(daily.NOW_PLAYING, daily.LANDED_LISTING_SCHEMA))
-        return (records.withColumn("snapshot_id", F.col("dataset")),
-                read(daily.GENRES_FEED, daily.LANDED_GENRES_SCHEMA))
-
-    def _files_in(self, folder: str) -> list[str]:
-        return self._store(folder.rsplit("/", 1)[-1]).storage.files(f"{folder}/*.json")
+    def _standing(self, feed: str, schema: str, namespaces: list[str]) -> DataFrame:
+        """What stands of a feed in some datasets, whichever day it came."""
+        paths = [path for namespace in namespaces for path in
+                 self._store(namespace).storage.files(f"{self.root}/landing/{namespace}/{feed}.json")]
+        return self.spark.read.schema(schema).json(paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _publish(self, records: DataFrame, genres: DataFrame, ran: list[str], day: dt.date) -> None:
-        """Replace the five reports of every dataset in ``ran``, and note them for ``day``."""
+    def _publish(self, runs: DataFrame, namespaces: list[str]) -> None:
+        """Replace the five reports of the datasets that have a run now, and note them for it."""
         version = f"{self.root}/reports/{uuid.uuid4().hex}"
-        reports = {name: report.withColumnRenamed("snapshot_id", "dataset")
-                   for name, report in daily.reports_per_snapshot(records, genres).items()}
+        listings = self._standing(daily.NOW_PLAYING, daily.LANDED_LISTING_SCHEMA, namespaces)
+        records = daily.report_records(listings).drop("run_date").join(runs, "dataset")
+        genres = self._standing(daily.GENRES_FEED, daily.LANDED_GENRES_SCHEMA, namespaces).drop("run_date")
+        found = daily.reports_per_snapshot(records.withColumn("snapshot_id", F.struct(*RUN)), genres.join(runs, "dataset"))
+        reports = {name: report.select("snapshot_id.*", *[c for c in report.columns if c != "snapshot_id"])
+                   for name, report in found.items()}
 
         def publish(name: str) -> None:
             report = reports[name]
             (report.withColumn("namespace", self.namespace(F.col("dataset")))
              .write.partitionBy("namespace").parquet(f"{version}/{name}"))
-            for namespace in ran:
+            for namespace in namespaces:
                 store, folder = self._store(namespace), f"{version}/{name}/namespace={namespace}"
                 store.storage.make_folder(folder)  # a report may have no rows
                 store.show_folder(name, folder, report.schema, "parquet")
@@ -124,15 +126,11 @@ class LastingDatasets:
         with ThreadPoolExecutor(max_workers=len(reports)) as pool:
             for future in [pool.submit(publish, name) for name in reports]:
                 future.result()
-        rows = None
-        for name, (label, value) in REPORT_COLUMNS.items():
-            report = self.spark.read.schema(reports[name].schema).parquet(f"{version}/{name}")
-            part = report.select("dataset", F.lit(name).alias("report"), F.col(label).alias("label"),
-                                 F.col(value).cast("double").alias("value"))
-            rows = part if rows is None else rows.unionByName(part)
-        rows.write.mode("overwrite").parquet(f"{self.root}/report_history/run_date={day}")
+        written = {name: self.spark.read.schema(report.schema).parquet(f"{version}/{name}")
+                   for name, report in reports.items()}
+        self._write_runs(report_rows(written, RUN), "report_history")
 
     def report_history(self) -> DataFrame:
         """Every report as it stood after each run: dataset, run_date, report, label, value."""
-        return (self.spark.read.schema("dataset string, report string, label string, value double, run_date date")
-                .parquet(f"{self.root}/report_history").select("dataset", "run_date", "report", "label", "value"))
+        return self.spark.read.schema("dataset string, run_date date, report string, label string, value double"
+                                      ).parquet(f"{self.root}/report_history").drop("of_dataset", "of_date")

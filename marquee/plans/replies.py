@@ -66,11 +66,11 @@ def merged_page_sources(stored: DataFrame, replies: DataFrame) -> DataFrame:
         F.when(F.col("results").isNotNull(), F.size("results")).cast("int").alias("record_count"))
 
 
-def replies_as_pages(replies: DataFrame) -> DataFrame:
+def replies_as_pages(replies: DataFrame, keep=()) -> DataFrame:
     """Newest accepted list replies in the loaded listing_pages layout.
 
     ``loaded_at`` is the reply's fetch time, so merging the same replies again
-    produces the same rows.
+    produces the same rows.  ``keep`` names further columns of the replies.
     """
     typed = F.transform(body_records(F.col("_v")), lambda e: typed_record(e, RECORD_TYPES))
     dates = F.struct(body_field("dates.maximum", "string").alias("maximum"),
@@ -80,10 +80,10 @@ def replies_as_pages(replies: DataFrame) -> DataFrame:
             body_field("total_results", "bigint").alias("total_results"),
             F.when(F.try_variant_get(F.col("_v"), "$.dates", "variant").isNotNull(), dates)
             .alias("dates"),
-            typed.alias("results"), F.col("fetched_at").alias("loaded_at"))
+            typed.alias("results"), F.col("fetched_at").alias("loaded_at"), *keep)
     newest = newest_accepted_pages(replies, cols)
     return newest.select("snapshot_id", "dataset", "run_date", "feed", "region", "language", "page",
-                         "total_pages", "total_results", "dates", "results", "loaded_at")
+                         "total_pages", "total_results", "dates", "results", "loaded_at", *keep)
 
 
 def merged_history_pages(history: DataFrame, replies: DataFrame) -> DataFrame:

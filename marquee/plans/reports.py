@@ -17,7 +17,7 @@ snapshot and never funnel the whole history into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,25 @@ NOW_PLAYING = "now_playing"
 # Record fields the five reports read; the cut carries only these.
 CUT_FIELDS = ("title", "vote_average", "release_date", "genre_ids")
 
+# Columns of each report that name a row and give its value.
+LABELS_AND_VALUES = {
+    "avg_votes": ("title", "vote_average"),
+    "avg_votes_ordered": ("movie_title", "vote_average"),
+    "avg_votes_by_genres": ("genre_name", "average_vote"),
+    "movie_count_by_release_month": ("release_month", "movie_count"),
+    "movie_count_by_genre": ("name", "movie_count"),
+}
+
+
+def report_rows(reports: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows of all five reports in one form: ``keys``, report, label and value."""
+    rows = None
+    for name, (label, value) in LABELS_AND_VALUES.items():
+        part = reports[name].select(*keys, F.lit(name).alias("report"), F.col(label).alias("label"),
+                                    F.col(value).cast("double").alias("value"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
 
 def now_playing_cut(pages: DataFrame, k: int = DEFAULT_CUT,
                     fields: Sequence[str] = CUT_FIELDS) -> DataFrame:
