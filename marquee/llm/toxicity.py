@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.staging import staged
+
 TRAINING_DOCS = 20_000  # labelled texts used for fitting, at most about this many
 BUCKETS = 1 << 18
-TRAINING_FEATURES = 10_000  # distinct features a training text contributes, chosen by hash
 BEGINNINGS = (5, 7)  # bytes that words must share to count as a feature
 LEAST_TEXTS = 10  # training texts that must share a word to give it a weight
 STEPS = 400
@@ -133,14 +134,24 @@ def learn_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     chosen = (known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
               .groupBy("id").agg(F.max("label").cast("int").alias("label")))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<int>")
     def training_words(texts: pa.Array) -> pa.Array:
-        return pa.array([word_buckets(t.as_py())[:TRAINING_FEATURES].astype("<i4").tobytes()
-                         for t in texts], pa.binary())
+        return pa.array([word_buckets(t.as_py()) for t in texts], pa.list_(pa.int32()))
+
+    words = staged(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(F.broadcast(chosen), "id")  # of bounded size, see above
+                   .select("label", training_words("text").alias("words")), "training-words")
+    # features of too few texts play no part in the fit, so they stay behind
+    texts_with = words.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = np.zeros(BUCKETS, bool)
+    common[[r[0] for r in texts_with.where(F.col("count") >= min(LEAST_TEXTS, MARKED_TEXTS)).select("word").collect()]] = True
+
+    @F.arrow_udf("binary")
+    def common_words(lists: pa.Array) -> pa.Array:
+        every = (words.values.to_numpy() for words in lists)
+        return pa.array([w[common[w]].astype("<i4").tobytes() for w in every], pa.binary())
 
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id")  # of bounded size, see above
-            .select("label", training_words("text").alias("words")).collect())
+    rows = words.select("label", common_words("words").alias("words")).collect()
     if not rows:
         return None
     buckets = [np.frombuffer(r["words"], "<i4").astype(np.int64) for r in rows]

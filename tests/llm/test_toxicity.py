@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rows import by_id, odd_documents, prose
 
-from marquee.llm.toxicity import fit_severity, learn_severity, severity, word_buckets
+from marquee.llm.toxicity import BUCKETS, fit_severity, learn_severity, severity, word_buckets
 
 INSULTS = ["grobnak", "wurzfink", "plompig", "snarfling"]  # made up for the test
 
@@ -44,3 +44,14 @@ def test_thresholds_rise_and_one_grade_gives_no_model(spark):
     docs = odd_documents(spark, ["a", "b"])
     none = learn_severity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert docs.select(severity(none, F.col("text")).alias("s")).where("s.toxic = 0").count() == 5
+
+
+def test_long_texts_teach_all_their_words(spark):
+    """The insult is the last of 12,000 features; the others are a text's own."""
+    filler = lambda i: [f"{i}x{n:x}" for n in range(12_000)]
+    insult = next(w for w in (f"grob{i}" for i in range(10 ** 6)) if word_buckets(w)[0] > BUCKETS - 5)
+    docs = spark.createDataFrame([(i, " ".join(filler(i) + [insult] * (i % 2))) for i in range(24)],
+                                 "doc_id bigint, text string")
+    model = learn_severity(docs, spark.createDataFrame([(i, i % 2) for i in range(22)], "doc_id bigint, toxic int"))
+    chance = by_id(docs.where("doc_id >= 22").select("doc_id", severity(model, F.col("text")).alias("s")))
+    assert chance[22].s.toxic < .2 and chance[23].s.toxic > .8
