@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -33,14 +34,14 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_DIGITS = re.compile(r"[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
-LEAST_TOKEN = 16
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")  # the characters of assigned values
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")  # the characters and least length of assigned values
 PART = re.compile(r"[^.]+")
 NAMED = re.compile(r"[^=]+=(?=[^=])")  # not the signs that pad a value's end
 
 # Marks hexadecimal digits in a UTF-8 text, to pass over texts without a long run.
 HEX_MARKS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
+REMEMBERED_LENGTH, REMEMBERED_TOKENS = 24, 1 << 17
 EXAMPLES_PER_KIND = 2000
 EXAMPLE_CHARACTERS = 1 << 19  # of the examples of a kind whose lengths have the same power of two
 HASH_RANGE = 1 << 40
@@ -184,9 +185,19 @@ class Formats:
 
     credentials: list[Automaton]
     ordinary: Automaton | None
+    known: dict[str, bool] = field(default_factory=dict, repr=False)  # answers for short tokens, which recur
 
     def accepts(self, token: str) -> bool:
         """Whether a format explains the token well, and better than ordinary text does."""
+        if len(token) > REMEMBERED_LENGTH:
+            return self._explained(token)
+        if token not in self.known:
+            if len(self.known) >= REMEMBERED_TOKENS:
+                self.known.clear()
+            self.known[token] = self._explained(token)
+        return self.known[token]
+
+    def _explained(self, token: str) -> bool:
         usual = self.ordinary.score(token) if self.ordinary else -math.inf
         return any(f.score(token) >= max(f.threshold, usual) for f in self.credentials)
 
@@ -215,7 +226,7 @@ def _readings(token: str) -> list[tuple[int, int]]:
     for start, end in list(found):
         if name := NAMED.match(token, start, end):
             found.add((name.end(), end))
-    return sorted((f for f in found if f[1] - f[0] >= LEAST_TOKEN), key=lambda f: (f[0] - f[1], f[0]))
+    return sorted((f for f in found if f[1] - f[0] >= LEAST_ASSIGNED), key=lambda f: (f[0] - f[1], f[0]))
 
 
 def _free_tokens(text: str, spans: list[tuple[str, int, int, int]]):
@@ -243,8 +254,8 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
     """Distinct values by the kind of pattern that found them, and ordinary tokens.
 
     About ``per_kind`` of each kind at most, chosen by a hash, whatever the
-    corpus's size, and fewer of very long values, which stay whole; each text offers its first ordinary token of at least 16
-    characters.
+    corpus's size, and fewer of very long values, which stay whole.  Each text offers one
+    ordinary token, that with the least hash.
     """
 
     @F.arrow_udf("array<struct<kind:string,value:string>>")
@@ -253,9 +264,10 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
         for item in texts:
             text = item.as_py() or ""
             spans = pattern_spans(text)
-            token = next(_free_tokens(text, spans), None)
+            token = min((text[slice(*readings[0])] for readings in _free_tokens(text, spans)),
+                        key=lambda t: (zlib.crc32(t.encode()), t), default=None)
             found.append([{"kind": k, "value": text[v:end].rstrip(".")} for k, _, end, v in spans]
-                         + ([{"kind": ORDINARY, "value": text[slice(*token[0])]}] if token else []))
+                         + ([{"kind": ORDINARY, "value": token}] if token else []))
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     found = staged(docs.select(F.inline(values(F.col(text_col)))).distinct(), "credential-examples")

@@ -79,6 +79,19 @@ def test_long_credentials_are_learned_whole(spark):
         assert sum(s == [("format", 0, length + 7, 0)] for s in found) >= 15
 
 
+def test_short_credentials_and_late_ordinary_words(spark):
+    rng = random.Random(3)
+    short = lambda: "zk" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=8))
+    texts = [f"{prose(rng, 30)} token = {short()} {prose(rng, 9)}" for _ in range(200)]
+    examples = labelled_values(odd_documents(spark, texts))
+    places = [t.split().index(w) for w in examples["ordinary"] for t in texts if w in t.split()]
+    assert max(places) > 25  # not the first of each text
+    formats = infer_formats(examples)
+    bare = [f"see {short()} here" for _ in range(40)]
+    assert sum([s[:3] for s in find_secrets(t, formats)] == [("format", 4, 14)] for t in bare) >= 36
+    assert not any(find_secrets(prose(rng, 50), formats) for _ in range(20))
+
+
 def test_empty_corpus_has_no_formats(spark):
     docs = odd_documents(spark, ["x"]).limit(0)
     formats = infer_formats(labelled_values(docs))
