@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.staging import staged
 from marquee.operators.graph import connected_components
+from marquee.operators.joins import join_counted
 from marquee.session import work_root
 
 LOWER_ASCII = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -150,7 +151,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 def fingerprint_classes(firsts: DataFrame, max_bits: int = 2) -> DataFrame:
     """(fingerprint, class, component_id) from one (fingerprint, smallest id) row each.
 
-    ``class`` is the least fingerprint of the class, so it is never null.
+    ``class`` is the least fingerprint of the class, so it is never null.  Further
+    columns of ``firsts`` are kept.
     """
     work_root(firsts.sparkSession)  # names the checkpoint folder the components need
     links = fingerprint_links(firsts.select("fingerprint"), max_bits)
@@ -160,15 +162,18 @@ def fingerprint_classes(firsts: DataFrame, max_bits: int = 2) -> DataFrame:
     linked = firsts.join(component, "fingerprint")
     least = linked.groupBy("class").agg(F.min("first").alias("component_id"))
     linked = linked.join(least, "class").select("fingerprint", "class", "component_id")
+    further = [c for c in firsts.columns if c not in ("fingerprint", "first")]
     return firsts.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("class", "fingerprint").alias("class"),
+        "fingerprint", *further, F.coalesce("class", "fingerprint").alias("class"),
         F.when(F.col("class").isNull(), F.col("first")).otherwise(F.col("component_id"))
         .alias("component_id"))
 
 
-def _classes_of(marked: DataFrame, max_bits: int) -> DataFrame:
-    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    return fingerprint_classes(staged(firsts, "distinct-fingerprints"), max_bits)
+def _with_classes(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``marked`` with class and component_id; copies of one text stay spread over tasks."""
+    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    classes = fingerprint_classes(staged(firsts, "distinct-fingerprints"), max_bits)
+    return join_counted(marked, staged(classes, "fingerprint-classes"), "fingerprint", "copies")
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -183,7 +188,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = staged(docs.select(F.col(id_col).alias("id"),
                                 fingerprint(F.col(text_col), shingle_words).alias("fingerprint")),
                     "fingerprints")
-    return (marked.join(_classes_of(marked, max_bits), "fingerprint")
+    return (_with_classes(marked, max_bits)
             .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
 
 
@@ -198,7 +203,6 @@ def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                 fingerprint(F.col(text_col), shingle_words).alias("fingerprint"),
                                 F.monotonically_increasing_id().alias("row")), "fingerprinted")
     best = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row")
-    kept = (marked.select("id", "fingerprint", "row")
-            .join(_classes_of(marked, max_bits).select("fingerprint", "class"), "fingerprint")
+    kept = (_with_classes(marked.select("id", "fingerprint", "row"), max_bits)
             .groupBy("class").agg(best).select("row"))
     return marked.join(kept, "row", "left_semi").select("doc.*")
