@@ -34,7 +34,9 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_DIGITS = re.compile(r"[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")  # the characters and least length of assigned values
+TOKEN_CHARACTERS = "[A-Za-z0-9+/_.=-]"  # those of assigned values
+TOKEN = re.compile(TOKEN_CHARACTERS + "{6,}")
+TOKEN_BYTES = re.compile(TOKEN.pattern.encode())
 PART = re.compile(r"[^.]+")
 NAMED = re.compile(r"[^=]+=(?=[^=])")  # not the signs that pad a value's end
 
@@ -187,6 +189,11 @@ class Formats:
     ordinary: Automaton | None
     known: dict[str, bool] = field(default_factory=dict, repr=False)  # answers for short tokens, which recur
 
+    @property
+    def shortest(self) -> int:
+        """Length below which no format explains anything."""
+        return max(LEAST_ASSIGNED, min(f.shortest for f in self.credentials))
+
     def accepts(self, token: str) -> bool:
         """Whether a format explains the token well, and better than ordinary text does."""
         if len(token) > REMEMBERED_LENGTH:
@@ -215,22 +222,24 @@ def infer_formats(examples: dict[str, list[str]]) -> Formats:
     return Formats(list(automata.values()), ordinary)
 
 
-def _readings(token: str) -> list[tuple[int, int]]:
+def _readings(token: str, least: int = LEAST_ASSIGNED) -> list[tuple[int, int]]:
     """(start, end) of what may be a credential in a token, the longest first.
 
     That is the token without the full stops around it, its parts between full
     stops, and of each of these what follows a name and its equals sign.
     """
+    if "." not in token and "=" not in token:
+        return [(0, len(token))]
     whole = (len(token) - len(token.lstrip(".")), len(token.rstrip(".")))
     found = {whole, *(m.span() for m in PART.finditer(token))}
     for start, end in list(found):
         if name := NAMED.match(token, start, end):
             found.add((name.end(), end))
-    return sorted((f for f in found if f[1] - f[0] >= LEAST_ASSIGNED), key=lambda f: (f[0] - f[1], f[0]))
+    return sorted((f for f in found if f[1] - f[0] >= least), key=lambda f: (f[0] - f[1], f[0]))
 
 
-def _free_tokens(text: str, spans: list[tuple[str, int, int, int]]):
-    """Per token, the (start, end) of its readings that overlap no span."""
+def _free_tokens(text: str, spans: list[tuple[str, int, int, int]], least: int = LEAST_ASSIGNED):
+    """Per token, the (start, end) of its readings of ``least`` characters that overlap no span."""
     starts, ends = [], []  # of the spans, joined where they overlap
     for start, end in sorted((s[1], s[2]) for s in spans):
         if ends and start <= ends[-1]:
@@ -238,9 +247,10 @@ def _free_tokens(text: str, spans: list[tuple[str, int, int, int]]):
         else:
             starts.append(start)
             ends.append(end)
-    for match in TOKEN.finditer(text):
+    tokens = TOKEN if least == LEAST_ASSIGNED else re.compile(f"{TOKEN_CHARACTERS}{{{least},}}")
+    for match in tokens.finditer(text):
         free = []
-        for start, end in _readings(match[0]):
+        for start, end in _readings(match[0], least):
             start, end = start + match.start(), end + match.start()
             i = bisect_right(ends, start)
             if i == len(ends) or starts[i] >= end:
@@ -249,6 +259,16 @@ def _free_tokens(text: str, spans: list[tuple[str, int, int, int]]):
             yield free
 
 
+def ordinary_token(text: str, spans: list[tuple[str, int, int, int]]) -> str | None:
+    """The token with the least hash of those that overlap no span."""
+    if not spans:
+        token = min(set(TOKEN_BYTES.findall(text.encode("utf-8", "surrogatepass"))), key=zlib.crc32, default=b"")
+        readings = _readings(token.decode()) if token else []
+        return token.decode()[slice(*readings[0])] if readings else None
+    free = (text[slice(*readings[0])] for readings in _free_tokens(text, spans))
+    return min(free, key=lambda t: zlib.crc32(t.encode()), default=None)
+
+
 def labelled_values(docs: DataFrame, text_col: str = "text",
                     per_kind: int = EXAMPLES_PER_KIND) -> dict[str, list[str]]:
     """Distinct values by the kind of pattern that found them, and ordinary tokens.
@@ -264,8 +284,7 @@ def labelled_values(docs: DataFrame, text_col: str = "text",
         for item in texts:
             text = item.as_py() or ""
             spans = pattern_spans(text)
-            token = min((text[slice(*readings[0])] for readings in _free_tokens(text, spans)),
-                        key=lambda t: (zlib.crc32(t.encode()), t), default=None)
+            token = ordinary_token(text, spans)
             found.append([{"kind": k, "value": text[v:end].rstrip(".")} for k, _, end, v in spans]
                          + ([{"kind": ORDINARY, "value": token}] if token else []))
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
@@ -289,7 +308,7 @@ def find_secrets(text: str, formats: Formats) -> list[tuple[str, int, int, int]]
     """All spans of one text, by start and then kind."""
     spans = pattern_spans(text)
     learned = []
-    for readings in _free_tokens(text, spans):
+    for readings in _free_tokens(text, spans, formats.shortest) if formats.credentials else ():
         taken = []  # what was accepted of this token, by start
         for start, end in readings:
             i = bisect_right(taken, (start, end))
