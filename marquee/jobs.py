@@ -267,6 +267,13 @@ def genre_names_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.genre_names_by_language(tables.genre_lists(spark, folder))
 
 
+def labelled_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing record with the genre names valid when it was loaded, written to the
+    table ``labelled_listings``."""
+    return _published(spark, "labelled_listings", lookups.labelled_listings(
+        _pages(spark, folder), tables.genre_lists(spark, folder)))
+
+
 # --- Raw replies --------------------------------------------------------------
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:

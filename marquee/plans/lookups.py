@@ -7,10 +7,10 @@ successive lists of a language are paired through a window over lists only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.nested import flatten_lookup
+from marquee.operators.nested import flatten_lookup, flatten_records
 
 
 def _name_sets(genre_lists: DataFrame) -> DataFrame:
@@ -55,3 +55,36 @@ def genre_names_by_language(genre_lists: DataFrame) -> DataFrame:
             .agg(F.max("list_id").alias("list_id"),
                  F.array_sort(F.collect_set("name")).alias("names"))
             .select("language", "genre_id", "list_id", "names"))
+
+
+def lookup_periods(genre_lists: DataFrame) -> DataFrame:
+    """Each non-NULL lookup with the time from which it holds and the time at which a later
+    one of its language takes over (NULL: it still holds)."""
+    newest = (genre_lists.where(F.col("genres").isNotNull()).groupBy("language", "fetched_at")
+              .agg(F.max_by(F.struct("list_id", "genres"), "list_id").alias("lookup")))
+    following = F.lead("fetched_at").over(Window.partitionBy("language").orderBy("fetched_at"))
+    return newest.select("language", F.col("fetched_at").alias("valid_from"), following.alias("valid_to"), "lookup.*")
+
+
+def labelled_listings(pages: DataFrame, genre_lists: DataFrame) -> DataFrame:
+    """Every listing record with the genre names that were valid in its language when it was loaded.
+
+    Names follow the record's genre ids, with all entries of an id in lookup order, and
+    NULL for an id without one.  Pages loaded twice count once.  The few lookups of a
+    language meet its many records: a join that Spark broadcasts if they are small, and
+    whose larger side it splits if not.
+    """
+    records = (flatten_records(pages, ["id", "title", "genre_ids"],
+                               keep=("snapshot_id", "page", "language", "loaded_at"))
+               .dropDuplicates(["snapshot_id", "page", "pos"]))
+    periods = lookup_periods(genre_lists).withColumnRenamed("language", "lookup_language")
+    valid = ((F.col("language") == F.col("lookup_language")) & (F.col("loaded_at") >= F.col("valid_from"))
+             & (F.col("valid_to").isNull() | (F.col("loaded_at") < F.col("valid_to"))))
+
+    def names(genre: Column) -> Column:
+        found = F.transform(F.filter("genres", lambda e: e["id"] == genre), lambda e: e["name"])
+        return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None).cast("string")))
+
+    return records.join(periods, valid, "left").select(
+        "snapshot_id", "page", F.col("pos").cast("int").alias("pos"), "id", "title", "list_id",
+        F.flatten(F.transform("genre_ids", names)).alias("genre_names"))
