@@ -10,11 +10,13 @@ the catalogue of what the package computes; the logic lives in ``plans``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators.lookup import current_lookup
 from marquee.plans import (audits, backfill, daily, estimates, listings, lookups, model, movies, refresh,
                            reports, runs, series, sink)
 from marquee.plans import replies as reply_reports
+from marquee.plans.current_movies import CurrentMovies
 from marquee.plans.sink import TableStore
 from marquee.session import fresh_folder, work_root
 from marquee.sources import landing, replies, tables
@@ -209,8 +211,16 @@ def pagination_gaps(spark: SparkSession, folder: str) -> DataFrame:
 # --- Movies -------------------------------------------------------------------
 
 def movie_current(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per movie: latest values, first and last sighting."""
-    return movies.movie_current(_pages(spark, folder))
+    """One current row per movie: latest values, first and last sighting.
+
+    The pages of the newest load day are merged into the table made from all earlier ones."""
+    pages = _pages(spark, folder)
+    day = F.to_date("loaded_at")
+    is_new = F.coalesce(day == F.lit(pages.agg(F.max(day)).first()[0]), F.lit(False))
+    current = CurrentMovies(spark, fresh_folder(spark, "current-movies"))
+    current.merge(pages.where(~is_new))
+    current.merge(pages.where(is_new))
+    return current.rows()
 
 
 def movie_title_history(spark: SparkSession, folder: str) -> DataFrame:

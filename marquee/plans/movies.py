@@ -3,10 +3,8 @@
 A few blockbuster ids appear in most snapshots, so any per-movie step must
 tolerate one id holding a large share of all rows:
 
-- ``movie_current`` and ``release_to_listing_lag`` are plain aggregations
-  (``max_by``/``min``/``max``/counts) whose partial step runs map-side; the
-  snapshots of a movie are counted apart, so that its texts are not shuffled
-  once per snapshot;
+- ``release_to_listing_lag`` is a plain aggregation (``max_by``/``min``/counts)
+  whose partial step runs map-side;
 - ``movie_title_history`` needs the appearances of an id in load order.  It
   splits every id's timeline into one bucket per load hour, finds title
   changes inside each (id, hour) bucket, then stitches the buckets with a
@@ -21,7 +19,6 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import strict_date, utc_hour
 from marquee.functions.text import normalised
 from marquee.operators.graph import connected_components
-from marquee.operators.joins import join_null_safe
 from marquee.operators.nested import flatten_records
 
 NOW_PLAYING = "now_playing"
@@ -41,19 +38,6 @@ def latest_order():
                     (-F.col("pos")).alias("npos"))
 
 
-def movie_current(pages: DataFrame) -> DataFrame:
-    """One row per movie id with the values of its latest appearance."""
-    apps = appearances(pages, CURRENT_FIELDS)
-    latest = F.max_by(F.struct(*CURRENT_FIELDS), latest_order())
-    current = apps.groupBy("id").agg(latest.alias("v"), F.min("run_date").alias("first_seen"),
-                                     F.max("run_date").alias("last_seen"))
-    listed = flatten_records(pages, ("id",), keep=("snapshot_id",)).select("id", "snapshot_id").distinct()
-    snapshots = listed.groupBy("id").agg(F.count("snapshot_id").alias("snapshots"))
-    return (join_null_safe(current, snapshots, ["id"])
-            .select("id", *[F.col(f"v.{f}").alias(f) for f in CURRENT_FIELDS],
-                    "first_seen", "last_seen", "snapshots"))
-
-
 def movie_title_history(pages: DataFrame) -> DataFrame:
     """One row per run of an unchanged title of every movie, in load order."""
     apps = appearances(pages, ("title",)).withColumn("hour", utc_hour("loaded_at"))

@@ -48,42 +48,63 @@ class TableStore:
         """Bring the tables of earlier sessions into this session's catalog."""
         if self.storage.files(f"{self.root}/names/*.json"):
             for row in self.spark.read.schema("name string, version string, location string, format string, "
-                                              "fields string").json(f"{self.root}/names").collect():
+                                              "fields string, clustered string").json(f"{self.root}/names").collect():
                 self._show(**row.asDict())
 
-    def _show(self, name: str, version: str, location: str, format: str, fields: str) -> str:
+    def _show(self, name: str, version: str, location: str, format: str, fields: str,
+              clustered: str | None = None) -> str:
         """Make the view ``name`` stand for a version, which lies in ``location``."""
         table = f"`{self.database}`.`{version}`"
         if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, path=location, source=format,
-                                           schema=StructType.fromJson(json.loads(fields)))
+            schema = StructType.fromJson(json.loads(fields))
+            if clustered:
+                place = location.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {format} {clustered} LOCATION '{place}'")
+            else:
+                self.spark.catalog.createTable(table, path=location, source=format, schema=schema)
         self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM {table}")
         return table
 
+    def _announce(self, **entry) -> str:
+        """Record what a name now stands for, for later sessions too."""
+        self.storage.write(f"{self.root}/names/{entry['name']}.json", json.dumps(entry))
+        return self._show(**entry)
+
     def show_folder(self, name: str, folder: str, schema: StructType, format: str = "json") -> str:
         """Publish a folder of complete data files as table ``name``; return the version's name."""
-        entry = {"name": name, "version": f"{name}__{uuid.uuid4().hex}", "location": folder,
-                 "format": format, "fields": schema.json()}
-        self.storage.write(f"{self.root}/names/{name}.json", json.dumps(entry))
-        return self._show(**entry)
+        return self._announce(name=name, version=f"{name}__{uuid.uuid4().hex}", location=folder,
+                              format=format, fields=schema.json())
 
-    def publish(self, name: str, df: DataFrame) -> tuple[str, int]:
+    def publish(self, name: str, df: DataFrame, bucket_by: str | None = None, buckets: int = 0) -> tuple[str, int]:
         """Write ``df`` as a new version of table ``name``; return (version's name, rows).
 
-        The row count is observed while writing, so no second pass is made.
+        With ``bucket_by``, rows are stored in ``buckets`` by that column, so that joins
+        on it need not shuffle the table.  The row count is observed while writing, so
+        no second pass is made.
         """
-        folder = f"{self.root}/tables/{name}__{uuid.uuid4().hex}"
+        version = f"{name}__{uuid.uuid4().hex}"
+        folder = f"{self.root}/tables/{version}"
         observed = Observation(f"publish_{uuid.uuid4().hex}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        version = self.show_folder(name, folder, df.schema, "parquet")
-        return version, int(observed.get.get("rows", 0))
+        rows = df.observe(observed, F.count(F.lit(1)).alias("rows")).write
+        clustered = None
+        if bucket_by:
+            clustered = f"CLUSTERED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
+            rows.format("parquet").bucketBy(buckets, bucket_by).option("path", folder).saveAsTable(
+                f"`{self.database}`.`{version}`")
+        else:
+            rows.parquet(folder)
+        table = self._announce(name=name, version=version, location=folder, format="parquet",
+                               fields=df.schema.json(), clustered=clustered)
+        return table, int(observed.get.get("rows", 0))
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
     def read(self, name: str) -> DataFrame:
         """The newest complete version of a table."""
-        table = f"`{self.database}`.`{name}`"
-        if not self.spark.catalog.tableExists(table):
+        if not self.has(name):
             raise KeyError(f"table {name!r} has not been published in {self.database}")
-        return self.spark.table(table)
+        return self.spark.table(f"`{self.database}`.`{name}`")
 
     def _marker(self, stage: str, run_id: str) -> str:
         return f"{self.root}/stages/{run_id}/{stage}"

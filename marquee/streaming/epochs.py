@@ -3,22 +3,13 @@
 Each micro-batch writes its rows to its own folder, ``<root>/epoch=<batch id>``,
 with overwrite.  A batch that is replayed after a failure has the same id and
 the same input (the file source's offsets are checkpointed), so it rewrites
-the same folder: nothing is lost or doubled.  Readers resolve the folders:
-
-- ``latest``: for stateful aggregations in update mode, each batch emits the
-  new value of every key it changed, so a key's current value is the one in
-  its greatest batch;
-- ``summed``: for per-batch increments, a key's value is the sum over batches.
-
-``compact`` folds all batches written so far into one folder of resolved rows
-and then appends a marker naming it; readers take the folded rows plus the
-batches after it, so reads stay proportional to the table, not to the number
-of batches.  Resolution gives the same rows before and after compaction.
+the same folder: nothing is lost or doubled.  In update mode, a stateful
+aggregation emits the new value of every key that a batch changed, so a key's
+current value is the one in its greatest batch (``latest``).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -44,45 +35,12 @@ class EpochLog:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/epoch={batch_id}")
 
-    def _last_fold(self) -> tuple[int, str | None]:
-        """(batch id, folder) of the newest compaction, or (-1, None)."""
-        try:
-            marks = (self.spark.read.schema("through long, path string")
-                     .option("recursiveFileLookup", "true").json(f"{self.root}/_folded"))
-            newest = marks.orderBy(F.col("through").desc()).limit(1).collect()
-        except AnalysisException:
-            return -1, None
-        return (int(newest[0]["through"]), newest[0]["path"]) if newest else (-1, None)
-
     def read(self) -> DataFrame:
-        """Rows of every batch not yet folded, plus the folded rows (tagged with
-        the id of the newest batch they cover)."""
-        through, folded = self._last_fold()
+        """Rows of every batch, with its id as ``epoch``."""
         try:
-            rows = self.spark.read.parquet(self.root).where(F.col("epoch") > through)
+            return self.spark.read.parquet(self.root)
         except AnalysisException:
-            rows = self.spark.createDataFrame([], f"{self.schema}, epoch bigint")
-        if folded is None:
-            return rows
-        base = self.spark.read.parquet(folded).withColumn("epoch", F.lit(through).cast("bigint"))
-        return base.unionByName(rows.select(*base.columns))
-
-    def compact(self, resolved_of) -> None:
-        """Fold all batches written so far into one folder.
-
-        ``resolved_of`` maps this log to its resolved table (for example
-        ``lambda log: log.latest(keys)``).  The folded rows go to a new folder;
-        only then is a marker appended, which is the single switch readers
-        see, so a failed or interrupted compaction changes nothing.  Run it
-        while the stream is stopped, or between batches.
-        """
-        newest = self.read().agg(F.max("epoch")).first()[0]
-        if newest is None:
-            return
-        folder = f"{self.root}/_compacted/{uuid.uuid4().hex}"
-        resolved_of(self).write.parquet(folder)
-        (self.spark.createDataFrame([(int(newest), folder)], "through long, path string").coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_folded/{uuid.uuid4().hex}"))
+            return self.spark.createDataFrame([], f"{self.schema}, epoch bigint")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         rows = self.read()
@@ -90,9 +48,6 @@ class EpochLog:
         return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
                 .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
 
-    def summed(self, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-        return self.read().groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
-
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""

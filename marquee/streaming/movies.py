@@ -1,72 +1,29 @@
 """The current-movie table maintained from a stream of loaded listing pages.
 
-Two queries read the same page stream:
-
-- values: per movie id, a stateful aggregation of the latest appearance
-  (``max_by`` on load time, snapshot, page, position) and the first and last
-  run day; in update mode each batch emits the ids it changed;
-- sightings: ``dropDuplicates`` on (id, snapshot_id) keeps only pairs never
-  seen before, and each batch adds its new pairs per id.
-
-The current table is the latest values of every id joined with the summed
-sightings.  Repeated or late page rows change neither: ``max_by``/``min``/
-``max`` are idempotent and duplicates are dropped by the state store.
+Each micro-batch of pages is merged into the stored table.  Merging pages again changes
+nothing, so a batch that is replayed after a failure does no harm, and the stream itself
+keeps no state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators.nested import flatten_records
-from marquee.plans.movies import CURRENT_FIELDS, latest_order
-from marquee.streaming.epochs import EpochLog, run_to_end
-
-VALUES_SCHEMA = ("id bigint, title string, popularity double, vote_average double, "
-                 "vote_count bigint, release_date string, first_seen date, last_seen date")
-SIGHTINGS_SCHEMA = "id bigint, snapshots bigint"
+from marquee.plans.current_movies import CurrentMovies
+from marquee.streaming.epochs import run_to_end
 
 
-def _records(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None):
+def movie_current(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Merge all pages that have arrived since the last run; return the table."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    pages = reader.parquet(source)
-    return flatten_records(pages, ("id", *CURRENT_FIELDS),
-                           keep=("snapshot_id", "page", "run_date", "loaded_at"))
-
-
-def movie_current(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                  files_per_batch: int | None = None) -> DataFrame:
-    """Run both queries to the end of the available input; return the table."""
-    values_log = EpochLog(spark, out + "/values", VALUES_SCHEMA)
-    sightings_log = EpochLog(spark, out + "/sightings", SIGHTINGS_SCHEMA)
-
-    values = (_records(spark, source, schema, files_per_batch).groupBy("id")
-              .agg(F.max_by(F.struct(*CURRENT_FIELDS), latest_order()).alias("v"),
-                   F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"))
-              .select("id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_FIELDS],
-                      "first_seen", "last_seen"))
-    q1 = (values.writeStream.outputMode("update").option("checkpointLocation", checkpoint + "/values")
-          .foreachBatch(values_log.write_batch).trigger(availableNow=True).start())
-
-    def add_sightings(batch: DataFrame, batch_id: int) -> None:
-        per_id = batch.groupBy("id").agg(F.count(F.lit(1)).alias("snapshots"))
-        sightings_log.write_batch(per_id, batch_id)
-
-    pairs = _records(spark, source, schema, files_per_batch).select("id", "snapshot_id").dropDuplicates()
-    q2 = (pairs.writeStream.option("checkpointLocation", checkpoint + "/sightings")
-          .foreachBatch(add_sightings).trigger(availableNow=True).start())
-    run_to_end(q1)
-    run_to_end(q2)
-    return current_table(values_log, sightings_log)
 
+    def merge(pages: DataFrame, batch_id: int) -> None:
+        CurrentMovies(pages.sparkSession, out).merge(pages)
 
-def current_table(values_log: EpochLog, sightings_log: EpochLog) -> DataFrame:
-    values = values_log.latest(["id"])
-    sightings = sightings_log.summed(["id"], ["snapshots"])
-    return (values.join(sightings, values["id"].eqNullSafe(sightings["id"]), "left")
-            .select(values["id"], *[values[c] for c in CURRENT_FIELDS], values["first_seen"],
-                    values["last_seen"], F.coalesce(sightings["snapshots"], F.lit(0)).cast("bigint")
-                    .alias("snapshots")))
+    run_to_end(reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(merge).trigger(availableNow=True).start())
+    return CurrentMovies(spark, out).rows()

@@ -92,21 +92,3 @@ def test_stream_movie_current(spark, tmp_path):
                                   "stream_movie_current"])
 def test_stream_jobs_run_on_a_table_file(spark, name):
     assert getattr(jobs, name)(spark, data_folder("sf0.001")).count() > 0
-
-
-def test_compaction_keeps_latest_and_summed_tables(spark, tmp_path):
-    from marquee.streaming.epochs import EpochLog
-    latest_log = EpochLog(spark, str(tmp_path / "latest"), "k long, v long")
-    summed_log = EpochLog(spark, str(tmp_path / "summed"), "k long, v long")
-    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30), (2, 21)]]
-    for i, rows in enumerate(batches[:2]):
-        for log in (latest_log, summed_log):
-            log.write_batch(spark.createDataFrame(rows, "k long, v long"), i)
-    latest_log.compact(lambda log: log.latest(["k"]))
-    summed_log.compact(lambda log: log.summed(["k"], ["v"]))
-    for log in (latest_log, summed_log):
-        log.write_batch(spark.createDataFrame(batches[2], "k long, v long"), 2)
-    assert sorted(map(tuple, latest_log.latest(["k"]).collect())) == [(1, 11), (2, 21), (3, 30)]
-    assert sorted(map(tuple, summed_log.summed(["k"], ["v"]).collect())) == [(1, 21), (2, 41), (3, 30)]
-    latest_log.compact(lambda log: log.latest(["k"]))
-    assert sorted(map(tuple, latest_log.latest(["k"]).collect())) == [(1, 11), (2, 21), (3, 30)]
