@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.staging import staged
 
 TABLES = 4
-PROBES = 24  # axes probed in each table
+PROBES = 32  # axes probed in each table
 BLOCK_VECTORS = 1000  # vectors, and queries, that one task compares at once
 SEED = 11
 
@@ -135,12 +135,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     The score is the cosine in double precision; equal scores rank the smaller
     id first.  A query's own id is no candidate.  Vectors and queries that are
     null, zero or hold null or non-finite components take no part, nor do rows
-    without an id.  All vectors must have one length.  Queries for which the
-    tables offer fewer than ``k`` vectors are compared with all of them.
+    without an id, nor vectors of another length than most (of equally frequent
+    lengths, the smallest counts).  Queries for which the tables offer fewer than
+    ``k`` vectors are compared with all of them.
     """
+    length = (vectors.where(usable(F.col(vector_col))).groupBy(F.size(vector_col).alias("length")).count()
+              .orderBy(F.desc("count"), "length").first())
+
     def prepared(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
-        return rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).distinct()
+        fits = F.size("vector") == (length["length"] if length else 0)
+        return rows.where(F.col("id").isNotNull() & fits & usable(F.col("vector"))).distinct()
 
     every, asked = prepared(vectors), prepared(queries)
 

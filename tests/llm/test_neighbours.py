@@ -45,7 +45,7 @@ def test_few_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     vectors = frame(spark, [(1, [1, 0, 0]), (2, [1, 1, 0]), (3, [-2, 0, 0]), (4, None), (5, [0, 0, 0]),
                             (6, [nan, 1, 0]), (7, [inf, 1, 0]), (8, [None, 1, 0]), (9, [2, 0, 0]),
-                            (9, [2, 0, 0]), (None, [1, 0, 0])])
+                            (9, [2, 0, 0]), (None, [1, 0, 0]), (10, [1, 0]), (11, [])])
     rows = nearest_neighbours(vectors, vectors, k=5).collect()
     assert {r.query_id for r in rows} == {1, 2, 3, 9}
     assert [(r.rank, r.vec_id) for r in sorted(rows) if r.query_id == 1] == [(1, 9), (2, 2), (3, 3)]
