@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 LEAST_REPEATED_BYTES = 1000  # shorter payloads are stored again every time
 BATCH_BYTES = 8 << 20
+RECORDS_PER_FILE = 10_000  # of WARC files, which are read whole
+VERSION_1 = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 HTTP_END = re.compile(rb"\r?\n\r?\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -104,42 +106,72 @@ def warc_date(arc_date: str) -> str:
     return f"{digits[:4]}-{digits[4:6]}-{digits[6:8]}T{digits[8:10]}:{digits[10:12]}:{digits[12:]}Z"
 
 
+def _arc_header(line: bytes, fields: list[str], strict: bool) -> dict | None:
+    """Fields of an ARC header line, or None if it has no length.
+
+    A ``strict`` reading also asks for a URL and a full date, which tells headers from text.
+    """
+    text = line.decode("utf-8", "replace").strip("\r\n")
+    names = VERSION_1 if text.startswith("filedesc://") else fields
+    header = dict(zip(names, text.rsplit(" ", len(names) - 1)))
+    if not re.fullmatch("[0-9]+", header.get("Archive-length", "")):
+        return None
+    whole = ":" in header["URL"] and re.fullmatch("[0-9]{12}(?:[0-9]{2})?", header.get("Archive-date", ""))
+    return header if whole or not strict else None
+
+
 def arc_captures(name: str, content: bytes) -> Iterator[dict]:
     """The records of one ARC file.
 
     Header fields follow the definition line of the version block, so version 1
     (5 fields) and version 2 (10 fields) are both understood.  Spaces in a URL
-    are kept: the fields behind it are counted from the line's end.  Reading
-    stops at a header without a length, as nothing behind it can be located.
+    are kept: the fields behind it are counted from the line's end.
+
+    Where no header is found, reading goes on at the next line that is one for
+    certain.  What was passed over, and a last record that is shorter than declared,
+    is reported by a ``metadata`` record in its place.
     """
     stream = opened(content)
-    fields = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
-    number = 0
-    while (line := _next_line(stream)) is not None:
-        values = line.decode("utf-8", "replace").rsplit(" ", len(fields) - 1)
-        if line.startswith(b"filedesc://"):
-            values = line.decode("utf-8", "replace").rsplit(" ", 4)
-        if len(values) < 5 or not values[-1].isdigit():
-            return
-        block = stream.read(int(values[-1]))
-        if line.startswith(b"filedesc://"):
-            definition = [x.split(" ") for x in block.decode("utf-8", "replace").split("\n")
-                          if x.startswith("URL ")]
-            fields = definition[0] if definition else fields
-            header = dict(zip(("URL", "IP-address", "Archive-date", "Content-type"), values))
-            kind, head, payload = "warcinfo", b"", block
-        else:
-            header = dict(zip(fields, values))
-            head, payload = split_http(block)
-            kind = "response" if head else "resource"
-        yield {
-            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}",
+    fields, number, skipped = VERSION_1, 0, 0
+
+    def record(kind: str, header: dict, head: bytes, payload: bytes) -> dict:
+        nonlocal number
+        number += 1
+        return {
+            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number - 1}')}",
             "archive": name, "record_type": kind, "target_uri": header.get("URL"),
             "date": warc_date(header.get("Archive-date", "")),
             "ip_address": header.get("IP-address"), "content_type": header.get("Content-type"),
             "head": head, "payload": payload, "payload_bytes": len(payload),
             "payload_digest": sha1_label(payload)}
-        number += 1
+
+    def damage(what: str) -> dict:
+        return record("metadata", {"Content-type": "text/plain"}, b"", f"{name}: {what}".encode())
+
+    for line in iter(stream.readline, b""):
+        if not skipped and not line.strip():
+            continue
+        header = _arc_header(line, fields, strict=skipped > 0)
+        if header is None:
+            skipped += len(line)
+            continue
+        if skipped:
+            yield damage(f"{skipped} bytes without a record header")
+            skipped = 0
+        length = int(header["Archive-length"])
+        block = stream.read(length)
+        if line.startswith(b"filedesc://"):
+            definition = [x.split() for x in block.decode("utf-8", "replace").split("\n")
+                          if x.startswith("URL ")]
+            fields = definition[0] if definition else fields
+            yield record("warcinfo", header, b"", block)
+        else:
+            head, payload = split_http(block)
+            yield record("response" if head else "resource", header, head, payload)
+        if len(block) < length:
+            yield damage(f"the record before lacks {length - len(block)} of {length} bytes")
+    if skipped:
+        yield damage(f"{skipped} bytes without a record header")
 
 
 def _batches(records: Iterable[dict], schema: pa.Schema, size) -> Iterator[pa.RecordBatch]:
@@ -182,8 +214,8 @@ def with_revisits(captures: DataFrame, prefer: Column | None = None,
     """``captures`` with ``refers_to``: the record that holds the same payload.
 
     Among HTTP responses with equal payloads of at least ``least_bytes``, the one
-    with the largest ``prefer`` (the latest, by default) keeps the payload; the
-    others become revisits of it.  All other records have a null ``refers_to``.
+    with the largest ``prefer`` (the latest, by default) keeps the payload, of
+    equal ones that with the largest record id; the others become revisits of it.  All other records have a null ``refers_to``.
     """
     rank = F.struct((F.col("date") if prefer is None else prefer).alias("first"), "record_id")
     repeated = (F.col("record_type") == "response") & (F.col("payload_bytes") >= least_bytes)
@@ -195,8 +227,11 @@ def with_revisits(captures: DataFrame, prefer: Column | None = None,
     return joined.select(*captures.columns, F.when(revisit, F.col("kept")).alias("refers_to"))
 
 
-def write_warc(captures: DataFrame, path: str) -> None:
-    """Write captures, with ``refers_to``, as gzip-compressed WARC 1.1 files under ``path``."""
+def write_warc(captures: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write captures, with ``refers_to``, as gzip-compressed WARC 1.1 files under ``path``.
+
+    A file holds at most ``records_per_file`` records.
+    """
     revisit = F.col("refers_to").isNotNull()
     block = F.concat("head", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
 
@@ -225,7 +260,7 @@ def write_warc(captures: DataFrame, path: str) -> None:
     record = F.concat(header.cast("binary"), block).cast("string")
     # a WARC record ends with two line breaks, which the text writer puts behind each row
     captures.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip").text(path)
+        "compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
 
 
 def warc_records(content: bytes) -> Iterator[dict]:

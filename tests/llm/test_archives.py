@@ -41,7 +41,7 @@ def test_conversion_round_trip(spark, scratch_dir):
             file.write(content)
     captures = with_revisits(read_arc(spark, source), header_value(F.col("head"), "X-Number").cast("int"))
     target = os.path.join(scratch_dir, "warc")
-    write_warc(captures, target)
+    write_warc(captures, target, records_per_file=3)
     rows = read_warc(spark, target).withColumn("n", header_value(F.col("head"), "x-number").cast("int")).collect()
     kinds = sorted(r.record_type for r in rows)
     assert kinds == ["resource"] + ["response"] * 5 + ["revisit"] * 2 + ["warcinfo"] * 2
@@ -57,8 +57,27 @@ def test_conversion_round_trip(spark, scratch_dir):
     assert len({r.record_id for r in rows}) == len(rows)
 
 
-def test_damaged_archives_end_early():
-    content = arc(1, [("http://a", http(b"x", 1))])
-    assert len(list(arc_captures("t", content + b"\nno length here\n"))) == 2
+def test_reading_goes_on_behind_damage():
+    """Archives whose damage is made for the test: a header without length, lost bytes, a cut end."""
+    pages = [("http://a", http(b"one", 1)), ("http://b", http(b"a b c d 7\nmore\n\n", 2)), ("http://c", http(b"last", 3))]
+    content = arc(1, pages)
+    whole = [r["target_uri"] for r in arc_captures("t", content)]
+    assert whole[1:] == ["http://a", "http://b", "http://c"]
+
+    length = b" %d\n" % len(pages[1][1])
+    no_length = content.replace(b"text/html" + length, b"text/html ?\n")
+    assert no_length != content
+    found = list(arc_captures("t", no_length))
+    assert [r["record_type"] for r in found] == ["warcinfo", "response", "metadata", "response"]
+    assert found[-1]["target_uri"] == "http://c" and found[-1]["payload"] == b"last"
+    lost = no_length.index(b"http://c") - no_length.index(b"http://b")
+    assert found[2]["payload"] == b"t: %d bytes without a record header" % lost
+
+    cut = list(arc_captures("t", content[:-3]))
+    assert cut[-2]["payload"] == b"la" and cut[-1]["record_type"] == "metadata"
+    assert b"lacks 2 of" in cut[-1]["payload"]
+    tail = list(arc_captures("t", content + b"\nno length here\n"))
+    assert len(tail) == len(whole) + 1 and tail[-1]["record_type"] == "metadata"
+    assert len({r["record_id"] for r in tail}) == len(tail)
     assert list(arc_captures("t", b"")) == []
     assert warc_date("2002") == "1970-01-01T00:00:00Z"
