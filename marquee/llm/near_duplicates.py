@@ -14,7 +14,8 @@ classes.  Links are found without comparing all pairs:
 * A key held by many fingerprints (thousands of edited copies of one page) is
   not paired up.  Its fingerprints are linked through common midpoints: two
   fingerprints differ by at most 2r bits exactly when some 64-bit word lies
-  within r bits of both.  That costs a fixed number of rows per fingerprint.
+  within r bits of both.  That costs a fixed number of rows per fingerprint, and
+  the pairs found pass the same tables and the same verification.
 """
 
 from __future__ import annotations
@@ -122,14 +123,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     bucket = (shared.where(F.col("n") <= PAIRED_KEY_LIMIT).groupBy("key")
               .agg(F.collect_list(F.struct("fingerprint", "distances")).alias("members")))
 
-    def near(x: Column, y: Column) -> Column:
-        apart = F.zip_with(x["distances"], y["distances"], lambda p, q: F.abs(p - q))
-        return ((x["fingerprint"] < y["fingerprint"])
-                & (F.array_max(apart) <= max_bits)
-                & (F.bit_count(x["fingerprint"].bitwiseXOR(y["fingerprint"])) <= max_bits))
+    def near(a: Column, b: Column, a_distances: Column, b_distances: Column) -> Column:
+        apart = F.zip_with(a_distances, b_distances, lambda p, q: F.abs(p - q))
+        return ((a < b) & (F.array_max(apart) <= max_bits)
+                & (F.bit_count(a.bitwiseXOR(b)) <= max_bits))
 
     pairs = F.flatten(F.transform("members", lambda x: F.transform(
-        F.filter("members", lambda y: near(x, y)),
+        F.filter("members", lambda y: near(x["fingerprint"], y["fingerprint"],
+                                           x["distances"], y["distances"])),
         lambda y: F.struct(x["fingerprint"].alias("a"), y["fingerprint"].alias("b")))))
     paired = bucket.select(F.inline(pairs))
 
@@ -143,8 +144,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     hubs = (points.groupBy("point")
             .agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last"))
             .where("a < last").select("point", "a"))
-    crowded = (points.join(hubs, "point").where(F.col("a") < F.col("fingerprint"))
-               .select("a", F.col("fingerprint").alias("b")))
+    a, b = F.col("a"), F.col("b")
+    crowded = (points.join(hubs, "point").select("a", F.col("fingerprint").alias("b"))
+               .where(near(a, b, pivot_distances(a, parts), pivot_distances(b, parts))))
     return paired.unionByName(crowded).distinct()
 
 
