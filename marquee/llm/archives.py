@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 LEAST_REPEATED_BYTES = 1000  # shorter payloads are stored again every time
 BATCH_BYTES = 8 << 20
 RECORDS_PER_FILE = 10_000  # of WARC files, which are read whole
+GZIP_LEVEL = "THREE"  # web pages: a third of the default level's time, files 5 % larger
 VERSION_1 = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 HTTP_END = re.compile(rb"\r?\n\r?\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -215,7 +216,8 @@ def with_revisits(captures: DataFrame, prefer: Column | None = None,
 
     Among HTTP responses with equal payloads of at least ``least_bytes``, the one
     with the largest ``prefer`` (the latest, by default) keeps the payload, of
-    equal ones that with the largest record id; the others become revisits of it.  All other records have a null ``refers_to``.
+    equal ones that with the largest record id; the others become revisits of it.
+    All other records have a null ``refers_to``.
     """
     rank = F.struct((F.col("date") if prefer is None else prefer).alias("first"), "record_id")
     repeated = (F.col("record_type") == "response") & (F.col("payload_bytes") >= least_bytes)
@@ -260,7 +262,8 @@ def write_warc(captures: DataFrame, path: str, records_per_file: int = RECORDS_P
     record = F.concat(header.cast("binary"), block).cast("string")
     # a WARC record ends with two line breaks, which the text writer puts behind each row
     captures.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+        "compression", "gzip").option("zlib.compress.level", GZIP_LEVEL).option(
+        "maxRecordsPerFile", records_per_file).text(path)
 
 
 def warc_records(content: bytes) -> Iterator[dict]:
