@@ -12,6 +12,7 @@ from compare import spark_rows
 from folders import data_folder
 from marquee import jobs
 from marquee.plans.current_movies import TABLE, CurrentMovies
+from marquee.plans.sink import TableStore
 from marquee.sources import tables
 
 
@@ -45,7 +46,10 @@ def test_a_stopped_merge_is_run_again(spark, scratch_dir, monkeypatch):
 def test_the_stored_table_is_not_shuffled(spark, scratch_dir):
     current = CurrentMovies(spark, scratch_dir)
     current.merge(tables.listing_pages(spark, data_folder("sf0.001")))
+    # a catalog without the table, like that of a later session, finds it with its buckets
+    later = TableStore(spark, scratch_dir, "movies_found_again").read(TABLE)
+    assert later.count() == current.rows().count() > 0
     keys = spark.range(5).select(F.col("id").cast("string").alias("movie"))
-    joined = keys.hint("merge").join(current.store.read(TABLE), "movie")
+    joined = keys.hint("merge").join(later, "movie")
     text = joined._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in text
