@@ -29,8 +29,10 @@ contain it.  Options:
 first fetch page 1 of all of them, then every further page that those announce.  A
 page that cannot be had becomes a row without status and body, and stops no other.
 
-Recorded replies can stand in for the API (``recorded_reply``): files that hold a
-status line and, behind an empty line, the body.
+Recorded replies can stand in for the API: files with one reply per line, together with
+the query that it answers (``recorded_reply``).  A request for ``<file>.recorded?<query>``
+gets that reply.  A file may hold the replies of many listings, so that there need not be
+a file for every page.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ import urllib.parse
 import urllib.request
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +62,7 @@ DEFAULT_FEEDS = "now_playing,popular,top_rated,upcoming,genres"
 
 
 REPLY = "status int, body string, request_path string"
-RECORDED = ".http"  # ending of the files that hold recorded replies
+RECORDED = ".recorded"  # ending of the files that hold recorded replies
 BUSY = {429, 500, 502, 503, 504}  # statuses after which asking again may help
 
 
@@ -92,10 +95,19 @@ def _request(url_template: str, feed: str, page: int | None, api_key: str | None
         raise RuntimeError(f"request for {feed} page {page} failed: {reason}") from None
 
 
-def recorded_reply(status: Column, body: Column) -> Column:
-    """The text of a file that stands for a reply; a NULL body is left out."""
-    head = F.concat(F.lit("HTTP/1.1 "), status.cast("string"))
-    return F.when(body.isNull(), head).otherwise(F.concat(head, F.lit("\n\n"), body))
+def recorded_reply(query: Column, status: Column, body: Column) -> Column:
+    """The line that stands for the reply to ``query`` in a file of recorded replies."""
+    return F.to_json(F.struct(query.alias("query"), status.alias("status"), body.alias("body")))
+
+
+def _recorded(url: str, timeout: float) -> dict[str, tuple[int, str | None]]:
+    """Status and body by query of a file of recorded replies; none where there is no file."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as lines:
+            replies = map(json.loads, lines)
+            return {r["query"]: (r["status"], r.get("body")) for r in replies}
+    except OSError:
+        return {}
 
 
 def _ask(url: str, timeout: float, attempts: int) -> tuple[int | None, str | None]:
@@ -109,11 +121,6 @@ def _ask(url: str, timeout: float, attempts: int) -> tuple[int | None, str | Non
             status, body = error.code, error.read().decode("utf-8", "replace") if error.fp else None
         except OSError:
             pass
-        if url.endswith(RECORDED):
-            if body is None:
-                return None, None
-            head, parted, text = body.removesuffix("\n").partition("\n\n")
-            return int(head.split()[1]), text if parted else None
         if status is not None and status not in BUSY:
             break
         if attempt < attempts:
@@ -122,26 +129,34 @@ def _ask(url: str, timeout: float, attempts: int) -> tuple[int | None, str | Non
 
 
 def fetch(requests: DataFrame, url_template: str, api_key: str | None = None, connections: int = 16,
-          timeout: float = 30, attempts: int = 3) -> DataFrame:
+          timeout: float = 30, attempts: int = 3, together: Sequence[str] = ()) -> DataFrame:
     """Ask for one page per row of ``requests``; adds status, body and request_path.
 
     ``url_template`` may name any column of ``requests``, ``feed`` and ``page`` among
-    them.  At most ``connections`` requests run at once.  The result is written once, so
-    that reading it again does not ask again.
+    them.  At most ``connections`` requests run at once.  Requests that are equal in the
+    columns ``together`` are made one after another; with those that name a file of recorded
+    replies, each file is read once.  The result is written once, so that reading it again
+    does not ask again.
     """
     schema = StructType([*requests.schema, *StructType.fromDDL(REPLY)])
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = lru_cache(maxsize=1)(_recorded)
         for batch in batches:
             for row in range(len(batch)):
                 one = batch.slice(row, 1)
                 url, shown = compose(url_template, api_key=api_key, **one.to_pylist()[0])
-                status, body = _ask(url, timeout, attempts)
+                file, recorded, query = url.partition(f"{RECORDED}?")
+                status, body = (opened(file + RECORDED, timeout).get(query, (None, None)) if recorded
+                                else _ask(url, timeout, attempts))
                 yield pa.RecordBatch.from_arrays(
                     [*one.columns, pa.array([status], pa.int32()), pa.array([body], pa.string()),
                      pa.array([shown], pa.string())], [*batch.schema.names, "status", "body", "request_path"])
 
-    return stored(requests.repartition(connections).mapInArrow(ask, schema), "fetched-replies")
+    dealt = requests.repartition(connections, *together)
+    if together:
+        dealt = dealt.sortWithinPartitions(*together)
+    return stored(dealt.mapInArrow(ask, schema), "fetched-replies")
 
 
 def read_listings(listings: DataFrame, url_template: str, **options) -> DataFrame:
