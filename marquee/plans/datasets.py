@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import daily
 from marquee.plans.reports import report_rows
-from marquee.plans.sink import TableStore
+from marquee.plans.sink import TableStore, show_all
 from marquee.sources.files import stored, write_files
 from marquee.sources.landing import load_lines, table_name
 
@@ -118,14 +118,15 @@ class LastingDatasets:
             report = reports[name]
             (report.withColumn("namespace", self.namespace(F.col("dataset")))
              .write.partitionBy("namespace").parquet(f"{version}/{name}"))
-            for namespace in namespaces:
-                store, folder = self._store(namespace), f"{version}/{name}/namespace={namespace}"
-                store.storage.make_folder(folder)  # a report may have no rows
-                store.show_folder(name, folder, report.schema, "parquet")
 
         with ThreadPoolExecutor(max_workers=len(reports)) as pool:
             for future in [pool.submit(publish, name) for name in reports]:
                 future.result()
+        folders = [(self._store(namespace), name, f"{version}/{name}/namespace={namespace}", report.schema, "parquet")
+                   for namespace in namespaces for name, report in reports.items()]
+        for store, _, folder, *_ in folders:
+            store.storage.make_folder(folder)  # a report may have no rows
+        show_all(folders)
         written = {name: self.spark.read.schema(report.schema).parquet(f"{version}/{name}")
                    for name, report in reports.items()}
         self._write_runs(report_rows(written, RUN), "report_history")

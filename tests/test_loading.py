@@ -46,3 +46,21 @@ def test_files_are_replaced_whole(spark, tmp_path):
     assert (tmp_path / "a" / "b c.json").read_text().startswith("line 0\n")
     write_files(lines.where("n = 0"), str(tmp_path))
     assert (tmp_path / "a" / "b c.json").read_text() == "line 0\n"
+
+
+def test_tables_loaded_together_are_found_again(spark, tmp_path):
+    """Made-up files: their tables share a file of names, and the newest version counts."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for i in range(30):
+        (folder / f"feed_{i}.json").write_text(f'{{"n":{i}}}\n')
+    store = TableStore(spark, str(tmp_path / "store"))
+    load_folder(store, str(folder))
+    assert len(list((tmp_path / "store" / "names").glob("*.json"))) == 1
+    store.publish("feed_3_table", spark.range(2))
+    later = TableStore(spark, str(tmp_path / "store"), "made_up_later_session")
+    assert [r.n for r in later.read("feed_17_table").collect()] == [17]
+    assert later.read("feed_3_table").count() == 2
+    load_folder(store, str(folder))
+    last = TableStore(spark, str(tmp_path / "store"), "made_up_last_session")
+    assert [r.n for r in last.read("feed_3_table").collect()] == [3]
