@@ -6,10 +6,11 @@ later sessions find again.  A run brings the replies of one day.  A feed without
 complete listing that day, or a day without a lookup, leaves the earlier file and table
 as they are, and the reports are made from what then stands.
 
-Replies are checked and assembled for all runs at once.  Then every dataset takes its
-next run, all datasets together, so the number of jobs depends on how many runs a
-dataset has to catch up with, and not on how many datasets there are.  Repeating a
-dataset's last run changes nothing.
+All runs that datasets have to catch up with are worked on together, so the number of
+jobs depends neither on how many runs there are nor on how many datasets.  Every run's files
+are written and loaded, and its reports made from what stands after it, which is looked
+up by key.  Files and tables are then replaced once, by those that stand after a dataset's
+last run.  Repeating a dataset's last run changes nothing.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from marquee.plans import daily
 from marquee.plans.reports import report_rows
 from marquee.plans.sink import TableStore, show_all
-from marquee.sources.files import stored, write_files
+from marquee.sources.files import Storage, draft_files, place_files, stored
 from marquee.sources.landing import load_lines, table_name
 
 RUN = ["dataset", "run_date"]
+LANDED = "namespace string, feed string, turn int, value string"  # lines of landed files
 
 
 class LastingDatasets:
@@ -55,20 +57,23 @@ class LastingDatasets:
         screened = stored(daily.screen(replies), "screened-replies")
         self._write_runs(screened.where(~F.col("accepted")).select(
             *RUN, "snapshot_id", "feed", "page", "status", "reason"), "quarantine")
-        lines = stored(self._lines(screened), "landing-lines")
         order = Window.partitionBy("dataset").orderBy("run_date")
         runs = stored(screened.select(*RUN).distinct().withColumn("turn", F.row_number().over(order))
                       .withColumn("namespace", self.namespace(F.col("dataset"))), "runs")
-        turns = runs.groupBy("turn").agg(F.collect_list("namespace").alias("namespaces"))
-        for turn, namespaces in sorted(map(tuple, turns.collect())):
-            now = runs.where(F.col("turn") == turn).select(*RUN)
-            self._land(lines.join(now, RUN, "left_semi"))
-            self._publish(now, namespaces)
+        namespaces = [row[0] for row in runs.where("turn = 1").select("namespace").collect()]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(self._store, namespaces))
+        earlier = self._standing(namespaces)
+        lines = stored(self._lines(screened).join(runs, RUN).select("namespace", "feed", "turn", "env_page", "value")
+                       .repartition("namespace", "feed", "turn"), "landing-lines")  # a file's lines lie together
+        self._land(lines)
+        self._publish(earlier.unionByName(lines.drop("env_page")), runs, namespaces)
 
     def _write_runs(self, rows: DataFrame, name: str) -> None:
         """Keep rows of some runs, in place of what was kept of these runs before."""
+        tasks = 2 * self.spark.sparkContext.defaultParallelism  # there may be many runs of few rows
         (rows.withColumns({"of_dataset": self.namespace(F.col("dataset")), "of_date": F.col("run_date")})
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .repartition(tasks, "of_dataset", "of_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("of_dataset", "of_date").parquet(f"{self.root}/{name}"))
 
     def quarantined(self) -> DataFrame:
@@ -83,53 +88,64 @@ class LastingDatasets:
         snapshots = daily.complete_snapshots(pages)
         listings = (daily.listing_envelopes(stored(daily.assemble(pages), "assembled"), snapshots)
                     .join(snapshots.select("snapshot_id", *RUN), "snapshot_id"))
-        lines = listings.select(*RUN, "feed", "env_page", "value").unionByName(daily.genre_envelopes(screened).select(
+        return listings.select(*RUN, "feed", "env_page", "value").unionByName(daily.genre_envelopes(screened).select(
             *RUN, "feed", F.lit(1).cast("bigint").alias("env_page"), "value"))
-        file = F.concat(self.namespace(F.col("dataset")), F.lit("/"), F.col("feed"), F.lit(".json"))
-        return lines.withColumn("file", file)
+
+    def _standing(self, namespaces: list[str]) -> DataFrame:
+        """Lines of the files that stand before the first turn, kept from being replaced."""
+        known = set(namespaces)
+        paths = [path for path in Storage(self.spark).files(f"{self.root}/landing/*/*.json") if path.split("/")[-2] in known]
+        if not paths:
+            return self.spark.createDataFrame([], LANDED)
+        path = F.split("_metadata.file_path", "/")
+        return stored(self.spark.read.text(paths).select(
+            F.element_at(path, -2).alias("namespace"), F.substring_index(F.element_at(path, -1), ".", 1).alias("feed"),
+            F.lit(0).alias("turn"), "value"), "earlier-lines")
 
     def _land(self, lines: DataFrame) -> None:
-        """Replace the files that ``lines`` belong to, and load them into raw tables."""
-        names = write_files(lines, f"{self.root}/landing", ["env_page"])
-        if names:
-            path = F.split("_metadata.file_path", "/")
-            text = self.spark.read.text([f"{self.root}/landing/{name}" for name in names])
-            load_lines(lambda key: (self._store(key.split(".")[0]), key.split(".")[1]), text.select(
-                F.concat(F.element_at(path, -2), F.lit("."), table_name("_metadata.file_name")).alias("table_name"),
-                "value"), f"{self.root}/loads/{uuid.uuid4().hex}")
-
-    def _standing(self, feed: str, schema: str, namespaces: list[str]) -> DataFrame:
-        """What stands of a feed in some datasets, whichever day it came."""
-        paths = [path for namespace in namespaces for path in
-                 self._store(namespace).storage.files(f"{self.root}/landing/{namespace}/{feed}.json")]
-        return self.spark.read.schema(schema).json(paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _publish(self, runs: DataFrame, namespaces: list[str]) -> None:
-        """Replace the five reports of the datasets that have a run now, and note them for it."""
+        """Write each run's files, load them into raw tables, and put the last ones in place."""
+        name = F.concat("namespace", F.lit("/"), "feed", F.lit(".json"))
+        place_files(self.spark, draft_files(lines.withColumn("file", name), ["env_page"]), f"{self.root}/landing")
+        load_lines(lambda key: (self._store(key.split(".")[0]), key.split(".")[1]), lines.select(
+            F.concat("namespace", F.lit("."), table_name("feed")).alias("table_name"), "turn", "value"),
+            f"{self.root}/loads/{uuid.uuid4().hex}")
+
+    def _after_runs(self, landed: DataFrame, runs: DataFrame, feed: str, schema: str) -> DataFrame:
+        """What stands of a feed after each run, whichever turn it came in."""
+        lines = landed.where(F.col("feed") == feed).select("namespace", F.col("turn").alias("came"), "value")
+        came = lines.select("namespace", "came", F.col("came").alias("turn")).distinct()
+        so_far = Window.partitionBy("namespace").orderBy("turn")
+        last = F.coalesce(F.last("came", ignorenulls=True).over(so_far), F.lit(0))
+        return (runs.join(came, ["namespace", "turn"], "left").withColumn("came", last)
+                .join(lines, ["namespace", "came"])
+                .select(*RUN, F.from_json("value", schema).alias("body")))
+
+    def _publish(self, landed: DataFrame, runs: DataFrame, namespaces: list[str]) -> None:
+        """Make the five reports after each run, note them, and publish those of the last runs."""
+        listings = self._after_runs(landed, runs, daily.NOW_PLAYING, daily.LANDED_LISTING_SCHEMA)
+        records = stored(daily.report_records(listings.select(
+            F.struct(*RUN).alias("snapshot_id"), *RUN, "body.feed", "body.results")), "report-records")
+        genres = stored(self._after_runs(landed, runs, daily.GENRES_FEED, daily.LANDED_GENRES_SCHEMA)
+                        .select(*RUN, "body.genres"), "report-genres")
+        found = daily.reports_per_snapshot(records, genres)
         version = f"{self.root}/reports/{uuid.uuid4().hex}"
-        listings = self._standing(daily.NOW_PLAYING, daily.LANDED_LISTING_SCHEMA, namespaces)
-        records = daily.report_records(listings).drop("run_date").join(runs, "dataset")
-        genres = self._standing(daily.GENRES_FEED, daily.LANDED_GENRES_SCHEMA, namespaces).drop("run_date")
-        found = daily.reports_per_snapshot(records.withColumn("snapshot_id", F.struct(*RUN)), genres.join(runs, "dataset"))
-        reports = {name: report.select("snapshot_id.*", *[c for c in report.columns if c != "snapshot_id"])
-                   for name, report in found.items()}
-
-        def publish(name: str) -> None:
-            report = reports[name]
-            (report.withColumn("namespace", self.namespace(F.col("dataset")))
+        last = runs.groupBy("namespace").agg(F.max_by(F.struct(*RUN), "turn").alias("r")).select("namespace", "r.*")
+
+        def publish(name: str) -> DataFrame:
+            report = stored(found[name].select("snapshot_id.*", *[c for c in found[name].columns if c != "snapshot_id"]),
+                            "reports-after-runs")
+            (report.join(last, RUN).repartition("namespace")
              .write.partitionBy("namespace").parquet(f"{version}/{name}"))
+            return report
 
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            for future in [pool.submit(publish, name) for name in reports]:
-                future.result()
+        with ThreadPoolExecutor(max_workers=len(found)) as pool:
+            reports = dict(zip(found, pool.map(publish, found)))
+        self._write_runs(report_rows(reports, RUN), "report_history")
         folders = [(self._store(namespace), name, f"{version}/{name}/namespace={namespace}", report.schema, "parquet")
                    for namespace in namespaces for name, report in reports.items()]
         for store, _, folder, *_ in folders:
             store.storage.make_folder(folder)  # a report may have no rows
         show_all(folders)
-        written = {name: self.spark.read.schema(report.schema).parquet(f"{version}/{name}")
-                   for name, report in reports.items()}
-        self._write_runs(report_rows(written, RUN), "report_history")
 
     def report_history(self) -> DataFrame:
         """Every report as it stood after each run: dataset, run_date, report, label, value."""
