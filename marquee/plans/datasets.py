@@ -148,6 +148,6 @@ class LastingDatasets:
         show_all(folders)
 
     def report_history(self) -> DataFrame:
-        """Every report as it stood after each run: dataset, run_date, report, label, value."""
+        """Every report as it stood after each run, by dataset and day: dataset, run_date, report, label, value."""
         return self.spark.read.schema("dataset string, run_date date, report string, label string, value double"
-                                      ).parquet(f"{self.root}/report_history").drop("of_dataset", "of_date")
+                                      ).parquet(f"{self.root}/report_history").drop("of_dataset", "of_date").orderBy(*RUN)
