merge_page_history: replies are parsed once and whole pages are not shuffled

Symptom: the merge parsed all reply bodies twice, read the page history's keys twice to find copies, and shuffled every stored page to pick the run days that replies touch.
Fix: touched run days are passed as values, so only their folders are read; one pass over the keys finds copies and replaced pages; the result takes reply ids from the stored parsed replies and reads one record field to count records.
Effect: at 1 GB of input CPU 972 -> 957 s, shuffle 2.72 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.94 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 4200 -> 3580 s, shuffle 16.37 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 29.93 -> 18.71 GB, longest task 99 -> 70 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 956 -> 840 s, shuffle 2.61 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.79 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -448,9 +448,9 @@ def merge_page_history(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "merge_page_history")
     (reply_reports.one_row_per_page(history).write.partitionBy(*reply_reports.HISTORY_PARTITIONS)
      .parquet(root + "/listing_pages"))
-    reply_reports.upsert_history(spark, root + "/listing_pages", replies_df, root + "/staging")
+    merged = reply_reports.upsert_history(spark, root + "/listing_pages", replies_df, root + "/staging")
     stored = spark.read.schema(history.schema).parquet(root + "/listing_pages")
-    return reply_reports.merged_page_sources(stored, replies_df)
+    return reply_reports.merged_page_sources(stored, merged)
 
 
 def load_raw_tables(spark: SparkSession, folder: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brute import extract_feeds as brute_extract
 from brute import table
-from compare import norm
+from compare import norm, spark_rows
 from folders import data_folder
 from marquee import jobs
 from marquee.plans import daily, reports
@@ -246,3 +246,30 @@ def test_copies_and_replaced_pages_go_without_moving_the_others(spark, tmp_path)
     kept = one_row_per_page(spark.read.parquet(str(tmp_path / "pages")), pages.where("snapshot_id = 4 and page = 1"))
     assert sorted(map(tuple, kept.collect())) == [(i // 2, i % 2, [i]) for i in range(20) if i != 9]
     assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_pages_without_a_number_and_of_replaced_pages(spark, tmp_path):
+    from marquee.plans.replies import one_row_per_page
+    schema = "snapshot_id long, page long, results array<int>"
+    rows = [(1, None, [1]), (1, None, [1]), (1, 1, None), (2, 1, [2]), (2, 1, [2]), (None, 1, [3]), (None, 1, [3])]
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(tmp_path / "pages"))
+    replaced = spark.createDataFrame([(2, 1, []), (None, 1, []), (9, 9, []), (9, 9, [])], schema)
+    stored = spark.read.parquet(str(tmp_path / "pages"))
+    assert spark_rows(one_row_per_page(stored)) == spark_rows(stored.distinct())
+    assert spark_rows(one_row_per_page(stored, replaced)) == spark_rows(stored.distinct().where("snapshot_id = 1"))
+
+
+def test_merged_history_is_told_without_parsing_replies_again(spark):
+    merged = jobs.merge_page_history(spark, data_folder("sf0.001"))
+    assert merged.where("source = 'reply'").count() > 0
+    assert not [f for f in merged.inputFiles() if "page_responses" in f]
+
+
+def test_upsert_history_reads_only_touched_days(spark, tmp_path):
+    from marquee.plans.replies import upsert_history
+    path = data_folder("sf0.001")
+    tables.listing_pages(spark, path).write.partitionBy("dataset", "run_date").parquet(str(tmp_path / "history"))
+    untouched = tmp_path / "history" / "dataset=other" / "run_date=1999-01-01"
+    untouched.mkdir(parents=True)
+    (untouched / "part-0.parquet").write_text("made up for the test: a damaged file, which cannot be read")
+    upsert_history(spark, str(tmp_path / "history"), tables.page_responses(spark, path), str(tmp_path / "staging"))
