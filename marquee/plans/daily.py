@@ -19,6 +19,8 @@ Stages, each committed before the next starts:
 
 A stage that finished is marked in the table store under the run's name, so a
 job restarted after a stop skips it and redoes only what had not committed.
+The pages of complete snapshots and the records of the reports, from which
+several tables are made, are written and marked on their own for the same reason.
 Every stage rewrites its outputs deterministically from its inputs, so
 redoing a half-finished stage cannot duplicate or lose rows.
 """
@@ -68,7 +70,8 @@ def newest_accepted(screened: DataFrame) -> DataFrame:
                       body_field("total_pages", "bigint").alias("total_pages"),
                       body_field("total_results", "bigint").alias("total_results"),
                       F.try_variant_get(F.col("_v"), "$.dates", "variant").alias("dates"),
-                      body_records(F.col("_v")).alias("records"))
+                      body_records(F.col("_v")).alias("records"),
+                      F.size(body_records(F.col("_v"))).alias("record_count"))
     return (good.groupBy("snapshot_id", "page")
             .agg(F.max_by(fields, F.struct("fetched_at", "response_id")).alias("r"))
             .select("snapshot_id", "page", "r.*"))
@@ -79,10 +82,11 @@ def complete_pages(pages: DataFrame) -> DataFrame:
     (T from page 1; T below 2 means page 1 alone)."""
     first = pages.where(F.col("page") == 1).select(
         "snapshot_id", F.greatest(F.coalesce("total_pages", F.lit(1)), F.lit(1)).alias("t"))
-    within = pages.join(first, "snapshot_id").where(F.col("page") <= F.col("t"))
-    counts = within.groupBy("snapshot_id", "t").agg(F.count(F.lit(1)).alias("have"))
+    within = F.col("page") <= F.col("t")
+    counts = (pages.select("snapshot_id", "page").join(first, "snapshot_id").where(within)
+              .groupBy("snapshot_id", "t").agg(F.count(F.lit(1)).alias("have")))
     complete = counts.where(F.col("have") == F.col("t")).select("snapshot_id", "t")
-    return within.join(complete.select("snapshot_id"), "snapshot_id", "left_semi")
+    return pages.join(complete, "snapshot_id").where(within)  # the only join that moves whole pages
 
 
 def screen(replies: DataFrame) -> DataFrame:
@@ -92,10 +96,12 @@ def screen(replies: DataFrame) -> DataFrame:
 
 
 def complete_snapshots(pages: DataFrame) -> DataFrame:
-    """One row per complete snapshot, with or without records, from its page 1."""
+    """One row per complete snapshot, with or without records, from its page 1, and
+    the number of records on all its pages."""
+    counts = pages.groupBy("snapshot_id").agg(F.sum("record_count").alias("record_count"))
     return pages.where(F.col("page") == 1).select(
         "snapshot_id", "dataset", "feed", "region", "run_date", "total_pages", "total_results",
-        "dates")
+        "dates").join(counts, "snapshot_id")
 
 
 def assemble(pages: DataFrame, k: int = DEFAULT_CUT) -> DataFrame:
@@ -140,7 +146,7 @@ def listing_envelopes(assembled: DataFrame, snapshots: DataFrame) -> DataFrame:
                       F.min_by("total_results", "page").alias("total_results"),
                       F.min_by("dates", "page").alias("dates"),
                       F.array_sort(F.collect_list(F.struct("rank", "record_json"))).alias("rs")))
-    empty = snapshots.join(assembled.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+    empty = snapshots.where("record_count = 0").drop("record_count")
     envelopes = envelopes.unionByName(empty.select(
         "*", F.lit(1).cast("bigint").alias("env_page"),
         F.array().cast("array<struct<rank:int,record_json:string>>").alias("rs")))
@@ -273,7 +279,9 @@ class DailyJob:
         return self._read("quarantine")
 
     def _assemble(self) -> None:
-        pages = complete_pages(newest_accepted(self.validated()))
+        self._stage("assemble-pages", lambda: self._write(
+            complete_pages(newest_accepted(self.validated())), "pages"))
+        pages = self._read("pages")
         self._write(complete_snapshots(pages), "snapshots")
         self._write(assemble(pages, self.k), "assembled")
 
@@ -313,7 +321,7 @@ class DailyJob:
         schema is inferred in one pass over the run's listing files."""
         feeds = [r["feed"] for r in self.snapshots().select("feed").distinct().collect()]
         raw = {}
-        if feeds:
+        if any(not self.store.stage_done(f"load-{feed}_table", self.run_id) for feed in feeds):
             landed = self.spark.read.json(self.landing("listings"))
             raw = {f"{feed}_table": landed.where(F.col("feed") == feed).drop("feed") for feed in feeds}
         genres = self.landed_genres()
@@ -322,7 +330,8 @@ class DailyJob:
         self._publish_all(raw, "load")
 
     def _reports(self) -> None:
-        self._write(report_records(self.landed_listings()), "report_records")
+        self._stage("reports-records", lambda: self._write(
+            report_records(self.landed_listings()), "report_records"))
         self._publish_all(reports_per_snapshot(self._read("report_records"), self.landed_genres()),
                           "report")
         self._write(self._report_sizes(), "summary")

@@ -90,6 +90,20 @@ def test_rerun_after_stops_matches_one_run(spark, daily_run, tmp_path):
             Counter(norm(tuple(r)) for r in clean.store.read(name).collect())
 
 
+def test_restart_makes_shared_inputs_once(spark, tmp_path):
+    replies = tables.page_responses(spark, data_folder("sf0.001"))
+    made = []
+    for stop in ("assemble", "reports", None):
+        job = daily.DailyJob(spark, replies, str(tmp_path), "day", stop_before=stop, stop_inside=True)
+        try:
+            job.run()
+        except daily.JobStopped:
+            pass
+        made.append({name: sorted(glob.glob(f"{job.work}/{name}/part-*")) for name in ("pages", "report_records")})
+    assert made[0]["pages"] == made[1]["pages"] == made[2]["pages"] != []
+    assert made[1]["report_records"] == made[2]["report_records"] != []
+
+
 def test_refresh_curated_publishes_reports(spark, tmp_path):
     path = data_folder("sf0.001")
     from marquee.plans import refresh
