backfill_reports: late replies are sorted out before parsing, and the cut is made once

Symptom: every report unnested all stored pages again, all reply bodies were parsed though few belong to stored listings, and whole pages were shuffled to find copies.
Fix: replies to unknown listings are left out before parsing; the cut of each listing is stored once for all five reports; copies are found by key; merged pages and kept report rows are written in place without a copy beside them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 729 s, shuffle 2.10 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 2.49 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 295 -> 204 MB; at 6 GB of input CPU 3557 -> 1760 s, shuffle 18.41 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 50.40 -> 15.40 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 671 -> 278 MB; with hot keys, at 1 GB of input CPU 972 -> 729 s, shuffle 1.99 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 2.49 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 295 -> 204 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import reports
-from marquee.plans.replies import replies_as_pages
+from marquee.plans.replies import one_row_per_page, replies_as_pages
 from marquee.sources.files import stored
 
 DAY = "listing_day"
@@ -38,17 +38,21 @@ class ListingReports:
         return self.spark.read.schema(f"snapshot_id bigint, report string, label string, value double, {DAY} date"
                                       ).parquet(f"{self.root}/reports")
 
-    def _reports_of(self, pages: DataFrame, genre_lists: DataFrame) -> DataFrame:
-        days = pages.select("snapshot_id", DAY).distinct()
-        found = reports.curated_reports(reports.now_playing_cut(pages), genre_lists)
-        return reports.report_rows(found, ["snapshot_id"]).join(days, "snapshot_id")
+    def _reports_of(self, pages: DataFrame, days: DataFrame, genre_lists: DataFrame) -> DataFrame:
+        """Report rows of the listings in ``pages``; ``days`` has the run day of each."""
+        # all five reports start from the cut, so it is made once; a listing's few records are kept together
+        cuts = stored(reports.now_playing_cut(pages).groupBy("snapshot_id")
+                      .agg(F.collect_list(F.struct(*reports.CUT_FIELDS)).alias("records")), "listing-cuts")
+        cut = cuts.select("snapshot_id", F.inline("records"))
+        return reports.report_rows(reports.curated_reports(cut, genre_lists), ["snapshot_id"]).join(days, "snapshot_id")
 
     def create(self, pages: DataFrame, genre_lists: DataFrame) -> None:
-        """Store the listings loaded so far; a page that was loaded twice counts once."""
-        listed = pages.where(F.col("feed") == reports.NOW_PLAYING).dropDuplicates(PAGE)
-        day = listed.groupBy("snapshot_id").agg(F.min("run_date").alias(DAY))
-        self._replace_days(listed.join(day, "snapshot_id").withColumn("response_id", F.lit(None).cast("bigint")), "pages")
-        self._replace_days(self._reports_of(self.pages(), genre_lists), "reports")
+        """Store the listings loaded so far, read from Parquet files; a page that was loaded twice counts once."""
+        listed = pages.where(F.col("feed") == reports.NOW_PLAYING)
+        days = stored(listed.groupBy("snapshot_id").agg(F.min("run_date").alias(DAY)), "listing-days")
+        self._replace_days(one_row_per_page(listed).join(days, "snapshot_id")
+                           .withColumn("response_id", F.lit(None).cast("bigint")), "pages")
+        self._replace_days(self._reports_of(self.pages(), days, genre_lists), "reports")
 
     def merge(self, replies: DataFrame, genre_lists: DataFrame) -> DataFrame:
         """Merge the newest accepted reply of each page of a stored listing.
@@ -56,19 +60,21 @@ class ListingReports:
         Returns the new report rows of the listings that this affects.
         """
         pages = self.pages()
-        new = replies_as_pages(replies, keep=["response_id"]).withColumn("feed", F.lit(reports.NOW_PLAYING))
-        merged = pages.select(*PAGE, F.col("response_id").alias("merged"))
-        new = stored(new.join(pages.select("snapshot_id", DAY).distinct(), "snapshot_id")
+        listings = stored(pages.select("snapshot_id", DAY).distinct(), "listing-days")
+        # only replies to stored listings are parsed; the request path holds a credential, so it is not stored
+        late = stored(replies.drop("request_path").join(listings, "snapshot_id", "left_semi"), "late-replies")
+        new = replies_as_pages(late, keep=["response_id"]).withColumn("feed", F.lit(reports.NOW_PLAYING))
+        merged = pages.where("response_id is not null").select(*PAGE, F.col("response_id").alias("merged"))
+        new = stored(new.join(listings, "snapshot_id")
                      .join(merged, list(PAGE), "left").where(~F.col("response_id").eqNullSafe(F.col("merged")))
                      .select(pages.columns), "late-pages")
-        affected = new.select("snapshot_id", DAY).distinct()
+        affected = stored(new.select("snapshot_id", DAY).distinct(), "affected-listings")
         days = [r[0] for r in affected.select(DAY).distinct().collect()]  # run days, not listings
         touched = F.col(DAY).isin(days)
-        kept = pages.where(touched).join(new.select(*PAGE), list(PAGE), "left_anti")
-        whole = stored(kept.unionByName(new), "merged-pages")
+        whole = pages.where(touched).join(new.select(*PAGE), list(PAGE), "left_anti").unionByName(new)
         own = affected.select("snapshot_id")
-        fresh = stored(self._reports_of(whole.join(own, "snapshot_id", "left_semi"), genre_lists), "new-reports")
-        others = stored(self.rows().where(touched).join(own, "snapshot_id", "left_anti"), "kept-reports")
+        fresh = stored(self._reports_of(whole.join(own, "snapshot_id", "left_semi"), affected, genre_lists), "new-reports")
+        others = self.rows().where(touched).join(own, "snapshot_id", "left_anti")
         if days:
             # reports first: a stop in between leaves the pages as they were, and the merge is done again
             self._replace_days(others.unionByName(fresh), "reports")

@@ -44,3 +44,14 @@ def test_only_affected_listings_change(spark, scratch_dir, folder):
     assert all(p in after or any(d in p for d in days) for p in before)
     assert spark_rows(history.merge(replies, lookup)) == Counter()
     assert files(scratch_dir) == after
+
+
+def test_pages_are_read_once_for_all_reports(spark, scratch_dir):
+    path = data_folder("sf0.001")
+    lookup = tables.genre_lists(spark, path)
+    history = ListingReports(spark, scratch_dir)
+    history.create(tables.listing_pages(spark, path), lookup)
+    days = spark.createDataFrame(history.pages().select("snapshot_id", "listing_day").distinct().collect())
+    found = history._reports_of(history.pages(), days, lookup)
+    assert spark_rows(found.drop("listing_day")) == spark_rows(history.rows().drop("listing_day")) != Counter()
+    assert not [file for file in found.inputFiles() if scratch_dir in file]  # what is left to read is the stored cut
